@@ -61,13 +61,23 @@ def parse_table_info(df: DataFrame, info: str = "information") -> DataFrame:
     })
 
 
-def current_tables(table_listing: DataFrame, keep_information: bool = False) -> DataFrame:
-    """Parsed inventory of every table and view, one row per (database, tableName), no schema filter."""
-    cur = latest_per_table(usable_listing(table_listing).select(
+def current_tables(table_listing: DataFrame, keep_information: bool = False,
+                   extra_columns: dict | None = None) -> DataFrame:
+    """Parsed inventory of every table and view, one row per (database, tableName), no schema filter.
+
+    Descriptions are parsed before deduplication, so only the narrow parsed fields (not the long
+    description text) are shuffled, unless ``keep_information`` asks for the text itself.
+    ``extra_columns`` adds further expressions over ``information`` computed before the shuffle.
+    """
+    rows = parse_table_info(usable_listing(table_listing).select(
         "database", "tableName", "information", "listed_at"))
-    out = parse_table_info(cur)
-    cols = INVENTORY_COLUMNS + (["information"] if keep_information else [])
-    return out.select(*cols)
+    extras = dict(extra_columns or {})
+    if keep_information:
+        extras["information"] = F.col("information")
+    rows = rows.withColumns(extras) if extras else rows
+    keep = [c for c in INVENTORY_COLUMNS if c not in ("database", "tableName")] + list(extras)
+    cur = latest_per_table(rows.select("database", "tableName", *keep))
+    return cur.select(*INVENTORY_COLUMNS, *extras)
 
 
 def latest_schemas(schema_listing: DataFrame) -> DataFrame:
