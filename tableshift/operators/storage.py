@@ -21,13 +21,7 @@ from pyspark.sql import functions as F
 from tableshift.functions import listing as L
 from tableshift.functions import paths as P
 
-# Largest location side that is broadcast (rows). About 200 bytes a row keeps it near 100 MB.
-BROADCAST_ROWS = 500_000
-
-
-def _maybe_broadcast(df: DataFrame, broadcast_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave the join to shuffle."""
-    return F.broadcast(df) if df.count() <= broadcast_rows else df
+from tableshift.operators.joins import BROADCAST_ROWS, broadcast_if_small as _maybe_broadcast
 
 
 def owners_by_url(owners: DataFrame, url: Column, payload: list[str], order: list[str]) -> DataFrame:
