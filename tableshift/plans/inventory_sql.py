@@ -31,11 +31,11 @@ WITH cur AS (
     try_strptime(substr(created_time, 5), '%b %d %H:%M:%S UTC %Y') AS created_at,
     listed_at, information
   FROM raw
-), schemas AS (
-  SELECT name, arg_max(catalog, listed_at) AS catalog, arg_max(description, listed_at) AS description,
-         arg_max(locationUri, listed_at) AS locationUri
+), schemas0 AS (
+  SELECT name, arg_max({'catalog': catalog, 'description': description, 'locationUri': locationUri},
+                       listed_at) AS x
   FROM schema_listing GROUP BY name
-)
+), schemas AS (SELECT name, x.catalog, x.description, x.locationUri FROM schemas0)
 """
 
 BUILD_CATALOG_INVENTORY = INVENTORY + """
