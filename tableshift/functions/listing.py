@@ -98,6 +98,29 @@ def top_level_column_lines(info) -> Column:
 
 # ' |-- NAME: TYPE (nullable = B)'; the name is greedy so a name containing ': ' still parses.
 COLUMN_LINE = "^ \\|-- (.*): (.*) \\(nullable = (true|false)\\)$"
+_PREFIX = " |-- "
+
+
+def _column_body(line: Column) -> Column:
+    """'NAME: TYPE' of a well-formed column line (prefix and nullability suffix cut off)."""
+    suffix_len = F.when(line.endswith(" (nullable = true)"), F.lit(18)).otherwise(F.lit(19))
+    return line.substr(F.lit(len(_PREFIX) + 1), F.length(line) - F.lit(len(_PREFIX)) - suffix_len)
+
+
+def column_parts(line) -> Column:
+    """struct(name, type, nullable) of a column line; '' / '' / false when the line is malformed.
+
+    One regular-expression test per line; the fields are then cut with plain string functions
+    (the type is the text after the last ': ', the name everything before it).
+    """
+    line = _c(line)
+    body = _column_body(line)
+    col_type = F.substring_index(body, ": ", -1)
+    name = body.substr(F.lit(1), F.length(body) - F.length(col_type) - F.lit(2))
+    ok = line.rlike(COLUMN_LINE)
+    return F.struct(F.when(ok, name).otherwise(F.lit("")).alias("name"),
+                    F.when(ok, col_type).otherwise(F.lit("")).alias("type"),
+                    (ok & line.endswith(" (nullable = true)")).alias("nullable"))
 
 
 def column_name(line) -> Column:

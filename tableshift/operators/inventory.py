@@ -134,17 +134,20 @@ def column_inventory(tables_with_info: DataFrame) -> DataFrame:
     The column tree is split and filtered inside each row, so no shuffle is needed and the position
     follows text order.
     """
-    df = tables_with_info.select(
-        "database", "tableName",
-        F.posexplode(L.top_level_column_lines("information")).alias("pos", "line"),
+    # Both arrays are computed once per table before the explode; computed alongside the
+    # generator, the partition list would be evaluated once per column line instead.
+    arrays = tables_with_info.select(
+        "database", "tableName", L.top_level_column_lines("information").alias("lines"),
         L.partition_columns("information").alias("parts"))
+    df = arrays.select("database", "tableName", "parts", F.posexplode("lines").alias("pos", "line"))
+    df = df.withColumn("_c", L.column_parts(F.col("line")))
     return df.select(
         "database", "tableName",
         (F.col("pos") + 1).cast("int").alias("position"),
-        L.column_name("line").alias("column_name"),
-        L.column_type("line").alias("data_type"),
-        L.column_nullable("line").alias("nullable"),
-        F.array_contains("parts", L.column_name("line")).alias("is_partition"))
+        F.col("_c.name").alias("column_name"),
+        F.col("_c.type").alias("data_type"),
+        F.col("_c.nullable").alias("nullable"),
+        F.array_contains("parts", F.col("_c.name")).alias("is_partition"))
 
 
 def strip_schema_section(table_listing: DataFrame) -> DataFrame:
