@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tableshift.functions.names import quote_ident
 from tableshift.functions.privileges import (ALL_USERS, KNOWN_PRIVILEGES, SECURABLE_TYPES,
                                              normalize_privilege)
-from tableshift.operators.joins import broadcast_if_small
+from tableshift.operators.joins import broadcast_if_small, materialize
 
 GRANT_COLUMNS = ["principal", "securable_type", "securable", "privilege", "granted_seq", "granted_at"]
 
@@ -161,8 +161,9 @@ def table_decisions(resolved: DataFrame, grants: DataFrame, group_edges: DataFra
     """Decision per distinct (principal, action, catalog, database, tableName) of known requests."""
     known = resolved.filter("known")
     k3_cols = ["principal", "action", "catalog", "database", "tableName"]
-    k3 = known.select(*k3_cols).distinct()
-    ids = identities(k3, group_edges)
+    # Distinct (principal, action, object) keys: far fewer than requests, reused by every check.
+    k3 = materialize(known.select(*k3_cols).distinct())
+    ids = materialize(identities(k3, group_edges))
     cat = F.col("catalog")
     sch = F.concat_ws(".", "catalog", "database")
     tab = F.concat_ws(".", "catalog", "database", "tableName")
@@ -252,7 +253,8 @@ def check_file_access(file_requests: DataFrame, ext_locations: DataFrame, grants
     r = file_requests.filter(F.col("path").isNotNull()).select("request_id", "principal", "action", "path")
     located = st.attach_deepest_left(r, "request_id", "path", st.location_owners(ext_locations),
                                      include_self=True)
-    located = located.select("request_id", "principal", "action", F.col("_owner.name").alias("location_name"))
+    located = materialize(located.select("request_id", "principal", "action",
+                                         F.col("_owner.name").alias("location_name")))
     keys = located.filter(F.col("location_name").isNotNull()).select(
         "principal", "action", "location_name").distinct()
     ids = identities(keys, group_edges)

@@ -17,3 +17,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     splits skewed partitions.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small frame that several branches of a plan reuse, once, into the shared checkpoint
+    folder (reliable checkpoint: it survives executor loss and cuts the lineage)."""
+    return df.checkpoint(eager=True)

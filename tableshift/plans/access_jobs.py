@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tableshift.functions.privileges import ALL_USERS
 from tableshift.operators import access as acc
 from tableshift.operators import inventory as inv
+from tableshift.operators.joins import materialize
 from tableshift.sources import read_table
 
 # Objects whose direct grants are listed by default: the source catalog, its busiest schema and table.
@@ -19,8 +20,10 @@ DEFAULT_SHOW_TARGETS = (("CATALOG", "legacy"), ("SCHEMA", "legacy.clickstream"),
 DEFAULT_PRINCIPALS = ("analysts", "user1@corp.example")
 
 
-def _grants(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return acc.current_grants(read_table(spark, root, "grant_log"), as_of)
+def _grants(spark: SparkSession, root: str, as_of=None, reuse: bool = False) -> DataFrame:
+    """Grants in force; with ``reuse`` computed once for jobs that consult them several times."""
+    g = acc.current_grants(read_table(spark, root, "grant_log"), as_of)
+    return materialize(g) if reuse else g
 
 
 def _edges(spark: SparkSession, root: str) -> DataFrame:
@@ -28,9 +31,10 @@ def _edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _known_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-cased names of every table in the source inventory and the destination listing."""
     src = acc.object_keys(inv.current_tables(read_table(spark, root, "table_listing")), "legacy")
     dst = acc.object_keys(read_table(spark, root, "dest_listing"), "modern")
-    return src.unionByName(dst).distinct()
+    return materialize(src.unionByName(dst).distinct())
 
 
 def _resolved(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +44,7 @@ def _resolved(spark: SparkSession, root: str) -> DataFrame:
 def _decisions(spark: SparkSession, root: str, nested: bool = False) -> DataFrame:
     edges = (acc.transitive_group_membership(read_table(spark, root, "memberships"))
              if nested else _edges(spark, root))
-    return acc.check_table_access(_resolved(spark, root), _grants(spark, root), edges)
+    return acc.check_table_access(_resolved(spark, root), _grants(spark, root, reuse=True), edges)
 
 
 def refresh_current_grants(spark: SparkSession, root: str, save: bool = False,
@@ -130,7 +134,7 @@ def nested_access_check(spark: SparkSession, root: str) -> DataFrame:
 def check_file_access(spark: SparkSession, root: str) -> DataFrame:
     """Decide file requests against the external location covering each path."""
     return acc.check_file_access(read_table(spark, root, "access_requests"),
-                                 read_table(spark, root, "ext_locations"), _grants(spark, root),
+                                 read_table(spark, root, "ext_locations"), _grants(spark, root, reuse=True),
                                  _edges(spark, root))
 
 
@@ -156,7 +160,7 @@ def readable_tables_per_principal(spark: SparkSession, root: str) -> DataFrame:
     """How many inventory tables each principal of the request log may read."""
     principals = read_table(spark, root, "access_requests").select("principal")
     tables = inv.current_tables(read_table(spark, root, "table_listing"))
-    return acc.readable_table_counts(principals, tables, _grants(spark, root), _edges(spark, root))
+    return acc.readable_table_counts(principals, tables, _grants(spark, root, reuse=True), _edges(spark, root))
 
 
 def unused_grants(spark: SparkSession, root: str) -> DataFrame:

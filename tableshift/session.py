@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "tableshift",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, config: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution on and UTC as the session time zone.
 
     On a cluster pass ``master=None`` and let the launcher decide; ``shuffle_partitions`` should then be
@@ -26,6 +26,8 @@ def build_session(master: str | None = None, app: str = "tableshift",
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for k, v in (config or {}).items():
+        builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

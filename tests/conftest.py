@@ -1,3 +1,5 @@
+import tempfile
+
 import pytest
 
 from tableshift.session import build_session
@@ -5,8 +7,9 @@ from tableshift.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=4)
+    scratch = tempfile.mkdtemp(prefix="tableshift-test-")
+    s = build_session("local[4]", shuffle_partitions=4,
+                      config={"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     if not s.sparkContext.getCheckpointDir():
-        import tempfile
-        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tableshift-test-ckpt-"))
+        s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s

@@ -64,9 +64,11 @@ def test_dry_run_writes_nothing_and_real_run_moves_each_table(spark, source_cata
     before = {d.name for d in spark.catalog.listDatabases()}
     assert all(not n.startswith(dest) for n in before)
 
+    spark.sql(f"CREATE DATABASE `{dest}_logs` LOCATION '{tmp_path}/logs'")
+    log_name = f"`{dest}_logs`.attempts"
     report = {(r.database, r.tableName): r.status
               for r in mv.migrate(p, dest_catalog=dest, source_catalog=cat,
-                                  external_root=f"{tmp_path}/external", attempt_log=f"`{dest}_log`").collect()}
+                                  external_root=f"{tmp_path}/external", attempt_log=log_name).collect()}
     assert report[("sales", "orders")] == "Complete"
     assert report[("mnt", "ledger")] == "Complete"
     assert report[("sales", "events")] == "Complete"
@@ -81,7 +83,7 @@ def test_dry_run_writes_nothing_and_real_run_moves_each_table(spark, source_cata
     assert mv.copies_equal(spark.table(f"`{cat}__mnt`.ledger"), spark.table(f"`{dest}__mnt`.ledger"))
     # Sources are untouched and the attempt log holds one row per attempted table.
     assert src_orders.count() == len(ROWS)
-    log = spark.table(f"`{dest}_log`")
+    log = spark.table(log_name)
     assert log.count() == 4
     assert log.filter(F.col("error") == "Complete").count() == 3
 
