@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tableshift.functions.names import quote_ident
 from tableshift.functions.privileges import (ALL_USERS, KNOWN_PRIVILEGES, SECURABLE_TYPES,
                                              normalize_privilege)
-from tableshift.operators.joins import broadcast_if_small, materialize
+from tableshift.operators.joins import broadcast_if_small, join_small, materialize
 
 GRANT_COLUMNS = ["principal", "securable_type", "securable", "privilege", "granted_seq", "granted_at"]
 
@@ -136,8 +136,8 @@ def resolve_names(requests: DataFrame, known_objects: DataFrame) -> DataFrame:
         "database": F.when(n >= 2, F.element_at(parts, -2)).otherwise(cur_sch),
         "tableName": F.element_at(parts, -1),
     }).drop("_parts")
-    known = broadcast_if_small(known_objects.withColumn("known", F.lit(True)))
-    return (r.join(known, ["catalog", "database", "tableName"], "left")
+    known = known_objects.withColumn("known", F.lit(True))
+    return (join_small(r, known, ["catalog", "database", "tableName"], "left")
             .withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
 
 
@@ -158,7 +158,14 @@ def _held(keys: DataFrame, key_cols: list[str], ids: DataFrame, grants: DataFram
 
 
 def table_decisions(resolved: DataFrame, grants: DataFrame, group_edges: DataFrame) -> DataFrame:
-    """Decision per distinct (principal, action, catalog, database, tableName) of known requests."""
+    """Decision per distinct (principal, action, catalog, database, tableName) of known requests.
+
+    Every requirement is checked on the distinct keys it depends on: USE CATALOG and USE SCHEMA on
+    the catalog per (principal, catalog), USE SCHEMA on the schema per (principal, catalog, database),
+    the action on the catalog per (principal, action, catalog), and so on down to the table. A key
+    shared by every request (the catalog, ``account users``) therefore occurs once per principal
+    rather than once per request or object.
+    """
     known = resolved.filter("known")
     k3_cols = ["principal", "action", "catalog", "database", "tableName"]
     # Distinct (principal, action, object) keys: far fewer than requests, reused by every check.
@@ -167,27 +174,36 @@ def table_decisions(resolved: DataFrame, grants: DataFrame, group_edges: DataFra
     cat = F.col("catalog")
     sch = F.concat_ws(".", "catalog", "database")
     tab = F.concat_ws(".", "catalog", "database", "tableName")
-    k1 = k3.select("principal", "catalog").distinct()
-    k2 = k3.select("principal", "catalog", "database").distinct()
-    has_cat = _held(k1, ["principal", "catalog"], ids, grants, F.lit("USE CATALOG"), [cat], "_cat")
-    has_sch = _held(k2, ["principal", "catalog", "database"], ids, grants, F.lit("USE SCHEMA"),
-                    [cat, sch], "_sch")
-    has_priv = _held(k3, k3_cols, ids, grants, F.col("action"), [cat, sch, tab], "_priv_ok")
-    d = (k3.join(has_cat, ["principal", "catalog"], "left")
-         .join(has_sch, ["principal", "catalog", "database"], "left")
-         .join(has_priv, k3_cols, "left"))
+    levels = {
+        "_cat": (["principal", "catalog"], F.lit("USE CATALOG"), cat),
+        "_sch_c": (["principal", "catalog"], F.lit("USE SCHEMA"), cat),
+        "_sch_s": (["principal", "catalog", "database"], F.lit("USE SCHEMA"), sch),
+        "_act_c": (["principal", "action", "catalog"], F.col("action"), cat),
+        "_act_s": (["principal", "action", "catalog", "database"], F.col("action"), sch),
+        "_act_t": (k3_cols, F.col("action"), tab),
+    }
+    d = k3
+    for flag, (cols, privilege, securable) in levels.items():
+        keys = k3.select(*cols).distinct()
+        d = d.join(_held(keys, cols, ids, grants, privilege, [securable], flag), cols, "left")
     decision = (F.when(F.col("_cat").isNull(), F.lit("NO_USE_CATALOG"))
-                .when(F.col("_sch").isNull(), F.lit("NO_USE_SCHEMA"))
-                .when(F.col("_priv_ok").isNull(), F.lit("NO_PRIVILEGE"))
+                .when(F.col("_sch_c").isNull() & F.col("_sch_s").isNull(), F.lit("NO_USE_SCHEMA"))
+                .when(F.col("_act_c").isNull() & F.col("_act_s").isNull() & F.col("_act_t").isNull(),
+                      F.lit("NO_PRIVILEGE"))
                 .otherwise(F.lit("ALLOWED")))
     return d.select(*k3_cols, decision.alias("decision"))
 
 
 def check_table_access(resolved: DataFrame, grants: DataFrame, group_edges: DataFrame) -> DataFrame:
-    """Every resolved table request with its decision (request columns kept)."""
+    """Every resolved table request with its decision (request columns kept).
+
+    The per-key decisions are joined back to the requests with :func:`join_small`: broadcast when
+    the distinct keys are few, otherwise salted, since one principal may send a large share of all
+    requests for one table.
+    """
     k3_cols = ["principal", "action", "catalog", "database", "tableName"]
-    dec = table_decisions(resolved, grants, group_edges)
-    return (resolved.join(dec, k3_cols, "left")
+    dec = materialize(table_decisions(resolved, grants, group_edges))
+    return (join_small(resolved, dec, k3_cols, "left")
             .withColumn("decision", F.when(~F.col("known"), F.lit("NO_SUCH_OBJECT"))
                         .otherwise(F.col("decision"))))
 
@@ -219,7 +235,7 @@ def readable_table_counts(principals: DataFrame, tables: DataFrame, grants: Data
             F.max((F.col("privilege") == "SELECT").cast("int")).alias(prefix + "sel"))
 
     pub = rel.filter(F.col("principal") == ALL_USERS).select("privilege", "securable").distinct()
-    pub_flags = flags(cover.join(broadcast_if_small(pub), "securable"), keys, "_pub_")
+    pub_flags = flags(join_small(cover, pub, ["securable"]), keys, "_pub_")
     public_catalog = pub.filter((F.col("privilege") == "USE CATALOG")
                                 & (F.col("securable") == catalog)).limit(1).count() > 0
     n_public = pub_flags.filter((F.col("_pub_sch") == 1) & (F.col("_pub_sel") == 1)).count()
@@ -227,7 +243,9 @@ def readable_table_counts(principals: DataFrame, tables: DataFrame, grants: Data
     mine = (ids.filter(F.col("identity") != ALL_USERS)
             .join(rel.withColumnRenamed("principal", "identity"), "identity")
             .select("principal", "privilege", "securable").distinct())
-    priv_flags = flags(mine.join(cover, "securable"), ["principal", *keys], "_prv_")
+    # Tables under each private grant: the catalog key covers every table, so the grant side is the
+    # one broadcast (or salted) and the per-table side is never shuffled by that key.
+    priv_flags = flags(join_small(cover, mine, ["securable"]), ["principal", *keys], "_prv_")
     one = F.lit(1)
     pub_sch, pub_sel = F.coalesce("_pub_sch", F.lit(0)) == one, F.coalesce("_pub_sel", F.lit(0)) == one
     extra = (priv_flags.join(pub_flags, keys, "left")
@@ -293,7 +311,7 @@ def owner_at_event(events: DataFrame, ownership_log: DataFrame) -> DataFrame:
     """
     own = ownership_log.select("securable_type", "securable", F.col("seq").alias("_oseq"),
                                F.col("owner").alias("_owner"))
-    j = events.join(broadcast_if_small(own), ["securable_type", "securable"], "left")
+    j = join_small(events, own, ["securable_type", "securable"], "left")
     j = j.withColumn("_ok", F.col("_oseq") < F.col("seq"))
     cols = [c for c in events.columns if c != "seq"]
     return j.groupBy("seq").agg(*[F.first(c).alias(c) for c in cols],
@@ -363,7 +381,7 @@ def effective_privileges(grants: DataFrame, tables: DataFrame, group_edges: Data
              .select("principal", "privilege", "source_principal", F.col("securable").alias("source_securable")))
     objs = catalog_objects(tables, catalog).select("securable_type", "securable",
                                                    F.explode("_anc").alias("source_securable"))
-    return (objs.join(broadcast_if_small(reach), "source_securable")
+    return (join_small(objs, reach, ["source_securable"])
             .select("principal", "securable_type", "securable", "privilege", "source_principal",
                     "source_securable").distinct())
 

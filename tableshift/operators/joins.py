@@ -1,22 +1,55 @@
-"""Join helpers that keep broadcasts behind a proven size bound."""
+"""Join helpers that keep broadcasts behind a proven size bound and split hot keys otherwise."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that is broadcast after its size has been counted.
 BROADCAST_ROWS = 500_000
+# Number of pieces a hot key is split into when the small side is too big to broadcast.
+SALT_BUCKETS = 32
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether a count proves ``df`` to hold at most ``max_rows`` rows (default :data:`BROADCAST_ROWS`);
+    the count stops just past the bound."""
+    bound = BROADCAST_ROWS if max_rows is None else max_rows
+    return df.limit(bound + 1).count() <= bound
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` when a count proves it at most ``max_rows`` rows; else let the join shuffle.
 
     Counting costs one pass over a side that is small by construction (parameters, locations,
-    distinct keys); beyond the bound the join falls back to a shuffle, where adaptive execution
-    splits skewed partitions.
+    distinct keys); beyond the bound the join falls back to a shuffle.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int | None = None, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join a large frame with a frame expected to be much smaller, safely under key skew.
+
+    If ``small`` is proven small it is broadcast: no shuffle of ``big`` at all. Otherwise both sides
+    shuffle on the key plus a salt: each ``big`` row draws a random salt and ``small`` is replicated
+    once per salt, so a key holding a large share of ``big`` is spread over ``salt_buckets`` tasks.
+    ``on`` is a list of column names or a join condition over the two frames; ``how`` is inner,
+    left, left_semi or left_anti (the row sets the salt cannot change).
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"join_small keeps the rows of the big side only; got how={how!r}")
+    if is_small(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    salted_big = big.withColumn("_salt", (F.rand() * salt_buckets).cast("int"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    if isinstance(on, (list, tuple)) and all(isinstance(c, str) for c in on):
+        cond = list(on) + ["_salt"]
+    else:
+        cond = on if isinstance(on, Column) else on[0]
+        cond = cond & (salted_big["_salt"] == salted_small["_salt"])
+    out = salted_big.join(salted_small, cond, how)
+    return out.drop("_salt") if how in ("left_semi", "left_anti") else out.drop(salted_big["_salt"]).drop("_salt")
 
 
 def materialize(df: DataFrame) -> DataFrame:

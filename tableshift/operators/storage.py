@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tableshift.functions import listing as L
 from tableshift.functions import paths as P
 
-from tableshift.operators.joins import BROADCAST_ROWS, broadcast_if_small as _maybe_broadcast
+from tableshift.operators.joins import join_small
 
 
 def owners_by_url(owners: DataFrame, url: Column, payload: list[str], order: list[str]) -> DataFrame:
@@ -38,10 +38,9 @@ def owners_by_url(owners: DataFrame, url: Column, payload: list[str], order: lis
 def _with_nested(owned: DataFrame, broadcast_rows: int) -> DataFrame:
     """Add ``_nested``: urls of other owners lying strictly inside each owner's url."""
     inner = owned.select(F.col("_url").alias("_child"),
-                         F.inline(P.prefixes(F.col("_url"), include_self=False)))
-    parents = _maybe_broadcast(owned.select(F.col("_url").alias("prefix")), broadcast_rows)
-    pairs = inner.join(parents, "prefix").groupBy(F.col("prefix").alias("_url")).agg(
-        F.collect_set("_child").alias("_nested"))
+                         F.inline(P.prefixes(F.col("_url"), include_self=False))).withColumnRenamed("prefix", "_url")
+    pairs = (join_small(inner, owned.select("_url"), ["_url"], max_rows=broadcast_rows)
+             .groupBy("_url").agg(F.collect_set("_child").alias("_nested")))
     return (owned.join(pairs, "_url", "left")
             .withColumn("_nested", F.coalesce(F.col("_nested"), F.array().cast("array<string>")))
             .withColumn("_depth", P.segment_count(F.col("_url"))))
@@ -52,40 +51,44 @@ def _covers(loc: Column, path: Column, include_self: bool) -> Column:
     return (below | (path == loc)) if include_self else below
 
 
+def _owner_depths(owned: DataFrame) -> list[int]:
+    """Distinct segment counts of the owners' urls: at most the deepest path depth, a few dozen."""
+    return sorted(r[0] for r in owned.select(P.segment_count(F.col("_url"))).distinct().collect())
+
+
 def attach_deepest(items: DataFrame, path: str, owned: DataFrame, include_self: bool,
-                   broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                   broadcast_rows: int | None = None) -> DataFrame:
     """Inner attribution: each item covered by some owner, with ``_url`` and ``_owner`` of the deepest.
 
     ``owned`` comes from :func:`owners_by_url`. Items covered by no owner are dropped.
     """
     owned = _with_nested(owned, broadcast_rows)
-    depths = sorted(r[0] for r in owned.select("_depth").distinct().collect())
+    depths = _owner_depths(owned)
     p = F.col(path)
     exploded = items.withColumn(
         "_pre", F.filter(P.prefixes(p, include_self), lambda s: s["depth"].isin(depths))
     ).select("*", F.explode("_pre").alias("_p")).drop("_pre")
-    exploded = exploded.withColumn("_prefix", F.col("_p.prefix")).drop("_p")
-    side = _maybe_broadcast(owned.select("_url", "_owner", "_nested"), broadcast_rows)
-    j = exploded.join(side, exploded["_prefix"] == side["_url"]).drop("_prefix")
+    exploded = exploded.withColumn("_url", F.col("_p.prefix")).drop("_p")
+    j = join_small(exploded, owned.select("_url", "_owner", "_nested"), ["_url"], max_rows=broadcast_rows)
     deeper = F.exists("_nested", lambda d: _covers(d, p, include_self))
     return j.filter(~deeper).drop("_nested")
 
 
 def attach_deepest_left(items: DataFrame, key: str, path: str, owned: DataFrame, include_self: bool,
-                        broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                        broadcast_rows: int | None = None) -> DataFrame:
     """Left attribution: every item once, with ``_owner`` of its deepest covering owner or NULL.
 
     ``key`` must identify an item. Used where the uncovered items matter (requests, tables).
     """
-    depths = sorted(r[0] for r in owned.select(P.segment_count(F.col("_url"))).distinct().collect())
+    depths = _owner_depths(owned)
     p = F.col(path)
     exploded = items.withColumn(
         "_p", F.explode_outer(F.filter(P.prefixes(p, include_self), lambda s: s["depth"].isin(depths))))
-    side = _maybe_broadcast(owned.select("_url", "_owner"), broadcast_rows)
-    j = exploded.join(side, exploded["_p.prefix"] == side["_url"], "left")
+    exploded = exploded.withColumn("_url", F.col("_p.prefix"))
+    j = join_small(exploded, owned.select("_url", "_owner"), ["_url"], "left", max_rows=broadcast_rows)
     cols = [c for c in items.columns if c != key]
     agg = [F.first(c, ignorenulls=False).alias(c) for c in cols]
-    agg.append(F.max_by(F.col("_owner"), F.when(F.col("_url").isNotNull(), F.col("_p.depth")))
+    agg.append(F.max_by(F.col("_owner"), F.when(F.col("_owner").isNotNull(), F.col("_p.depth")))
                .alias("_owner"))
     return j.groupBy(key).agg(*agg)
 
@@ -103,7 +106,7 @@ def table_owners(physical_tables: DataFrame, payload: list[str]) -> DataFrame:
 
 
 def files_by_table(data_files: DataFrame, physical_tables: DataFrame,
-                   broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                   broadcast_rows: int | None = None) -> DataFrame:
     """Data files with the table that holds them: database, tableName, location, path, length, ...
 
     Files outside every table, and non-data files (logs, markers), are dropped.
@@ -118,7 +121,7 @@ def files_by_table(data_files: DataFrame, physical_tables: DataFrame,
 
 
 def table_detail(physical_tables: DataFrame, data_files: DataFrame,
-                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                 broadcast_rows: int | None = None) -> DataFrame:
     """Storage detail per physical table (tables without files get 0 files, 0 bytes)."""
     per = (files_by_table(data_files, physical_tables, broadcast_rows)
            .groupBy("database", "tableName")
@@ -158,7 +161,7 @@ def location_owners(ext_locations: DataFrame) -> DataFrame:
 
 
 def location_coverage(physical_tables: DataFrame, ext_locations: DataFrame,
-                      broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                      broadcast_rows: int | None = None) -> DataFrame:
     """Each physical table with the longest external location covering it (NULL when none)."""
     t = physical_tables.select("database", "tableName", "location",
                                F.struct("database", "tableName").alias("_k"))
@@ -169,14 +172,14 @@ def location_coverage(physical_tables: DataFrame, ext_locations: DataFrame,
 
 
 def orphan_files(data_files: DataFrame, physical_tables: DataFrame, ext_locations: DataFrame,
-                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                 broadcast_rows: int | None = None) -> DataFrame:
     """Files under no table location (markers and logs included), with the location holding them."""
     owned = table_owners(physical_tables, [])
-    depths = sorted(r[0] for r in owned.select(P.segment_count(F.col("_url"))).distinct().collect())
+    depths = _owner_depths(owned)
     pre = data_files.select("path", F.explode(F.filter(P.prefixes(F.col("path"), True),
                                                        lambda s: s["depth"].isin(depths))).alias("_p"))
-    side = _maybe_broadcast(owned.select(F.col("_url").alias("_prefix")), broadcast_rows)
-    covered = pre.join(side, pre["_p.prefix"] == side["_prefix"], "left_semi").select("path")
+    pre = pre.select("path", F.col("_p.prefix").alias("_url"))
+    covered = join_small(pre, owned.select("_url"), ["_url"], "left_semi", max_rows=broadcast_rows).select("path")
     orphans = data_files.join(covered, "path", "left_anti")
     j = attach_deepest_left(orphans, "path", "path", location_owners(ext_locations), include_self=True,
                             broadcast_rows=broadcast_rows)
@@ -184,7 +187,7 @@ def orphan_files(data_files: DataFrame, physical_tables: DataFrame, ext_location
 
 
 def nested_pairs(owned_items: DataFrame, key_cols: list[str], url: str,
-                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                 broadcast_rows: int | None = None) -> DataFrame:
     """Ordered pairs (a, b) of different items where b's url equals a's or lies inside it.
 
     Expands each url into its prefixes (self included) and equi-joins them to the other items'
