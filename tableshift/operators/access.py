@@ -170,7 +170,7 @@ def table_decisions(resolved: DataFrame, grants: DataFrame, group_edges: DataFra
     k3_cols = ["principal", "action", "catalog", "database", "tableName"]
     # Distinct (principal, action, object) keys: far fewer than requests, reused by every check.
     k3 = materialize(known.select(*k3_cols).distinct())
-    ids = materialize(identities(k3, group_edges))
+    ids = identities(k3, group_edges)
     cat = F.col("catalog")
     sch = F.concat_ws(".", "catalog", "database")
     tab = F.concat_ws(".", "catalog", "database", "tableName")
@@ -182,10 +182,25 @@ def table_decisions(resolved: DataFrame, grants: DataFrame, group_edges: DataFra
         "_act_s": (["principal", "action", "catalog", "database"], F.col("action"), sch),
         "_act_t": (k3_cols, F.col("action"), tab),
     }
-    d = k3
+    # One row per (level, key, privilege, securable), all levels in one frame, so the identities and
+    # the grants are each joined once.
+    parts = []
     for flag, (cols, privilege, securable) in levels.items():
         keys = k3.select(*cols).distinct()
-        d = d.join(_held(keys, cols, ids, grants, privilege, [securable], flag), cols, "left")
+        parts.append(keys.select(F.lit(flag).alias("_level"),
+                                 *[F.col(c) if c in cols else F.lit(None).cast("string").alias(c) for c in k3_cols],
+                                 privilege.alias("_priv"), securable.alias("_sec")))
+    req = parts[0]
+    for part in parts[1:]:
+        req = req.unionByName(part)
+    g = grants.select(F.col("principal").alias("identity"), F.col("privilege").alias("_priv"),
+                      F.col("securable").alias("_sec"))
+    held = materialize(req.join(ids, "principal").join(g, ["identity", "_priv", "_sec"], "left_semi")
+                       .select("_level", *k3_cols).distinct())
+    d = k3
+    for flag, (cols, _, _) in levels.items():
+        hit = held.filter(F.col("_level") == flag).select(*cols).withColumn(flag, F.lit(True))
+        d = d.join(hit, cols, "left")
     decision = (F.when(F.col("_cat").isNull(), F.lit("NO_USE_CATALOG"))
                 .when(F.col("_sch_c").isNull() & F.col("_sch_s").isNull(), F.lit("NO_USE_SCHEMA"))
                 .when(F.col("_act_c").isNull() & F.col("_act_s").isNull() & F.col("_act_t").isNull(),
@@ -216,10 +231,10 @@ def readable_table_counts(principals: DataFrame, tables: DataFrame, grants: Data
     and shared by all principals; only grants reaching a principal privately (directly or through a
     group) are expanded per principal, never the public ones.
     """
-    p = principals.select("principal").distinct()
-    ids = identities(p, group_edges)
+    p = materialize(principals.select("principal").distinct())
+    ids = materialize(identities(p, group_edges))
     keys = ["database", "tableName"]
-    t = tables.select(*keys).distinct()
+    t = materialize(tables.select(*keys).distinct())
     db = F.concat_ws(".", F.lit(catalog), "database")
     tab = F.concat_ws(".", F.lit(catalog), "database", "tableName")
     # Each table with the three securables above it; level 3 is the table itself.

@@ -52,7 +52,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return out.drop("_salt") if how in ("left_semi", "left_anti") else out.drop(salted_big["_salt"]).drop("_salt")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small frame that several branches of a plan reuse, once, into the shared checkpoint
-    folder (reliable checkpoint: it survives executor loss and cuts the lineage)."""
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute a frame that several branches of a plan reuse, once.
+
+    The rows are written as a Parquet table in a fresh folder under the shared checkpoint folder
+    and read back: one job, lineage cut, and the result survives the loss of any executor.
+    """
+    from tableshift.session import new_work_dir
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

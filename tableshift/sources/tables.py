@@ -70,9 +70,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame that arrives in fewer splits than the session has cores over all of them.
+
+    An export written as one small file is read as a single split, which would leave text parsing
+    and path expansion to one task. A large export already arrives in many splits and is returned
+    unchanged, so this costs nothing at scale. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read one export with its declared schema (no inference, no extra listing pass)."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df) if spread_small else df
