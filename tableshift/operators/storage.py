@@ -201,3 +201,25 @@ def nested_pairs(owned_items: DataFrame, key_cols: list[str], url: str,
     distinct_items = ~F.struct(*[F.col("a_" + c) for c in key_cols]).eqNullSafe(
         F.struct(*[F.col("b_" + c) for c in key_cols]))
     return j.filter(distinct_items).withColumn("_same", same).drop("prefix", "depth")
+
+
+def location_storage_summary(physical_tables: DataFrame, data_files: DataFrame, ext_locations: DataFrame,
+                             broadcast_rows: int | None = None) -> DataFrame:
+    """Per external location: tables, files and bytes for which it is the longest covering location.
+
+    Every listed file counts (markers and logs included), so the figures are what moving or
+    re-permissioning the location touches. Locations covering nothing get zeros.
+    """
+    owned = location_owners(ext_locations)
+    files = attach_deepest(data_files.select("path", "length"), "path", owned, include_self=True,
+                           broadcast_rows=broadcast_rows)
+    per_files = files.groupBy(F.col("_owner.name").alias("name")).agg(
+        F.count(F.lit(1)).alias("num_files"), F.sum("length").alias("size_bytes"))
+    tables = attach_deepest(physical_tables.select("database", "tableName", "location"), "location", owned,
+                            include_self=True, broadcast_rows=broadcast_rows)
+    per_tables = tables.groupBy(F.col("_owner.name").alias("name")).agg(F.count(F.lit(1)).alias("n_tables"))
+    locs = ext_locations.select("name", "url")
+    return (locs.join(per_tables, "name", "left").join(per_files, "name", "left")
+            .select("name", "url", F.coalesce("n_tables", F.lit(0)).cast("bigint").alias("n_tables"),
+                    F.coalesce("num_files", F.lit(0)).cast("bigint").alias("num_files"),
+                    F.coalesce("size_bytes", F.lit(0)).cast("bigint").alias("size_bytes")))

@@ -131,3 +131,20 @@ WITH l AS (
 SELECT c.name, c.url, p.name AS parent_name, p.url AS parent_url, c.u = p.u AS same_url
 FROM l c JOIN l p ON c.name <> p.name AND (c.u = p.u OR starts_with(c.u, p.u || '/'))
 """
+
+LOCATION_STORAGE_SUMMARY = FILES + """
+, locs AS (SELECT name, url, CASE WHEN ends_with(url, '/') THEN left(url, length(url) - 1) ELSE url END AS u
+           FROM ext_locations)
+, own_l AS (SELECT u, min(name) AS name FROM locs GROUP BY u)
+, f AS (
+  SELECT f.path, f.length, o.name FROM data_files f JOIN own_l o ON f.path = o.u OR starts_with(f.path, o.u || '/')
+  QUALIFY row_number() OVER (PARTITION BY f.path ORDER BY length(o.u) DESC) = 1
+), t AS (
+  SELECT p.database, p.tableName, o.name FROM phys p JOIN own_l o ON p.location = o.u OR starts_with(p.location, o.u || '/')
+  QUALIFY row_number() OVER (PARTITION BY p.database, p.tableName ORDER BY length(o.u) DESC) = 1
+)
+SELECT l.name, l.url, (SELECT count(*) FROM t WHERE t.name = l.name)::BIGINT AS n_tables,
+       (SELECT count(*) FROM f WHERE f.name = l.name)::BIGINT AS num_files,
+       coalesce((SELECT sum(length) FROM f WHERE f.name = l.name), 0)::BIGINT AS size_bytes
+FROM ext_locations l
+"""
