@@ -352,19 +352,30 @@ def audit_grant_authority(grant_log: DataFrame, ownership_log: DataFrame, member
     return out.filter(F.col("not_authorized") | (F.size("unknown_privileges") > 0))
 
 
-def grant_log_quarantine(grant_log: DataFrame) -> DataFrame:
-    """Per distinct seq failing a check, the first failing reason and the number of raw copies."""
+def grant_event_problem() -> Column:
+    """First failing check of a raw grant event, NULL when it passes every check."""
     norm = F.transform(F.col("privileges"), normalize_privilege)
     n_known = F.size(F.filter(norm, lambda p: p.isin(*KNOWN_PRIVILEGES)))
-    reason = (F.when(~F.col("action").isin("GRANT", "REVOKE"), F.lit("BAD_ACTION"))
-              .when(~F.col("securable_type").isin(*SECURABLE_TYPES), F.lit("BAD_TYPE"))
-              .when(n_known == 0, F.lit("NO_KNOWN_PRIVILEGE"))
-              .when(n_known < F.size(norm), F.lit("PARTLY_UNKNOWN")))
-    return (grant_log.withColumn("reason", reason)
+    return (F.when(~F.col("action").isin("GRANT", "REVOKE"), F.lit("BAD_ACTION"))
+            .when(~F.col("securable_type").isin(*SECURABLE_TYPES), F.lit("BAD_TYPE"))
+            .when(n_known == 0, F.lit("NO_KNOWN_PRIVILEGE"))
+            .when(n_known < F.size(norm), F.lit("PARTLY_UNKNOWN")))
+
+
+def grant_log_quarantine(grant_log: DataFrame) -> DataFrame:
+    """Per distinct seq failing a check, the first failing reason and the number of raw copies."""
+    return (grant_log.withColumn("reason", grant_event_problem())
             .groupBy("seq").agg(F.first("reason").alias("reason"), F.count(F.lit(1)).alias("n_copies"))
             .filter(F.col("reason").isNotNull()))
 
 
+def split_grant_log(grant_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(events passing every check, unchanged; failing raw rows with their ``reason``)."""
+    tagged = grant_log.withColumn("reason", grant_event_problem())
+    return (tagged.filter(F.col("reason").isNull()).drop("reason"),
+            tagged.filter(F.col("reason").isNotNull()))
+
+
 # --------------------------------------------------------------------------------------------
 # Effective privileges and grant carry-over
 # --------------------------------------------------------------------------------------------

@@ -50,7 +50,7 @@ def listing_quarantine(table_listing: DataFrame) -> DataFrame:
 def quarantined_rows(table_listing: DataFrame) -> DataFrame:
     """The raw listing rows that fail a check, unchanged."""
     bad = listing_quarantine(table_listing).select("database", "tableName", "listed_at")
-    return table_listing.join(bad, ["database", "tableName", "listed_at"], "left_semi")
+    return table_listing.join(bad, ["database", "tableName", "listed_at"], "left_semi").select(*table_listing.columns)
 
 
 def listing_changes(table_listing: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -93,3 +93,88 @@ def table_history(table_listing: DataFrame) -> DataFrame:
     v = v.withColumn("valid_to", F.lead("valid_from").over(w2))
     return v.select(*KEY, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
                     "type", "provider", "location", "owner")
+
+
+# --------------------------------------------------------------------------------------------
+# Saved history, updated run by run
+# --------------------------------------------------------------------------------------------
+
+HISTORY_COLUMNS = ["database", "tableName", "valid_from", "valid_to", "is_current", "type", "provider",
+                   "location", "owner"]
+
+
+def _tracked_rows(table_listing: DataFrame) -> DataFrame:
+    rows = (inv.usable_listing(table_listing).select("database", "tableName", "information", "listed_at")
+            .dropDuplicates(["database", "tableName", "listed_at"]))
+    return tracked_fields(rows).select(*KEY, "listed_at", *TRACKED)
+
+
+def _read_runs(spark, path: str, latest_only: bool) -> DataFrame | None:
+    from tableshift.session import path_exists
+    if not path_exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    if latest_only:
+        last = df.agg(F.max("run")).first()[0]
+        df = df.filter(F.col("run") == last)
+    return df.drop("run")
+
+
+def upsert_history(table_listing: DataFrame, path: str) -> bool:
+    """Merge listing rows into the saved history at ``path``; returns whether anything changed.
+
+    Layout: ``path/closed/run=<id>`` holds versions closed by a run (appended, never rewritten) and
+    ``path/current/run=<id>`` the open version of every table after that run, with the last listing
+    time seen. Only rows listed after a table's last seen time count, so rerunning a listing changes
+    nothing; the run id is the newest listing time merged, so a retried run overwrites its own
+    folders instead of adding to them.
+    """
+    spark = table_listing.sparkSession
+    rows = _tracked_rows(table_listing)
+    current = _read_runs(spark, f"{path}/current", latest_only=True)
+    if current is not None:
+        seen = current.select(*KEY, "last_seen")
+        rows = (rows.join(seen, KEY, "left")
+                .filter(F.col("last_seen").isNull() | (F.col("listed_at") > F.col("last_seen")))
+                .drop("last_seen"))
+    rows = rows.cache()
+    try:
+        newest = rows.agg(F.max("listed_at")).first()[0]
+        if newest is None:
+            return False
+        run_id = newest.strftime("%Y%m%dT%H%M%S%f")
+        touched = rows.select(*KEY).distinct()
+        seq = rows.withColumn("_open", F.lit(False))
+        if current is not None:
+            reopened = (current.join(touched, KEY, "left_semi")
+                        .select(*KEY, F.col("valid_from").alias("listed_at"), *TRACKED)
+                        .withColumn("_open", F.lit(True)))
+            seq = reopened.unionByName(seq)
+        w = Window.partitionBy(*KEY).orderBy("listed_at")
+        seq = seq.withColumns({"_prev": F.lag(_attr_struct()).over(w),
+                               "_last_seen": F.max("listed_at").over(Window.partitionBy(*KEY))})
+        starts = seq.filter(F.col("_prev").isNull() | (F.col("_prev") != _attr_struct()))
+        v = starts.select(*KEY, F.col("listed_at").alias("valid_from"), *TRACKED, "_last_seen")
+        v = v.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*KEY).orderBy("valid_from")))
+        closed = v.filter(F.col("valid_to").isNotNull()).select(
+            *KEY, "valid_from", "valid_to", F.lit(False).alias("is_current"), "type", "provider", "location", "owner")
+        opened = v.filter(F.col("valid_to").isNull()).select(
+            *KEY, "valid_from", *TRACKED, F.col("_last_seen").alias("last_seen"))
+        if current is not None:
+            opened = current.join(touched, KEY, "left_anti").select(*opened.columns).unionByName(opened)
+        closed.write.mode("overwrite").parquet(f"{path}/closed/run={run_id}")
+        opened.write.mode("overwrite").parquet(f"{path}/current/run={run_id}")
+        return True
+    finally:
+        rows.unpersist()
+
+
+def read_history(spark, path: str) -> DataFrame:
+    """The saved history: closed versions of every run and the open versions of the latest run."""
+    closed = _read_runs(spark, f"{path}/closed", latest_only=False)
+    current = _read_runs(spark, f"{path}/current", latest_only=True)
+    out = current.select(*KEY, "valid_from", F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+                         F.lit(True).alias("is_current"), "type", "provider", "location", "owner")
+    if closed is not None:
+        out = closed.select(*HISTORY_COLUMNS).unionByName(out)
+    return out.select(*HISTORY_COLUMNS)

@@ -301,7 +301,8 @@ def clone_paths(plan: DataFrame, dest_catalog: str = "modern") -> DataFrame:
 
     def work(r):
         ensure_database(spark, dest_catalog, r.database)
-        clone_path(spark, r.provider, r.location, physical_name(dest_catalog, r.database, r.tableName))
+        parts = getattr(r, "partition_columns", None) or []
+        clone_path(spark, r.provider, r.location, physical_name(dest_catalog, r.database, r.tableName), parts)
 
     return _simple_report(plan, F.col("action") == "COPY", work).unionByName(unsupported)
 
@@ -356,3 +357,14 @@ def apply_sync(actions: DataFrame, dest_catalog: str = "modern") -> DataFrame:
         register_external(spark, dest, r.provider, r.source_location)
 
     return _simple_report(actions, F.col("action").isin("CREATE", "UPDATE"), work)
+
+
+def apply_statements(plan: DataFrame, keys: list[str], statement: str = "statement") -> DataFrame:
+    """Run each row's SQL statement; report Complete or the first 200 characters of its error.
+
+    Statements the session does not support (e.g. GRANT on a catalog without access control)
+    are reported as failures, row by row, and the run continues.
+    """
+    spark = plan.sparkSession
+    return _simple_report(plan.select(*keys, statement), F.lit(True),
+                          lambda r: spark.sql(getattr(r, statement)), keys=tuple(keys))

@@ -80,10 +80,18 @@ def dangling_grants(spark: SparkSession, root: str) -> DataFrame:
     return t.unionByName(s).select(*acc.GRANT_COLUMNS)
 
 
-def migrate_grants(spark: SparkSession, root: str, dest_catalog: str = "modern") -> DataFrame:
-    """Grants on source objects present in the destination, renamed, with GRANT statements."""
-    return acc.migrate_grants(_grants(spark, root), read_table(spark, root, "dest_listing"),
-                              dest_catalog=dest_catalog)
+def migrate_grants(spark: SparkSession, root: str, dest_catalog: str = "modern",
+                   dry_run: bool = True) -> DataFrame:
+    """Grants on source objects present in the destination, renamed, with GRANT statements.
+
+    Unless ``dry_run``, each statement is applied and reported (see ``movement.apply_statements``).
+    """
+    out = acc.migrate_grants(_grants(spark, root), read_table(spark, root, "dest_listing"),
+                             dest_catalog=dest_catalog)
+    if not dry_run:
+        from tableshift.operators import movement
+        movement.apply_statements(out, ["principal", "securable_type", "securable", "privilege"])
+    return out
 
 
 def effective_privileges(spark: SparkSession, root: str, principals=DEFAULT_PRINCIPALS) -> DataFrame:
@@ -104,9 +112,21 @@ def audit_grant_authority(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "memberships"))
 
 
-def grant_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Malformed grant events per seq with the first failing check and the number of raw copies."""
-    return acc.grant_log_quarantine(read_table(spark, root, "grant_log"))
+def grant_log_quarantine(spark: SparkSession, root: str, quarantine_path: str | None = None,
+                         passed_path: str | None = None) -> DataFrame:
+    """Malformed grant events per seq with the first failing check and the number of raw copies.
+
+    With ``quarantine_path`` the failing raw rows (with their reason) are written there, and with
+    ``passed_path`` the other events are written unchanged, ready to update the grants table.
+    """
+    log = read_table(spark, root, "grant_log")
+    if quarantine_path or passed_path:
+        passed, failed = acc.split_grant_log(log)
+        if quarantine_path:
+            failed.write.mode("overwrite").parquet(quarantine_path)
+        if passed_path:
+            passed.write.mode("overwrite").parquet(passed_path)
+    return acc.grant_log_quarantine(log)
 
 
 def transitive_group_membership(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,8 @@ def migration_status_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_migration(spark: SparkSession, root: str, root_prefix: str = "hdfs:/warehouse/",
-                     dry_run: bool = True, dest_catalog: str = "modern") -> DataFrame:
+                     dry_run: bool = True, dest_catalog: str = "modern",
+                     attempt_log: str | None = "move_attempts") -> DataFrame:
     """Tables still to move after a stop, with their retry history; moves them unless dry run."""
     tables = inv.current_tables(read_table(spark, root, "table_listing"), keep_information=True)
     rest = att.remaining(tables, read_table(spark, root, "move_attempts"), root_prefix)
@@ -25,7 +26,7 @@ def resume_migration(spark: SparkSession, root: str, root_prefix: str = "hdfs:/w
         p = plan.migration_plan(tables.join(rest.select("database", "tableName"),
                                             ["database", "tableName"], "left_semi"),
                                 dest_catalog, root_prefix, "in_place")
-        movement.migrate(p, dest_catalog=dest_catalog)
+        movement.migrate(p, dest_catalog=dest_catalog, attempt_log=attempt_log)
     return rest
 
 

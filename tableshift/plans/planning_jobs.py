@@ -36,17 +36,18 @@ def _run(report_fn, plan_df: DataFrame, dry_run: bool, **kw):
 
 def migrate_catalog(spark: SparkSession, root: str, dest_catalog: str = "modern",
                     root_prefix: str = "hdfs:/warehouse/", prefer: str = "in_place",
-                    dry_run: bool = True) -> DataFrame:
+                    dry_run: bool = True, attempt_log: str | None = "move_attempts") -> DataFrame:
     """Route every inventory table to one path (register, externalize, copy) and move it.
 
-    Returns one row per table. In a real run the status is the outcome reported by the mover.
+    Returns one row per table. In a real run the status is the outcome reported by the mover and
+    one row per attempted table is appended to the ``attempt_log`` table.
     """
     p = plan.migration_plan(_tables(spark, root, keep_information=True), dest_catalog, root_prefix, prefer)
     cols = ["database", "tableName", "route", "source_name", "dest_name", "status"]
     if dry_run:
         return p.select(*cols)
     from tableshift.operators import movement
-    return movement.migrate(p, dest_catalog=dest_catalog).select(*cols)
+    return movement.migrate(p, dest_catalog=dest_catalog, attempt_log=attempt_log).select(*cols)
 
 
 def register_external_tables(spark: SparkSession, root: str, dest_catalog: str = "modern",
@@ -69,9 +70,9 @@ def clone_managed_tables(spark: SparkSession, root: str, dest_catalog: str = "mo
 def clone_external_paths(spark: SparkSession, root: str, dest_catalog: str = "modern",
                          dry_run: bool = True) -> DataFrame:
     """External tables whose files are copied, read by format and path, into managed tables."""
-    p = plan.clone_path_plan(_tables(spark, root))
+    p = plan.clone_path_plan(_tables(spark, root, keep_information=True))
     _run("clone_paths", p, dry_run, dest_catalog=dest_catalog)
-    return p
+    return p.select("database", "tableName", "provider", "location", "action")
 
 
 def externalize_mounted_tables(spark: SparkSession, root: str, root_prefix: str = "hdfs:/warehouse/",
@@ -139,14 +140,27 @@ def inventory_changes(spark: SparkSession, root: str,
     return hist.listing_changes(read_table(spark, root, "table_listing"), cutoff)
 
 
-def table_inventory_history(spark: SparkSession, root: str) -> DataFrame:
-    """History of table versions across listing runs (a new version when attributes change)."""
-    return hist.table_history(read_table(spark, root, "table_listing"))
+def table_inventory_history(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """History of table versions across listing runs (a new version when attributes change).
+
+    The listing is merged into the saved history at ``history_path`` (a fresh folder under the
+    shared checkpoint folder by default); merging the same listing again changes nothing.
+    """
+    from tableshift.session import new_work_dir
+    path = history_path or new_work_dir(spark, "history")
+    hist.upsert_history(read_table(spark, root, "table_listing"), path)
+    return hist.read_history(spark, path)
 
 
-def listing_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Listing rows that cannot enter the inventory, with the first failing check."""
-    return hist.listing_quarantine(read_table(spark, root, "table_listing"))
+def listing_quarantine(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Listing rows that cannot enter the inventory, with the first failing check.
+
+    With ``quarantine_path`` the failing raw rows are written there unchanged.
+    """
+    listing = read_table(spark, root, "table_listing")
+    if quarantine_path:
+        hist.quarantined_rows(listing).write.mode("overwrite").parquet(quarantine_path)
+    return hist.listing_quarantine(listing)
 
 
 __all__ = ["L"]
