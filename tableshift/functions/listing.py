@@ -122,14 +122,3 @@ def column_parts(line) -> Column:
                     F.when(ok, col_type).otherwise(F.lit("")).alias("type"),
                     (ok & line.endswith(" (nullable = true)")).alias("nullable"))
 
-
-def column_name(line) -> Column:
-    return F.regexp_extract(_c(line), COLUMN_LINE, 1)
-
-
-def column_type(line) -> Column:
-    return F.regexp_extract(_c(line), COLUMN_LINE, 2)
-
-
-def column_nullable(line) -> Column:
-    return F.regexp_extract(_c(line), COLUMN_LINE, 3) == F.lit("true")

@@ -24,11 +24,3 @@ def normalize_privilege(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.replace(F.upper(F.trim(c)), F.lit("_"), F.lit(" "))
 
-
-def is_known_privilege(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return c.isin(*KNOWN_PRIVILEGES)
-
-
-def known_privileges_array() -> Column:
-    return F.array(*[F.lit(p) for p in KNOWN_PRIVILEGES])

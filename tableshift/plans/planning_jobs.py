@@ -10,9 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tableshift.functions import listing as L
 from tableshift.operators import history as hist
 from tableshift.operators import inventory as inv
 from tableshift.operators import planning as plan
@@ -162,5 +160,3 @@ def listing_quarantine(spark: SparkSession, root: str, quarantine_path: str | No
         hist.quarantined_rows(listing).write.mode("overwrite").parquet(quarantine_path)
     return hist.listing_quarantine(listing)
 
-
-__all__ = ["L"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,11 +50,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/tableshift-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be handed to Python file APIs (local mode only)."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the cluster's file system client."""
     jvm = spark.sparkContext._jvm
@@ -63,5 +57,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
 
-
-__all__ = ["build_session", "checkpoint_root", "new_work_dir", "local_path", "path_exists", "os"]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableshift.functions.privileges import KNOWN_PRIVILEGES, normalize_privilege
 from tableshift.operators import access as acc
 from tableshift.operators import inventory as inv
 from tableshift.operators import storage as st
@@ -225,5 +224,3 @@ def grant_events_per_day_stream(spark: SparkSession, root: str, work: str | None
     open_days = _per_day(_with_event_instant(tail.dropDuplicates(["seq"])))
     return final.unionByName(open_days)
 
-
-__all__ = ["KNOWN_PRIVILEGES", "normalize_privilege"]

@@ -4,9 +4,6 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
-
-from tableshift.sources import read_table
 from tableshift.streaming import jobs as S
 from tableshift.streaming import streaming_sql as Q
 from tests.oracle import assert_same, data_root
