@@ -35,15 +35,30 @@ def owners_by_url(owners: DataFrame, url: Column, payload: list[str], order: lis
             .groupBy("_url").agg(F.min("_o").alias("_owner")))
 
 
-def _with_nested(owned: DataFrame, broadcast_rows: int) -> DataFrame:
-    """Add ``_nested``: urls of other owners lying strictly inside each owner's url."""
+# Largest number of nested owners whose urls are carried with an owner for the per-row check.
+NESTED_CAP = 256
+
+
+def _with_nested(owned: DataFrame, broadcast_rows: int | None) -> DataFrame:
+    """Add ``_nested`` (urls of owners lying strictly inside each owner) and ``_many``.
+
+    Owners with at most :data:`NESTED_CAP` nested owners carry their list, so a covered path can be
+    checked against it in the row. Owners with more (a table at a bucket root holding thousands of
+    tables) carry none and set ``_many``; paths matched to them are resolved by a join instead, so
+    no list grows with the data.
+    """
     inner = owned.select(F.col("_url").alias("_child"),
                          F.inline(P.prefixes(F.col("_url"), include_self=False))).withColumnRenamed("prefix", "_url")
-    pairs = (join_small(inner, owned.select("_url"), ["_url"], max_rows=broadcast_rows)
-             .groupBy("_url").agg(F.collect_set("_child").alias("_nested")))
-    return (owned.join(pairs, "_url", "left")
+    pairs = join_small(inner, owned.select("_url"), ["_url"], max_rows=broadcast_rows)
+    counts = pairs.groupBy("_url").agg(F.count(F.lit(1)).alias("_n_nested"))
+    few = counts.filter(F.col("_n_nested") <= NESTED_CAP).select("_url")
+    lists = (pairs.join(few, "_url", "left_semi")
+             .groupBy("_url").agg(F.collect_list("_child").alias("_nested")))
+    return (owned.join(counts, "_url", "left").join(lists, "_url", "left")
+            .withColumn("_many", F.coalesce(F.col("_n_nested"), F.lit(0)) > NESTED_CAP)
             .withColumn("_nested", F.coalesce(F.col("_nested"), F.array().cast("array<string>")))
-            .withColumn("_depth", P.segment_count(F.col("_url"))))
+            .withColumn("_depth", P.segment_count(F.col("_url")))
+            .drop("_n_nested"))
 
 
 def _covers(loc: Column, path: Column, include_self: bool) -> Column:
@@ -60,18 +75,29 @@ def attach_deepest(items: DataFrame, path: str, owned: DataFrame, include_self:
                    broadcast_rows: int | None = None) -> DataFrame:
     """Inner attribution: each item covered by some owner, with ``_url`` and ``_owner`` of the deepest.
 
-    ``owned`` comes from :func:`owners_by_url`. Items covered by no owner are dropped.
+    ``owned`` comes from :func:`owners_by_url`. Items covered by no owner are dropped. A match is
+    kept when no deeper owner covers the item: checked in the row against the owner's nested list,
+    or, for owners with very many nested owners, by an anti-join with the item's deeper matches.
     """
     owned = _with_nested(owned, broadcast_rows)
     depths = _owner_depths(owned)
+    has_many = owned.filter("_many").limit(1).count() > 0
     p = F.col(path)
     exploded = items.withColumn(
         "_pre", F.filter(P.prefixes(p, include_self), lambda s: s["depth"].isin(depths))
     ).select("*", F.explode("_pre").alias("_p")).drop("_pre")
     exploded = exploded.withColumn("_url", F.col("_p.prefix")).drop("_p")
-    j = join_small(exploded, owned.select("_url", "_owner", "_nested"), ["_url"], max_rows=broadcast_rows)
+    side = owned.select("_url", "_owner", "_nested", "_many", "_depth")
+    j = join_small(exploded, side, ["_url"], max_rows=broadcast_rows)
     deeper = F.exists("_nested", lambda d: _covers(d, p, include_self))
-    return j.filter(~deeper).drop("_nested")
+    few = j.filter(~F.col("_many") & ~deeper)
+    if not has_many:
+        return few.drop("_nested", "_many", "_depth")
+    many = j.filter("_many")
+    matches = j.select(F.col(path).alias("_m_path"), F.col("_depth").alias("_m_depth"))
+    kept = many.join(matches, (many[path] == matches["_m_path"]) & (matches["_m_depth"] > many["_depth"]),
+                     "left_anti")
+    return few.unionByName(kept).drop("_nested", "_many", "_depth")
 
 
 def attach_deepest_left(items: DataFrame, key: str, path: str, owned: DataFrame, include_self: bool,

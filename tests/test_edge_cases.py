@@ -207,3 +207,19 @@ def test_file_access_by_longest_location(spark):
                                  spark.createDataFrame([], "member string, group_name string")).collect()}
     assert got == {1: ("db_1", "ALLOWED"), 2: ("db_10", "NO_PRIVILEGE"), 3: ("root", "ALLOWED"),
                    4: (None, "NO_LOCATION"), 5: ("db_1", "ALLOWED")}
+
+
+def test_owner_with_very_many_nested_owners(spark, monkeypatch):
+    """A table at a bucket root that holds more nested tables than are carried per row."""
+    monkeypatch.setattr(st, "NESTED_CAP", 2)
+    rows = [("legacy", "d", "root", "parquet", "s3://b", "EXTERNAL")]
+    rows += [("legacy", "d", f"t{i}", "parquet", f"s3://b/t{i}", "EXTERNAL") for i in range(5)]
+    rows += [("legacy", "d", "deep", "parquet", "s3://b/t1/deep", "MANAGED")]
+    tables = spark.createDataFrame(rows, "catalog string, database string, tableName string, provider string, "
+                                         "location string, type string")
+    files = spark.createDataFrame([("s3://b/x.parquet", 1), ("s3://b/t1/x.parquet", 2),
+                                   ("s3://b/t1/deep/x.parquet", 3), ("s3://b/t4/y/z.parquet", 4)],
+                                  "path string, length long").withColumn("modificationTime", F.lit(T0))
+    got = {r.path: r.tableName for r in st.files_by_table(files, tables).collect()}
+    assert got == {"s3://b/x.parquet": "root", "s3://b/t1/x.parquet": "t1",
+                   "s3://b/t1/deep/x.parquet": "deep", "s3://b/t4/y/z.parquet": "t4"}
