@@ -192,10 +192,29 @@ _DAY_SCHEMA = T.StructType([
 ])
 
 
-def _per_day(events: DataFrame) -> DataFrame:
-    """Events (with ``_wm``) per UTC day window and action: count and distinct principals."""
-    agg = events.groupBy(F.window("_wm", "1 day").alias("w"), "action").agg(
-        F.count(F.lit(1)).alias("n_events"), F.size(F.collect_set("principal")).cast("bigint").alias("n_principals"))
+def _day_keys(events: DataFrame) -> DataFrame:
+    """Two keyed rows per event (with ``_wm``): the event itself and its (day, action, principal).
+
+    Deduplicating these keys and counting them per (day, action) gives the distinct events and the
+    distinct principals with two counts, without keeping a set of principals per day in state.
+    ``_key_time`` is the event time for event keys and the day start for principal keys, so every
+    copy of a key carries the same time and the watermark can expire it.
+    """
+    day_start = F.window("_wm", "1 day").start
+    return (events.withColumn("_day_start", day_start)
+            .select("_wm", "action", "_day_start", F.explode(F.array(
+                F.struct(F.lit("e").alias("kind"), F.col("seq").cast("string").alias("k"),
+                         F.col("_wm").alias("_key_time")),
+                F.struct(F.lit("p").alias("kind"), F.col("principal").alias("k"),
+                         F.col("_day_start").alias("_key_time")))).alias("_x"))
+            .select("action", "_day_start", "_x.kind", "_x.k", "_x._key_time"))
+
+
+def _per_day(keys: DataFrame) -> DataFrame:
+    """Distinct events and principals per UTC day and action, from deduplicated day keys."""
+    agg = keys.groupBy(F.window("_key_time", "1 day").alias("w"), "action").agg(
+        F.count(F.when(F.col("kind") == "e", 1)).alias("n_events"),
+        F.count(F.when(F.col("kind") == "p", 1)).alias("n_principals"))
     return agg.select(_utc_date(F.col("w.start")).alias("day"), "action", "n_events", "n_principals")
 
 
@@ -203,16 +222,18 @@ def grant_events_per_day_stream(spark: SparkSession, root: str, work: str | None
                                 flush_at_end: bool = True) -> DataFrame:
     """Grant and revoke events per day of event time, tolerating events up to 30 days late.
 
-    Events are deduplicated by seq within the watermark, counted per (day window, action) and each
-    day is appended once the watermark has passed it, i.e. once it is final. The state store keeps
+    Events are deduplicated by seq and principals by (day, action) within the watermark, both counted
+    per (day window, action), and each day is appended once the watermark has passed it, i.e. once
+    it is final. The state store keeps
     open days; a restart resumes from the checkpoint without double counting. For a finite input,
     ``flush_at_end`` adds the days still open at the end, computed from the rows after the last
     final day.
     """
     w = _work(spark, work, "grant-days")
-    events = (_with_event_instant(read_stream(spark, root, "grant_log")).withWatermark("_wm", LATENESS)
-              .dropDuplicates(["seq", "_wm"]))
-    days = _per_day(events)
+    keys = (_day_keys(_with_event_instant(read_stream(spark, root, "grant_log")))
+            .withWatermark("_key_time", LATENESS)
+            .dropDuplicates(["kind", "k", "action", "_key_time"]))
+    days = _per_day(keys)
     run_to_end(_start(days, f"{w}/checkpoint", batch_folder_writer(f"{w}/days"), mode="append"))
     final = read_batches(spark, f"{w}/days", _DAY_SCHEMA)
     if not flush_at_end:
@@ -221,6 +242,6 @@ def grant_events_per_day_stream(spark: SparkSession, root: str, work: str | None
     tail = read_table(spark, root, "grant_log")
     if last is not None:
         tail = tail.filter(F.col("event_time") >= F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz"))
-    open_days = _per_day(_with_event_instant(tail.dropDuplicates(["seq"])))
+    open_days = _per_day(_day_keys(_with_event_instant(tail)).dropDuplicates(["kind", "k", "action", "_key_time"]))
     return final.unionByName(open_days)
 
