@@ -24,9 +24,14 @@ INVENTORY_COLUMNS = [
 PHYSICAL_TYPES = ("MANAGED", "EXTERNAL")
 
 
+def exclude_temporary(listing: DataFrame) -> DataFrame:
+    """Drop temporary views (which a listing repeats once per schema listed)."""
+    return listing.filter(~F.col("isTemporary"))
+
+
 def usable_listing(listing: DataFrame) -> DataFrame:
     """Rows that can enter the inventory: not temporary and with a readable description."""
-    return listing.filter(~F.col("isTemporary") & F.col("information").isNotNull())
+    return exclude_temporary(listing).filter(F.col("information").isNotNull())
 
 
 def latest_per_table(listing: DataFrame, keys=("database", "tableName")) -> DataFrame:
@@ -85,8 +90,14 @@ def latest_schemas(schema_listing: DataFrame) -> DataFrame:
     return latest_per_table(schema_listing, keys=("name",))
 
 
-def filter_schemas(schemas: DataFrame, names: Iterable[str] | None) -> DataFrame:
-    """Keep the named schemas; an empty list keeps all of them."""
+def filter_schemas(schemas: DataFrame, names: Iterable[str] | DataFrame | None) -> DataFrame:
+    """Keep the named schemas; an empty list keeps all of them.
+
+    ``names`` may also be a DataFrame with a ``name`` column (a long list kept on the cluster),
+    applied as a semi-join.
+    """
+    if isinstance(names, DataFrame):
+        return schemas.join(names.select("name").distinct(), "name", "left_semi")
     names = list(names or [])
     if not names:
         return schemas

@@ -49,3 +49,40 @@ def list_tables(spark: SparkSession, catalog: str, schemas: Iterable[str] | None
         listing = listing.unionByName(p)
     report = spark.createDataFrame(failures, "catalog_name string, database_name string, error string")
     return listing, report
+
+
+def resolve_table_name(name: str, current_catalog: str | None = None, current_schema: str | None = None) -> str:
+    """Session-catalog name of a one-, two- or three-part table name (backticks allowed).
+
+    One part takes catalog and schema from the current ones, two parts take the catalog; a missing
+    current catalog means ``legacy`` and a missing current schema ``default``.
+    """
+    from tableshift.functions.names import quote_ident_py
+    parts = [p.strip("`") for p in _split_name(name)]
+    if len(parts) == 1:
+        parts = [current_catalog or "legacy", current_schema or "default"] + parts
+    elif len(parts) == 2:
+        parts = [current_catalog or "legacy"] + parts
+    catalog, schema, table = parts[-3:]
+    return f"{quote_ident_py(catalog + '__' + schema)}.{quote_ident_py(table)}"
+
+
+def _split_name(name: str) -> list[str]:
+    """Split a dotted name, keeping dots inside backticks."""
+    parts, cur, quoted = [], "", False
+    for ch in name:
+        if ch == "`":
+            quoted = not quoted
+        if ch == "." and not quoted:
+            parts.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    parts.append(cur)
+    return parts
+
+
+def table_scan(spark: SparkSession, name: str, current_catalog: str | None = None,
+               current_schema: str | None = None) -> DataFrame:
+    """All rows of a table named with one, two or three parts; every spelling reads the same table."""
+    return spark.table(resolve_table_name(name, current_catalog, current_schema))

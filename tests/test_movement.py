@@ -139,3 +139,16 @@ def test_clone_path_keeps_microseconds_of_json(spark, tmp_path):
     assert mv.copies_equal(df, spark.table(f"{db}.t"))
     with pytest.raises(ValueError):
         mv.clone_path(spark, "delta", f"{tmp_path}/j", f"{db}.u")
+
+
+def test_one_two_and_three_part_names_read_the_same_table(spark, tmp_path):
+    from tableshift.sources.catalog import resolve_table_name, table_scan
+    cat = f"scan{tmp_path.name[-8:]}"
+    spark.sql(f"CREATE DATABASE `{cat}__s` LOCATION '{tmp_path}/s'")
+    spark.createDataFrame(ROWS, SCHEMA).write.saveAsTable(f"`{cat}__s`.t")
+    forms = [table_scan(spark, "t", cat, "s"), table_scan(spark, "s.t", cat),
+             table_scan(spark, f"`{cat}`.`s`.`t`")]
+    for df in forms:
+        assert mv.copies_equal(df, forms[0]) and df.count() == len(ROWS)
+    assert resolve_table_name("t") == "`legacy__default`.`t`"
+    assert resolve_table_name("`a.b`.c", "k") == "`k__a.b`.`c`"
