@@ -227,51 +227,78 @@ def readable_table_counts(principals: DataFrame, tables: DataFrame, grants: Data
                           group_edges: DataFrame, catalog: str = "legacy") -> DataFrame:
     """Per principal, how many tables it may read (USE CATALOG, USE SCHEMA and SELECT held).
 
-    Grants to ``account users`` apply to everyone, so the tables they make readable are counted once
-    and shared by all principals; only grants reaching a principal privately (directly or through a
-    group) are expanded per principal, never the public ones.
+    Never expands principals x tables. Grants to ``account users`` give per-schema figures shared by
+    everyone; catalog-level grants make a principal's total one of four precomputed sums (USE SCHEMA
+    and SELECT on the catalog held or not); only schemas where a principal holds a private
+    schema- or table-level grant get a per-principal correction, computed from those grants alone.
     """
-    p = materialize(principals.select("principal").distinct())
-    ids = materialize(identities(p, group_edges))
     keys = ["database", "tableName"]
-    t = materialize(tables.select(*keys).distinct())
-    db = F.concat_ws(".", F.lit(catalog), "database")
-    tab = F.concat_ws(".", F.lit(catalog), "database", "tableName")
-    # Each table with the three securables above it; level 3 is the table itself.
-    cover = t.select(*keys, F.inline(F.array(
-        F.struct(F.lit(catalog).alias("securable"), F.lit(1).alias("level")),
-        F.struct(db.alias("securable"), F.lit(2).alias("level")),
-        F.struct(tab.alias("securable"), F.lit(3).alias("level")))))
-    rel = grants.filter(F.col("privilege").isin("USE CATALOG", "USE SCHEMA", "SELECT"))
-
-    def flags(df: DataFrame, by: list[str], prefix: str) -> DataFrame:
-        return df.groupBy(*by).agg(
-            F.max(((F.col("privilege") == "USE SCHEMA") & (F.col("level") <= 2)).cast("int")).alias(prefix + "sch"),
-            F.max((F.col("privilege") == "SELECT").cast("int")).alias(prefix + "sel"))
-
-    pub = rel.filter(F.col("principal") == ALL_USERS).select("privilege", "securable").distinct()
-    pub_flags = flags(join_small(cover, pub, ["securable"]), keys, "_pub_")
-    public_catalog = pub.filter((F.col("privilege") == "USE CATALOG")
-                                & (F.col("securable") == catalog)).limit(1).count() > 0
-    n_public = pub_flags.filter((F.col("_pub_sch") == 1) & (F.col("_pub_sel") == 1)).count()
-
-    mine = (ids.filter(F.col("identity") != ALL_USERS)
-            .join(rel.withColumnRenamed("principal", "identity"), "identity")
+    t = tables.select(*keys).distinct()
+    p = principals.select("principal").distinct()
+    rel = grants.filter(F.col("privilege").isin("USE CATALOG", "USE SCHEMA", "SELECT")).select(
+        "principal", "privilege", "securable")
+    sch_objs = t.select("database").distinct().withColumn("securable", F.concat_ws(".", F.lit(catalog), "database"))
+    tab_objs = t.withColumn("securable", F.concat_ws(".", F.lit(catalog), "database", "tableName"))
+
+    def has(priv: str) -> Column:
+        return F.max((F.col("privilege") == priv).cast("int")) == 1
+
+    # Public grants (to everyone): catalog flags as scalars, per-schema figures as a small frame.
+    pub = rel.filter(F.col("principal") == ALL_USERS)
+    pub_cat = {r[0] for r in pub.filter(F.col("securable") == catalog).select("privilege").distinct().collect()}
+    pub_sch = (join_small(pub, sch_objs, ["securable"]).groupBy("database")
+               .agg(has("USE SCHEMA").alias("pub_sch"), has("SELECT").alias("pub_sel")))
+    pub_tab = (join_small(pub.filter(F.col("privilege") == "SELECT"), tab_objs, ["securable"])
+               .select(*keys).distinct())
+    stats = materialize(
+        t.groupBy("database").agg(F.count(F.lit(1)).alias("n"))
+        .join(pub_sch, "database", "left")
+        .join(pub_tab.groupBy("database").agg(F.count(F.lit(1)).alias("pub_t")), "database", "left")
+        .select("database", "n", F.coalesce("pub_sch", F.lit(False)).alias("pub_sch"),
+                F.coalesce("pub_sel", F.lit(False)).alias("pub_sel"),
+                F.coalesce("pub_t", F.lit(0)).alias("pub_t")))
+
+    def count_in_schema(sch: Column, sel: Column, extra_t: Column) -> Column:
+        return F.when(sch, F.when(sel, F.col("n")).otherwise(F.col("pub_t") + extra_t)).otherwise(F.lit(0))
+
+    # Totals over all schemas for each combination of catalog-level USE SCHEMA and SELECT.
+    sums = stats.agg(*[
+        F.sum(count_in_schema(F.lit(a) | F.col("pub_sch"), F.lit(b) | F.col("pub_sel"), F.lit(0))).alias(f"g{int(a)}{int(b)}")
+        for a in (False, True) for b in (False, True)]).first()
+    g = {k: (sums[k] or 0) for k in ("g00", "g01", "g10", "g11")}
+
+    # Private grants: to the principal itself or to one of its groups.
+    ids = identities(p, group_edges).filter(F.col("identity") != ALL_USERS)
+    mine = (ids.join(rel.withColumnRenamed("principal", "identity"), "identity")
             .select("principal", "privilege", "securable").distinct())
-    # Tables under each private grant: the catalog key covers every table, so the grant side is the
-    # one broadcast (or salted) and the per-table side is never shuffled by that key.
-    priv_flags = flags(join_small(cover, mine, ["securable"]), ["principal", *keys], "_prv_")
-    one = F.lit(1)
-    pub_sch, pub_sel = F.coalesce("_pub_sch", F.lit(0)) == one, F.coalesce("_pub_sel", F.lit(0)) == one
-    extra = (priv_flags.join(pub_flags, keys, "left")
-             .filter((pub_sch | (F.col("_prv_sch") == one)) & (pub_sel | (F.col("_prv_sel") == one))
-                     & ~(pub_sch & pub_sel))
-             .groupBy("principal").agg(F.count(F.lit(1)).alias("_extra")))
-    private_catalog = (mine.filter((F.col("privilege") == "USE CATALOG") & (F.col("securable") == catalog))
-                       .select("principal").distinct().withColumn("_cat", F.lit(True)))
-    out = p.join(private_catalog, "principal", "left").join(extra, "principal", "left")
-    held_cat = F.col("_cat").isNotNull() | F.lit(public_catalog)
-    n = F.when(held_cat, F.lit(n_public) + F.coalesce("_extra", F.lit(0))).otherwise(F.lit(0))
+    mine = materialize(mine)
+    prv_cat = (mine.filter(F.col("securable") == catalog).groupBy("principal")
+               .agg(has("USE CATALOG").alias("c_cat"), has("USE SCHEMA").alias("c_sch"), has("SELECT").alias("c_sel")))
+    pc = (p.join(prv_cat, "principal", "left")
+          .select("principal",
+                  (F.coalesce("c_cat", F.lit(False)) | F.lit("USE CATALOG" in pub_cat)).alias("cat"),
+                  (F.coalesce("c_sch", F.lit(False)) | F.lit("USE SCHEMA" in pub_cat)).alias("sch_c"),
+                  (F.coalesce("c_sel", F.lit(False)) | F.lit("SELECT" in pub_cat)).alias("sel_c")))
+    prv_sch = (join_small(mine, sch_objs, ["securable"]).groupBy("principal", "database")
+               .agg(has("USE SCHEMA").alias("p_sch"), has("SELECT").alias("p_sel")))
+    prv_tab = (join_small(mine.filter(F.col("privilege") == "SELECT"), tab_objs, ["securable"])
+               .select("principal", *keys).distinct()
+               .join(pub_tab, keys, "left_anti")
+               .groupBy("principal", "database").agg(F.count(F.lit(1)).alias("p_t")))
+    spec = (prv_sch.join(prv_tab, ["principal", "database"], "full_outer")
+            .join(stats, "database").join(pc, "principal"))
+    sch_gen = F.col("sch_c") | F.col("pub_sch")
+    sel_gen = F.col("sel_c") | F.col("pub_sel")
+    generic = count_in_schema(sch_gen, sel_gen, F.lit(0))
+    specific = count_in_schema(sch_gen | F.coalesce("p_sch", F.lit(False)),
+                               sel_gen | F.coalesce("p_sel", F.lit(False)), F.coalesce("p_t", F.lit(0)))
+    delta = spec.groupBy("principal").agg(F.sum(specific - generic).alias("_delta"))
+    base = (F.when(~F.col("sch_c") & ~F.col("sel_c"), F.lit(g["g00"]))
+            .when(~F.col("sch_c") & F.col("sel_c"), F.lit(g["g01"]))
+            .when(F.col("sch_c") & ~F.col("sel_c"), F.lit(g["g10"]))
+            .otherwise(F.lit(g["g11"])))
+    out = pc.join(delta, "principal", "left")
+    n = F.when(F.col("cat"), base + F.coalesce("_delta", F.lit(0))).otherwise(F.lit(0))
     return out.select("principal", n.cast("bigint").alias("readable_tables"))
 
 
