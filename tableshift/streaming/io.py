@@ -72,6 +72,25 @@ def upsert_by_key(spark: SparkSession, path: str, changes: DataFrame, keys: list
         ch.unpersist()
 
 
+def add_by_key(spark: SparkSession, path: str, partial: DataFrame, keys: list[str], batch_id: int,
+               n_buckets: int) -> None:
+    """Add one micro-batch's per-key totals (counts and sums added, latest time kept) to the keyed
+    table at ``path``; keys whose stored ``last_batch`` is already ``batch_id`` or later are skipped,
+    which makes replaying a batch harmless."""
+    if path_exists(spark, path):
+        cur = spark.read.parquet(path).select(*keys, "num_files", "size_bytes", "last_modified", "last_batch")
+        j = partial.join(cur.withColumnsRenamed({"num_files": "_n", "size_bytes": "_b", "last_modified": "_m"}),
+                         keys, "left")
+        j = j.filter(F.col("last_batch").isNull() | (F.col("last_batch") < batch_id))
+        merged = j.select(*keys,
+                          (F.col("num_files") + F.coalesce("_n", F.lit(0))).alias("num_files"),
+                          (F.col("size_bytes") + F.coalesce("_b", F.lit(0))).alias("size_bytes"),
+                          F.greatest("last_modified", "_m").alias("last_modified"))
+    else:
+        merged = partial
+    upsert_by_key(spark, path, merged.withColumn("last_batch", F.lit(batch_id).cast("long")), keys, n_buckets)
+
+
 def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)

@@ -18,8 +18,9 @@ from tableshift.operators import inventory as inv
 from tableshift.operators import storage as st
 from tableshift.session import new_work_dir
 from tableshift.sources import read_table
-from tableshift.streaming.io import (batch_folder_writer, read_batches, read_keyed, read_stream, run_to_end,
-                                     upsert_by_key)
+from tableshift.operators.joins import materialize
+from tableshift.streaming.io import (add_by_key, batch_folder_writer, read_batches, read_keyed, read_stream,
+                                     run_to_end, upsert_by_key)
 
 N_BUCKETS = 16
 LATENESS = "30 days"
@@ -131,21 +132,23 @@ _DETAIL_SCHEMA = T.StructType([
 def file_listing_stream_detail(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Per-table storage totals maintained incrementally as file listings arrive.
 
-    Files are attributed to tables by a stream-static join on path prefixes; a streaming aggregation
-    keeps per-table totals in checkpointed state (each listed file counted once, also across
-    restarts), and every micro-batch upserts the changed totals into the saved detail table.
+    Each micro-batch of listed files is attributed to tables with the batch attribution logic
+    (longest covering location, whole segments, data files only) against the static inventory, and
+    its per-table counts, bytes and latest change are added to the saved detail table. Every detail
+    row records the last micro-batch added to it, so a batch replayed after a restart is skipped and
+    no file is counted twice.
     """
     w = _work(spark, work, "files-stream")
-    tables = inv.filter_physical(inv.current_tables(read_table(spark, root, "table_listing")))
-    files = st.files_by_table(read_stream(spark, root, "data_files"), tables)
-    totals = files.groupBy("database", "tableName").agg(
-        F.count(F.lit(1)).alias("num_files"), F.sum("length").alias("size_bytes"),
-        F.max("modificationTime").alias("last_modified"))
+    tables = materialize(inv.filter_physical(inv.current_tables(read_table(spark, root, "table_listing"))))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, f"{w}/detail", batch, ["database", "tableName"], N_BUCKETS)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        s2 = batch.sparkSession
+        per = (st.files_by_table(batch, tables).groupBy("database", "tableName")
+               .agg(F.count(F.lit(1)).alias("num_files"), F.sum("length").alias("size_bytes"),
+                    F.max("modificationTime").alias("last_modified")))
+        add_by_key(s2, f"{w}/detail", per, ["database", "tableName"], batch_id, N_BUCKETS)
 
-    run_to_end(_start(totals, f"{w}/checkpoint", upsert))
+    run_to_end(_start(read_stream(spark, root, "data_files"), f"{w}/checkpoint", add, mode="append"))
     return read_keyed(spark, f"{w}/detail", _DETAIL_SCHEMA)
 
 

@@ -63,3 +63,20 @@ def test_resume_from_checkpoint(spark, name, job, sql, tmp_path):
         shutil.copy(p, live / f"{log}.parquet" / p.name)
     final = job(spark, str(live), work=work)
     assert_same(final, sql, src)
+
+
+def test_replayed_batch_is_not_added_twice(spark, tmp_path):
+    import datetime as dt
+
+    from tableshift.streaming.io import add_by_key
+    t = dt.datetime(2024, 5, 1)
+    part = spark.createDataFrame([("d", "a", 2, 10, t), ("d", "b", 1, 5, t)],
+                                 "database string, tableName string, num_files long, size_bytes long, "
+                                 "last_modified timestamp_ntz")
+    path = str(tmp_path / "detail")
+    keys = ["database", "tableName"]
+    add_by_key(spark, path, part, keys, 0, 4)
+    add_by_key(spark, path, part.filter("tableName = 'a'"), keys, 1, 4)
+    add_by_key(spark, path, part.filter("tableName = 'a'"), keys, 1, 4)   # replay of batch 1
+    got = {r.tableName: (r.num_files, r.size_bytes, r.last_batch) for r in spark.read.parquet(path).collect()}
+    assert got == {"a": (4, 20, 1), "b": (1, 5, 0)}
