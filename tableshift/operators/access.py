@@ -95,7 +95,7 @@ def transitive_group_membership(memberships: DataFrame, max_rounds: int = 64) ->
     shared checkpoint folder, which keeps the plan short and survives executor loss.
     """
     edges = membership_edges(memberships)
-    closure = edges.withColumn("depth", F.lit(1)).checkpoint()
+    closure = materialize(edges.withColumn("depth", F.lit(1)))
     frontier = closure
     depth = 1
     while depth < max_rounds:
@@ -104,10 +104,10 @@ def transitive_group_membership(memberships: DataFrame, max_rounds: int = 64) ->
                 .join(edges.select(F.col("member").alias("_via"), "group_name"), "_via")
                 .select("member", "group_name").distinct())
         new = step.join(closure.select("member", "group_name"), ["member", "group_name"], "left_anti")
-        new = new.withColumn("depth", F.lit(depth)).checkpoint()
+        new = materialize(new.withColumn("depth", F.lit(depth)))
         if new.isEmpty():
             break
-        closure = closure.unionByName(new).checkpoint()
+        closure = materialize(closure.unionByName(new))
         frontier = new
     return closure.select("member", "group_name", F.col("depth").cast("int").alias("depth"))
 

@@ -210,6 +210,7 @@ def approx_heavy_request_tables(spark: SparkSession, root: str, share: float = 0
     """
     names = (read_table(spark, root, "access_requests").filter(F.col("name").isNotNull())
              .select(F.lower(F.replace(F.col("name"), F.lit("`"), F.lit(""))).alias("name")))
-    counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("est_requests")).checkpoint()
+    counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("est_requests"))
+    counts = materialize(counts)
     total = counts.agg(F.sum("est_requests")).first()[0] or 0
     return counts.filter(F.col("est_requests") >= F.lit(share * total))

@@ -10,16 +10,18 @@ from tableshift.operators import attempts as att
 from tableshift.operators import insights as ins
 from tableshift.operators import inventory as inv
 from tableshift.operators import storage as st
+from tableshift.operators.joins import materialize
 from tableshift.sources import read_table
 
 
 def copy_duration_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit durations of past moves on size, file count and route; predict them for pending tables."""
     tables = inv.current_tables(read_table(spark, root, "table_listing"))
-    detail = st.table_detail(inv.filter_physical(tables), read_table(spark, root, "data_files")).checkpoint()
+    detail = st.table_detail(inv.filter_physical(tables), read_table(spark, root, "data_files"))
+    detail = materialize(detail)
     attempts = read_table(spark, root, "move_attempts")
     # The model stages each pass over the training rows; materialise them once.
-    model = ins.fit_duration_model(ins.duration_training_set(attempts, detail).checkpoint())
+    model = ins.fit_duration_model(materialize(ins.duration_training_set(attempts, detail)))
     pending = att.remaining(tables, attempts).join(detail.select("database", "tableName", "size_bytes", "num_files"),
                                                    ["database", "tableName"])
     return ins.predict_durations(model, pending).select(
