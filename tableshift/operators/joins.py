@@ -28,18 +28,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int | None = None, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+               max_rows: int | None = None, salt_buckets: int = SALT_BUCKETS,
+               small_rows: int | None = None) -> DataFrame:
     """Join a large frame with a frame expected to be much smaller, safely under key skew.
 
     If ``small`` is proven small it is broadcast: no shuffle of ``big`` at all. Otherwise both sides
     shuffle on the key plus a salt: each ``big`` row draws a random salt and ``small`` is replicated
     once per salt, so a key holding a large share of ``big`` is spread over ``salt_buckets`` tasks.
     ``on`` is a list of column names or a join condition over the two frames; ``how`` is inner,
-    left, left_semi or left_anti (the row sets the salt cannot change).
+    left, left_semi or left_anti (the row sets the salt cannot change). ``small_rows`` passes an
+    already known row count of ``small`` instead of counting it again.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"join_small keeps the rows of the big side only; got how={how!r}")
-    if is_small(small, max_rows):
+    bound = BROADCAST_ROWS if max_rows is None else max_rows
+    fits = small_rows <= bound if small_rows is not None else is_small(small, max_rows)
+    if fits:
         return big.join(F.broadcast(small), on, how)
     salted_big = big.withColumn("_salt", (F.rand() * salt_buckets).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))

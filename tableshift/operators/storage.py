@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tableshift.functions import listing as L
 from tableshift.functions import paths as P
 
-from tableshift.operators.joins import join_small
+from tableshift.operators.joins import join_small, materialize
 
 
 def owners_by_url(owners: DataFrame, url: Column, payload: list[str], order: list[str]) -> DataFrame:
@@ -71,6 +71,15 @@ def _owner_depths(owned: DataFrame) -> list[int]:
     return sorted(r[0] for r in owned.select(P.segment_count(F.col("_url"))).distinct().collect())
 
 
+def _owner_facts(owned: DataFrame) -> tuple[DataFrame, list[int], bool, int]:
+    """Materialise the owners with their nesting once; return them with, from one small aggregate,
+    the distinct url depths, whether any owner has very many nested owners, and the row count."""
+    owned = materialize(owned)
+    r = owned.agg(F.array_sort(F.collect_set("_depth")).alias("d"), F.max(F.col("_many").cast("int")).alias("m"),
+                  F.count(F.lit(1)).alias("n")).first()
+    return owned, list(r["d"] or []), bool(r["m"]), int(r["n"])
+
+
 def attach_deepest(items: DataFrame, path: str, owned: DataFrame, include_self: bool,
                    broadcast_rows: int | None = None) -> DataFrame:
     """Inner attribution: each item covered by some owner, with ``_url`` and ``_owner`` of the deepest.
@@ -79,16 +88,16 @@ def attach_deepest(items: DataFrame, path: str, owned: DataFrame, include_self:
     kept when no deeper owner covers the item: checked in the row against the owner's nested list,
     or, for owners with very many nested owners, by an anti-join with the item's deeper matches.
     """
-    owned = _with_nested(owned, broadcast_rows)
-    depths = _owner_depths(owned)
-    has_many = owned.filter("_many").limit(1).count() > 0
+    owned, depths, has_many, n_owned = _owner_facts(_with_nested(owned, broadcast_rows))
     p = F.col(path)
+    # explode_outer plus an explicit filter: a plain explode makes the optimizer infer a non-empty
+    # filter on the prefix array and push it, with the whole array computation, into the scan.
     exploded = items.withColumn(
         "_pre", F.filter(P.prefixes(p, include_self), lambda s: s["depth"].isin(depths))
-    ).select("*", F.explode("_pre").alias("_p")).drop("_pre")
+    ).select("*", F.explode_outer("_pre").alias("_p")).drop("_pre").filter(F.col("_p").isNotNull())
     exploded = exploded.withColumn("_url", F.col("_p.prefix")).drop("_p")
     side = owned.select("_url", "_owner", "_nested", "_many", "_depth")
-    j = join_small(exploded, side, ["_url"], max_rows=broadcast_rows)
+    j = join_small(exploded, side, ["_url"], max_rows=broadcast_rows, small_rows=n_owned)
     deeper = F.exists("_nested", lambda d: _covers(d, p, include_self))
     few = j.filter(~F.col("_many") & ~deeper)
     if not has_many:
@@ -202,9 +211,9 @@ def orphan_files(data_files: DataFrame, physical_tables: DataFrame, ext_location
     """Files under no table location (markers and logs included), with the location holding them."""
     owned = table_owners(physical_tables, [])
     depths = _owner_depths(owned)
-    pre = data_files.select("path", F.explode(F.filter(P.prefixes(F.col("path"), True),
-                                                       lambda s: s["depth"].isin(depths))).alias("_p"))
-    pre = pre.select("path", F.col("_p.prefix").alias("_url"))
+    pre = data_files.select("path", F.explode_outer(F.filter(P.prefixes(F.col("path"), True),
+                                                             lambda s: s["depth"].isin(depths))).alias("_p"))
+    pre = pre.filter(F.col("_p").isNotNull()).select("path", F.col("_p.prefix").alias("_url"))
     covered = join_small(pre, owned.select("_url"), ["_url"], "left_semi", max_rows=broadcast_rows).select("path")
     orphans = data_files.join(covered, "path", "left_anti")
     j = attach_deepest_left(orphans, "path", "path", location_owners(ext_locations), include_self=True,
