@@ -44,3 +44,19 @@ def test_clone_path_keeps_partition_columns(spark, tmp_path):
     mv.clone_path(spark, "parquet", str(tmp_path / "src"), f"{db}.t", ["p"])
     assert mv._partition_columns(spark, f"{db}.t") == ["p"]
     assert mv.copies_equal(df, spark.table(f"{db}.t").select("id", "p"))
+
+
+def test_inventory_run_sets_aside_unreadable_rows_and_saves_snapshots(spark, tmp_path):
+    from tableshift.plans import inventory_jobs
+    root = str(data_root() / "odd")
+    db = f"inv_{tmp_path.name[-8:]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path}/db'")
+    out = inventory_jobs.build_catalog_inventory(spark, root, save=True, save_prefix=f"{db}.",
+                                                 set_aside_path=str(tmp_path / "aside"),
+                                                 counts_path=str(tmp_path / "counts"))
+    aside = spark.read.parquet(str(tmp_path / "aside"))
+    raw = spark.read.parquet(f"{root}/table_listing.parquet")
+    assert aside.count() == raw.filter("information is null").count() > 0
+    counts = {r.metric: r.n for r in spark.read.parquet(str(tmp_path / "counts")).collect()}
+    assert counts["tables"] == out.count() == spark.table(f"{db}.table_metadata").count()
+    assert spark.table(f"{db}.database_metadata").count() == counts["schemas_filtered"]
