@@ -109,7 +109,7 @@ def clone_table(spark: SparkSession, source: str, dest: str, partition_columns:
     src = spark.table(source)
     parts = list(partition_columns) if partition_columns is not None else _partition_columns(spark, source)
     stage = _stage_name(dest)
-    src.write.mode("overwrite").partitionBy(*parts).saveAsTable(stage)
+    src.write.partitionBy(*parts).saveAsTable(stage)
     return _verify_and_swap(spark, src, stage, dest, parts)
 
 
@@ -141,7 +141,7 @@ def clone_path(spark: SparkSession, provider: str, location: str, dest: str,
     src = path_scan(spark, provider, location, schema=schema)
     parts = list(partition_columns)
     stage = _stage_name(dest)
-    src.write.mode("overwrite").partitionBy(*parts).saveAsTable(stage)
+    src.write.partitionBy(*parts).saveAsTable(stage)
     return _verify_and_swap(spark, path_scan(spark, provider, location, schema=schema), stage, dest, parts)
 
 
@@ -168,7 +168,7 @@ def externalize_table(spark: SparkSession, name: str, dest: str, location: str)
     src = spark.table(name)
     parts = _partition_columns(spark, name)
     stage = _stage_name(dest)
-    src.write.mode("overwrite").option("path", location).partitionBy(*parts).saveAsTable(stage)
+    src.write.option("path", location).partitionBy(*parts).saveAsTable(stage)
     return _verify_and_swap(spark, src, stage, dest, parts)
 
 

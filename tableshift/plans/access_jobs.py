@@ -123,9 +123,9 @@ def grant_log_quarantine(spark: SparkSession, root: str, quarantine_path: str |
     if quarantine_path or passed_path:
         passed, failed = acc.split_grant_log(log)
         if quarantine_path:
-            failed.write.mode("overwrite").parquet(quarantine_path)
+            failed.write.parquet(quarantine_path)
         if passed_path:
-            passed.write.mode("overwrite").parquet(passed_path)
+            passed.write.parquet(passed_path)
     return acc.grant_log_quarantine(log)
 
 

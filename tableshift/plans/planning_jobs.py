@@ -157,6 +157,6 @@ def listing_quarantine(spark: SparkSession, root: str, quarantine_path: str | No
     """
     listing = read_table(spark, root, "table_listing")
     if quarantine_path:
-        hist.quarantined_rows(listing).write.mode("overwrite").parquet(quarantine_path)
+        hist.quarantined_rows(listing).write.parquet(quarantine_path)
     return hist.listing_quarantine(listing)
 

@@ -64,8 +64,9 @@ def upsert_by_key(spark: SparkSession, path: str, changes: DataFrame, keys: list
             content = keep.unionByName(ch.select(*current.columns))
         else:
             content = ch
-        stage = f"{path.rstrip('/')}__stage"
-        content.write.mode("overwrite").parquet(stage)
+        from tableshift.session import new_work_dir
+        stage = new_work_dir(spark, "upsert-stage")
+        content.write.parquet(stage)
         (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(path))
     finally:
