@@ -184,9 +184,36 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _for_each(rows: Iterable, work: Callable[[object], tuple], parallelism: int) -> list[tuple]:
+# Plan rows handled per chunk: the driver holds at most this many report tuples at a time.
+REPORT_CHUNK = 10_000
+
+
+def _for_each(spark: SparkSession, rows: Iterable, work: Callable[[object], tuple], parallelism: int,
+              schema) -> DataFrame:
+    """Run ``work`` for every plan row on a bounded thread pool; return the report rows.
+
+    Rows are taken in chunks of :data:`REPORT_CHUNK`; each chunk's report is appended to a report
+    table in the shared checkpoint folder, so the driver never holds the whole report.
+    """
+    from tableshift.session import new_work_dir
+    out = new_work_dir(spark, "report")
+    wrote = False
+    chunk: list = []
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(work, rows))
+        def flush() -> None:
+            nonlocal wrote
+            if chunk:
+                spark.createDataFrame(list(pool.map(work, chunk)), schema).write.mode("append").parquet(out)
+                wrote = True
+                chunk.clear()
+        for r in rows:
+            chunk.append(r)
+            if len(chunk) >= REPORT_CHUNK:
+                flush()
+        flush()
+    if not wrote:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(spark.createDataFrame([], schema).schema).parquet(out)
 
 
 def _timed(fn: Callable[[], int | None]) -> tuple[str, int | None, dt.datetime, dt.datetime]:
@@ -237,8 +264,7 @@ def migrate(plan: DataFrame, dest_catalog: str = "modern", source_catalog: str =
         status, n, start, end = _timed(run)
         return (r.database, r.tableName, r.route, status, n, start, end)
 
-    results = _for_each(todo.toLocalIterator(), move, parallelism)
-    report = spark.createDataFrame(results, REPORT_SCHEMA)
+    report = _for_each(spark, todo.toLocalIterator(), move, parallelism, REPORT_SCHEMA)
     if attempt_log:
         record_attempts(report, attempt_log, run_id)
     outcome = report.select("database", "tableName", F.col("status").alias("_outcome"))
@@ -268,9 +294,8 @@ def _simple_report(plan: DataFrame, action_filter, work, keys=("database", "tabl
         status, _, _, _ = _timed(lambda: work(r))
         return tuple(getattr(r, k) for k in keys) + (status,)
 
-    results = _for_each(todo.toLocalIterator(), one, parallelism)
     schema = ", ".join(f"{k} string" for k in keys) + ", error string"
-    return spark.createDataFrame(results, schema)
+    return _for_each(spark, todo.toLocalIterator(), one, parallelism, schema)
 
 
 def register_tables(plan: DataFrame, dest_catalog: str = "modern") -> DataFrame:

@@ -152,3 +152,11 @@ def test_one_two_and_three_part_names_read_the_same_table(spark, tmp_path):
         assert mv.copies_equal(df, forms[0]) and df.count() == len(ROWS)
     assert resolve_table_name("t") == "`legacy__default`.`t`"
     assert resolve_table_name("`a.b`.c", "k") == "`k__a.b`.`c`"
+
+
+def test_reports_are_written_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(mv, "REPORT_CHUNK", 2)
+    plan = spark.createDataFrame([(str(i), f"SELECT {i}") for i in range(5)] + [("bad", "SELEC 1")],
+                                 "k string, statement string")
+    report = {r.k: r.error for r in mv.apply_statements(plan, ["k"]).collect()}
+    assert len(report) == 6 and report["3"] == "Complete" and report["bad"] != "Complete"
