@@ -70,17 +70,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Stored bytes per task when a small export is spread (compressed Parquet; text expands several-fold).
+SPREAD_BYTES = 64 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame that arrives in fewer splits than the session has cores over all of them.
+    """Spread a frame that arrives in fewer splits than the session has cores.
 
     An export written as one small file is read as a single split, which would leave text parsing
-    and path expansion to one task. A large export already arrives in many splits and is returned
-    unchanged, so this costs nothing at scale. Filters and column pruning still reach the scan.
+    and path expansion to one task. It is spread round-robin over about one task per
+    :data:`SPREAD_BYTES` of stored data (by the optimizer's size estimate, no job needed), never
+    more than the cores, so a tiny table stays in one task even on a very large cluster. A large
+    export already arrives in many splits and is returned unchanged. Filters and column pruning
+    still reach the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(cores, max(1, -(-size // SPREAD_BYTES)))
+    return df.repartition(target) if target > splits else df
 
 
 def read_table(spark: SparkSession, root: str, name: str, spread_small: bool = True) -> DataFrame:
