@@ -91,23 +91,24 @@ def transitive_group_membership(memberships: DataFrame, max_rounds: int = 64) ->
     """Every (member, group) joined by a chain of memberships, with the shortest chain length.
 
     Semi-naive iteration: each round extends only the pairs found in the previous round by one edge
-    and keeps pairs not seen before, so cycles end. Each round's result is checkpointed to the
-    shared checkpoint folder, which keeps the plan short and survives executor loss.
+    and keeps pairs not seen before, so cycles end. Each round's new pairs are written once to the
+    shared checkpoint folder, which keeps every plan short and survives executor loss.
     """
-    edges = membership_edges(memberships)
-    closure = materialize(edges.withColumn("depth", F.lit(1)))
-    frontier = closure
+    edges = materialize(membership_edges(memberships))
+    frontier = materialize(edges.withColumn("depth", F.lit(1)))
+    closure = frontier
     depth = 1
     while depth < max_rounds:
         depth += 1
         step = (frontier.select("member", F.col("group_name").alias("_via"))
                 .join(edges.select(F.col("member").alias("_via"), "group_name"), "_via")
                 .select("member", "group_name").distinct())
-        new = step.join(closure.select("member", "group_name"), ["member", "group_name"], "left_anti")
-        new = materialize(new.withColumn("depth", F.lit(depth)))
+        new = materialize(step.join(closure.select("member", "group_name"), ["member", "group_name"], "left_anti")
+                          .withColumn("depth", F.lit(depth)))
         if new.isEmpty():
             break
-        closure = materialize(closure.unionByName(new))
+        # Each round is written once; the closure is the union of the rounds' files, never rewritten.
+        closure = closure.unionByName(new)
         frontier = new
     return closure.select("member", "group_name", F.col("depth").cast("int").alias("depth"))
 

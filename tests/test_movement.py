@@ -160,3 +160,31 @@ def test_reports_are_written_in_chunks(spark, monkeypatch):
                                  "k string, statement string")
     report = {r.k: r.error for r in mv.apply_statements(plan, ["k"]).collect()}
     assert len(report) == 6 and report["3"] == "Complete" and report["bad"] != "Complete"
+
+
+def test_apply_sync_registers_updates_and_never_drops_destination_only(spark, tmp_path):
+    dest = f"syn{tmp_path.name[-8:]}"
+    df = spark.createDataFrame(ROWS, SCHEMA).drop("m")
+    df.write.parquet(f"{tmp_path}/new")
+    df.limit(1).write.parquet(f"{tmp_path}/moved")
+    spark.sql(f"CREATE DATABASE `{dest}__s` LOCATION '{tmp_path}/dest'")
+    # An external entry at an old location, a managed entry, and a destination-only table.
+    spark.sql(f"CREATE TABLE `{dest}__s`.upd USING parquet LOCATION '{tmp_path}/new'")
+    df.write.saveAsTable(f"`{dest}__s`.mgd")
+    df.write.saveAsTable(f"`{dest}__s`.only")
+    actions = spark.createDataFrame([
+        ("s", "created", "CREATE", f"{tmp_path}/new", None, "parquet", None),
+        ("s", "upd", "UPDATE", f"{tmp_path}/moved", f"{tmp_path}/new", "parquet", "EXTERNAL"),
+        ("s", "mgd", "UPDATE", f"{tmp_path}/moved", "x", "parquet", "MANAGED"),
+        ("s", "only", "DEST_ONLY", None, "y", None, "MANAGED"),
+        ("s", "same", "UNCHANGED", "z", "z", "parquet", "EXTERNAL"),
+    ], "database string, tableName string, action string, source_location string, dest_location string, "
+       "provider string, dest_type string")
+    report = {r.tableName: r.error for r in mv.apply_sync(actions, dest_catalog=dest).collect()}
+    assert set(report) == {"created", "upd", "mgd"}
+    assert report["created"] == "Complete" and report["upd"] == "Complete"
+    assert report["mgd"] != "Complete"                      # a managed entry is never dropped
+    assert spark.table(f"`{dest}__s`.created").count() == len(ROWS)
+    assert spark.table(f"`{dest}__s`.upd").count() == 1     # re-registered at the new location
+    assert spark.table(f"`{dest}__s`.mgd").count() == len(ROWS)
+    assert spark.table(f"`{dest}__s`.only").count() == len(ROWS)
