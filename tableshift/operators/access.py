@@ -22,6 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableshift.functions import ntz_literal
 from tableshift.functions.names import quote_ident
 from tableshift.functions.privileges import (ALL_USERS, KNOWN_PRIVILEGES, SECURABLE_TYPES,
                                              normalize_privilege)
@@ -50,7 +51,7 @@ def current_grants(grant_log: DataFrame, as_of=None) -> DataFrame:
     partial row per partition before the shuffle.
     """
     log = grant_log if as_of is None else grant_log.filter(
-        F.col("event_time") <= F.lit(as_of).cast("timestamp_ntz"))
+        F.col("event_time") <= ntz_literal(as_of))
     keys = ["principal", "securable_type", "securable", "privilege"]
     agg = privilege_events(log).groupBy(*keys).agg(
         F.max("seq").alias("granted_seq"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableshift.functions import listing as L
+from tableshift.functions import ntz_literal
 from tableshift.operators import inventory as inv
 
 KEY = ["database", "tableName"]
@@ -56,7 +57,7 @@ def quarantined_rows(table_listing: DataFrame) -> DataFrame:
 def listing_changes(table_listing: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """For tables listed before and after ``cutoff``: one row per differing field, old and new value."""
     usable = inv.usable_listing(table_listing).select("database", "tableName", "information", "listed_at")
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = ntz_literal(cutoff)
     before = inv.latest_per_table(usable.filter(F.col("listed_at") < c))
     after = inv.latest_per_table(usable.filter(F.col("listed_at") >= c))
     fields = ["type", "provider", "location", "last_access", "owner", "columns"]

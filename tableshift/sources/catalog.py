@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableshift.functions import ntz_literal
 from tableshift.sources.tables import SCHEMAS
 
 
@@ -41,7 +42,7 @@ def list_tables(spark: SparkSession, catalog: str, schemas: Iterable[str] | None
             parts.append(df.select(
                 F.when(F.col("isTemporary"), F.lit("")).otherwise(F.lit(name)).alias("database"),
                 "tableName", "isTemporary", "information",
-                F.lit(now).cast("timestamp_ntz").alias("listed_at")))
+                ntz_literal(now).alias("listed_at")))
         except Exception as e:  # a schema that fails to list is reported, the rest continue
             failures.append((catalog, name, str(e)[:200]))
     listing = spark.createDataFrame([], SCHEMAS["table_listing"])

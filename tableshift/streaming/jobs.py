@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableshift.functions import ntz_literal
 from tableshift.operators import access as acc
 from tableshift.operators import inventory as inv
 from tableshift.operators import storage as st
@@ -244,7 +245,7 @@ def grant_events_per_day_stream(spark: SparkSession, root: str, work: str | None
     last = final.agg(F.max("day")).first()[0]
     tail = read_table(spark, root, "grant_log")
     if last is not None:
-        tail = tail.filter(F.col("event_time") >= F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz"))
+        tail = tail.filter(F.col("event_time") >= ntz_literal(last + dt.timedelta(days=1)))
     open_days = _per_day(_day_keys(_with_event_instant(tail)).dropDuplicates(["kind", "k", "action", "_key_time"]))
     return final.unionByName(open_days)
 
