@@ -6,11 +6,12 @@ prefixes, which makes coverage an equi-join on the prefix instead of a pairwise
 prefix depths at which some location exists are kept, which bounds the expansion further.
 
 When several locations cover a path the longest wins. ``attach_deepest`` keeps a match only when no
-deeper location also covers the path (checked against the few locations nested inside the matched
-one), so every covered path yields exactly one row without regrouping by path; the next shuffle is
-the per-table aggregate, which combines map-side. The location side is broadcast only after its row
-count has been checked against ``broadcast_rows``; beyond that the join shuffles on the prefix and
-adaptive execution splits hot prefixes (one table may hold a large share of all files).
+deeper location also covers the path: checked in the row against the bounded list of locations
+nested inside the matched one, or by an anti-join for the rare location with very many nested
+ones. Every covered path yields exactly one row without regrouping by path, and the next shuffle is
+the per-table aggregate, which combines map-side. The location side goes through ``join_small``:
+broadcast once a count proves it small, otherwise a salted shuffle join, since one table may hold a
+large share of all files.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tableshift.functions import listing as L
 from tableshift.functions import paths as P
-
 from tableshift.operators.joins import join_small, materialize
 
 
