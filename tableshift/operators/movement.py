@@ -1,6 +1,7 @@
 """Execute migration plans: copy, register and externalize tables, one Spark job per table.
 
-Only this module writes. Every mover follows the same discipline:
+This module is where migration changes catalogs and table storage. Every mover follows the same
+discipline:
 
 * A dry run writes nothing (callers skip this module entirely).
 * Copies go to a staged table first; the stage is compared with its source as a multiset of rows
