@@ -148,3 +148,9 @@ SELECT l.name, l.url, (SELECT count(*) FROM t WHERE t.name = l.name)::BIGINT AS
        coalesce((SELECT sum(length) FROM f WHERE f.name = l.name), 0)::BIGINT AS size_bytes
 FROM ext_locations l
 """
+
+STORAGE_GROWTH_BY_MONTH = FILES + """
+SELECT database, tableName, CAST(date_trunc('month', modificationTime) AS DATE) AS month,
+       count(*)::BIGINT AS num_files, sum(length)::BIGINT AS size_bytes
+FROM dfiles GROUP BY ALL
+"""
