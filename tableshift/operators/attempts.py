@@ -61,3 +61,38 @@ def progress(tables: DataFrame, move_attempts: DataFrame, root_prefix: str = "hd
     j = worklist(tables, root_prefix).join(s, KEY, "left")
     return (j.withColumn("status", F.coalesce("status", F.lit("PENDING")))
             .groupBy("database", "route", "status").agg(F.count(F.lit(1)).alias("n_tables")))
+
+
+def running_total(df: DataFrame, value: str, order: list, name: str, n_ranges: int) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before each row in the global ``order``.
+
+    A global running sum without a single-task window: rows are range-partitioned by the order into
+    ``n_ranges`` contiguous ranges, each range's total is computed, the totals' prefix sums (one per
+    range, a small bounded list) give each range's offset, and a window inside each range adds the
+    local running sum. ``order`` must make the order total (end with unique keys).
+    """
+    ranged = df.repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id())
+    totals = sorted((r["_range"], r["_t"]) for r in
+                    ranged.groupBy("_range").agg(F.sum(value).alias("_t")).collect())
+    offsets, acc = {}, 0
+    for rid, t in totals:
+        offsets[rid] = acc
+        acc += t or 0
+    offset_map = F.create_map(*[x for rid, off in offsets.items() for x in (F.lit(rid), F.lit(off))]) \
+        if offsets else F.create_map().cast("map<int,bigint>")
+    from pyspark.sql import Window
+    w = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum(value).over(w), F.lit(0))
+    return (ranged.withColumn(name, (F.element_at(offset_map, F.col("_range")) + local).cast("bigint"))
+            .drop("_range"))
+
+
+def wave_plan(pending: DataFrame, wave_bytes: int, n_ranges: int = 64) -> DataFrame:
+    """Cut tables still to move into waves of about ``wave_bytes``, largest tables first.
+
+    A table joins wave ``floor(bytes of all larger tables / wave_bytes)``, so every wave starts
+    below the budget and only a table larger than the budget makes its wave exceed it.
+    """
+    order = [F.col("size_bytes").desc(), F.col("database").asc(), F.col("tableName").asc()]
+    ranked = running_total(pending, "size_bytes", order, "bytes_before", n_ranges)
+    return ranked.withColumn("wave", (F.floor(F.col("bytes_before") / F.lit(wave_bytes)) + 1).cast("int"))

@@ -34,3 +34,25 @@ def migration_progress(spark: SparkSession, root: str, root_prefix: str = "hdfs:
     """Tables complete, failed, unfinished or pending per schema and route."""
     tables = inv.current_tables(read_table(spark, root, "table_listing"))
     return att.progress(tables, read_table(spark, root, "move_attempts"), root_prefix)
+
+
+def migration_wave_plan(spark: SparkSession, root: str, wave_bytes: int = 1 << 40,
+                        root_prefix: str = "hdfs:/warehouse/") -> DataFrame:
+    """Tables still to move, largest first, cut into waves of about ``wave_bytes`` (default 1 TiB).
+
+    Sizes come from the storage file listing; the global largest-first running total is computed
+    range by range, never in a single task.
+    """
+    from pyspark.sql import functions as F
+
+    from tableshift.operators import storage as st
+    from tableshift.operators.joins import materialize
+    tables = materialize(inv.current_tables(read_table(spark, root, "table_listing")))
+    rest = att.remaining(tables, read_table(spark, root, "move_attempts"), root_prefix)
+    detail = st.table_detail(inv.filter_physical(tables), read_table(spark, root, "data_files"))
+    pending = rest.join(detail.select("database", "tableName", "size_bytes", "num_files"),
+                        ["database", "tableName"], "left").withColumns({
+        "size_bytes": F.coalesce("size_bytes", F.lit(0)).cast("bigint"),
+        "num_files": F.coalesce("num_files", F.lit(0)).cast("bigint")})
+    plan = att.wave_plan(pending.select("database", "tableName", "route", "size_bytes", "num_files"), wave_bytes)
+    return plan.select("wave", "database", "tableName", "route", "size_bytes", "num_files", "bytes_before")

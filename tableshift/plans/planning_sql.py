@@ -1,5 +1,6 @@
 """Independent SQL statements (DuckDB dialect) of the planning, history and attempt-log jobs."""
 
+from tableshift.plans import storage_sql
 from tableshift.plans.inventory_sql import INVENTORY
 
 _Q = "'`' || replace({x}, '`', '``') || '`'"
@@ -255,3 +256,25 @@ MIGRATION_PROGRESS = INVENTORY + _LATEST.replace("WITH real AS", ", real AS") +
 SELECT w.database, w.route, coalesce(st.status, 'PENDING') AS status, count(*)::BIGINT AS n_tables
 FROM w LEFT JOIN st USING (database, tableName) WHERE w.route <> 'SKIP' GROUP BY ALL
 """
+
+MIGRATION_WAVE_PLAN = storage_sql.FILES + _LATEST.replace("WITH real AS", ", real AS") + """
+, w AS (
+  SELECT database, tableName,
+         CASE WHEN type = 'MANAGED' AND starts_with(location, 'hdfs:/warehouse/') THEN 'CLONE_TABLE'
+              WHEN type = 'MANAGED' THEN 'EXTERNALIZE' WHEN type = 'EXTERNAL' THEN 'REGISTER' ELSE 'SKIP' END AS route
+  FROM inv
+), rest AS (
+  SELECT w.database, w.tableName, w.route FROM w LEFT JOIN st USING (database, tableName)
+  WHERE w.route <> 'SKIP' AND NOT coalesce(st.done, false)
+), p AS (
+  SELECT rest.*, coalesce(d.size_bytes, 0)::BIGINT AS size_bytes, coalesce(d.num_files, 0)::BIGINT AS num_files
+  FROM rest LEFT JOIN detail d USING (database, tableName)
+), r AS (
+  SELECT *, coalesce(sum(size_bytes) OVER (ORDER BY size_bytes DESC, database, tableName
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS bytes_before
+  FROM p
+)
+SELECT (floor(bytes_before / 1099511627776) + 1)::INTEGER AS wave, database, tableName, route, size_bytes, num_files,
+       bytes_before
+FROM r
+"""

@@ -223,3 +223,20 @@ def test_owner_with_very_many_nested_owners(spark, monkeypatch):
     got = {r.path: r.tableName for r in st.files_by_table(files, tables).collect()}
     assert got == {"s3://b/x.parquet": "root", "s3://b/t1/x.parquet": "t1",
                    "s3://b/t1/deep/x.parquet": "deep", "s3://b/t4/y/z.parquet": "t4"}
+
+
+def test_running_total_by_ranges_matches_brute_force(spark):
+    from tableshift.operators import attempts as att
+    import random
+    rng = random.Random(5)
+    rows = [(f"d{rng.randint(0, 3)}", f"t{i}", "REGISTER", rng.choice([0, 0, 5, 10, 10, 1000, rng.randint(1, 99)]), 1)
+            for i in range(60)]
+    df = spark.createDataFrame(rows, "database string, tableName string, route string, size_bytes long, num_files long")
+    for n_ranges in (1, 7, 200):
+        got = {(r.database, r.tableName): (r.bytes_before, r.wave) for r in att.wave_plan(df, 100, n_ranges).collect()}
+        ordered = sorted(rows, key=lambda r: (-r[3], r[0], r[1]))
+        acc, want = 0, {}
+        for d, t, _, size, _ in ordered:
+            want[(d, t)] = (acc, acc // 100 + 1)
+            acc += size
+        assert got == want, n_ranges

@@ -25,6 +25,7 @@ CASES = [
     ("migration_status_report", A.migration_status_report, S.MIGRATION_STATUS_REPORT),
     ("resume_migration", A.resume_migration, S.RESUME_MIGRATION),
     ("migration_progress", A.migration_progress, S.MIGRATION_PROGRESS),
+    ("migration_wave_plan", A.migration_wave_plan, S.MIGRATION_WAVE_PLAN),
 ]
 
 
