@@ -13,6 +13,9 @@ from tableshift.operators import storage as st
 from tableshift.operators.joins import materialize
 from tableshift.sources import read_table
 
+# Fewest completed moves a duration model is fitted on.
+MIN_TRAINING_ROWS = 10
+
 
 def copy_duration_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit durations of past moves on size, file count and route; predict them for pending tables."""
@@ -21,11 +24,15 @@ def copy_duration_model(spark: SparkSession, root: str) -> DataFrame:
     detail = materialize(detail)
     attempts = read_table(spark, root, "move_attempts")
     # The model stages each pass over the training rows; materialise them once.
-    model = ins.fit_duration_model(materialize(ins.duration_training_set(attempts, detail)))
+    training = materialize(ins.duration_training_set(attempts, detail))
     pending = att.remaining(tables, attempts).join(detail.select("database", "tableName", "size_bytes", "num_files"),
                                                    ["database", "tableName"])
-    return ins.predict_durations(model, pending).select(
-        "database", "tableName", "route", "size_bytes", "num_files", "predicted_seconds")
+    cols = ["database", "tableName", "route", "size_bytes", "num_files", "predicted_seconds"]
+    if training.limit(MIN_TRAINING_ROWS).count() < MIN_TRAINING_ROWS:
+        # Too little history to learn from: every prediction is unknown.
+        return pending.withColumn("predicted_seconds", F.lit(None).cast("double")).select(*cols)
+    model = ins.fit_duration_model(training)
+    return ins.predict_durations(model, pending).select(*cols)
 
 
 def access_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
