@@ -89,3 +89,20 @@ def test_anomaly_scores_match_brute_force(spark):
     assert len(merged) == len(want) == len(got)
     for c in ["z_self", "z_peer", "score"]:
         assert (merged[c] - merged[c + "_bf"]).abs().max() < 1e-5, c
+
+
+def test_duration_model_without_enough_history_predicts_nothing(spark, tmp_path):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from tableshift.plans import insight_jobs
+    from tests.oracle import data_root
+    src = data_root() / "odd"
+    for t in ["table_listing", "data_files"]:
+        shutil.copy(src / f"{t}.parquet", tmp_path / f"{t}.parquet")
+    attempts = pq.read_table(src / "move_attempts.parquet")
+    pq.write_table(attempts.slice(0, 3), tmp_path / "move_attempts.parquet")
+    out = insight_jobs.copy_duration_model(spark, str(tmp_path))
+    assert out.count() > 0
+    assert out.filter("predicted_seconds is not null").count() == 0
