@@ -33,14 +33,19 @@ def build_session(master: str | None = None, app: str = "tableshift",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written intermediate tables."""
+    """The shared folder the cluster names for checkpoints and written intermediate tables.
+
+    Read from the session (``spark.checkpoint.dir``). Only when it is unset, a folder under the
+    session's warehouse directory (shared storage on a cluster) is named and recorded on the session.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for written tables")
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            root = f"{warehouse}/_tableshift_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 
