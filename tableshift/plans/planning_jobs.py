@@ -26,10 +26,13 @@ def _tables(spark: SparkSession, root: str, keep_information: bool = False) -> D
     return inv.current_tables(read_table(spark, root, "table_listing"), keep_information)
 
 
-def _run(report_fn, plan_df: DataFrame, dry_run: bool, **kw):
+def _run(report_fn, plan_df: DataFrame, dry_run: bool, report_path: str | None = None, **kw):
+    """Unless ``dry_run``, execute the plan with the named mover; write its report to ``report_path``."""
     if not dry_run:
         from tableshift.operators import movement
-        getattr(movement, report_fn)(plan_df, **kw)
+        report = getattr(movement, report_fn)(plan_df, **kw)
+        if report_path:
+            report.write.parquet(report_path)
 
 
 def migrate_catalog(spark: SparkSession, root: str, dest_catalog: str = "modern",
@@ -49,60 +52,60 @@ def migrate_catalog(spark: SparkSession, root: str, dest_catalog: str = "modern"
 
 
 def register_external_tables(spark: SparkSession, root: str, dest_catalog: str = "modern",
-                             dry_run: bool = True) -> DataFrame:
+                             dry_run: bool = True, report_path: str | None = None) -> DataFrame:
     """External source tables to register in the destination over their files (no copy)."""
     p = plan.register_plan(_tables(spark, root), read_table(spark, root, "dest_listing"))
-    _run("register_tables", p, dry_run, dest_catalog=dest_catalog)
+    _run("register_tables", p, dry_run, report_path, dest_catalog=dest_catalog)
     return p.select("database", "tableName", "provider", "type", "location", "action")
 
 
 def clone_managed_tables(spark: SparkSession, root: str, dest_catalog: str = "modern",
-                         dry_run: bool = True) -> DataFrame:
+                         dry_run: bool = True, report_path: str | None = None) -> DataFrame:
     """Managed source tables to copy into independent managed destination tables."""
     p = plan.clone_managed_plan(_tables(spark, root, keep_information=True),
                                 read_table(spark, root, "dest_listing"), dest_catalog)
-    _run("clone_tables", p, dry_run, dest_catalog=dest_catalog)
+    _run("clone_tables", p, dry_run, report_path, dest_catalog=dest_catalog)
     return p
 
 
 def clone_external_paths(spark: SparkSession, root: str, dest_catalog: str = "modern",
-                         dry_run: bool = True) -> DataFrame:
+                         dry_run: bool = True, report_path: str | None = None) -> DataFrame:
     """External tables whose files are copied, read by format and path, into managed tables."""
     p = plan.clone_path_plan(_tables(spark, root, keep_information=True))
-    _run("clone_paths", p, dry_run, dest_catalog=dest_catalog)
+    _run("clone_paths", p, dry_run, report_path, dest_catalog=dest_catalog)
     return p.select("database", "tableName", "provider", "location", "action")
 
 
 def externalize_mounted_tables(spark: SparkSession, root: str, root_prefix: str = "hdfs:/warehouse/",
-                               dry_run: bool = True) -> DataFrame:
+                               dry_run: bool = True, report_path: str | None = None) -> DataFrame:
     """Managed tables stored outside the root file system, to be turned into external tables."""
     p = plan.externalize_plan(_tables(spark, root), root_prefix)
-    _run("externalize_tables", p, dry_run)
+    _run("externalize_tables", p, dry_run, report_path)
     return p
 
 
 def create_missing_schemas(spark: SparkSession, root: str, dest_catalog: str = "modern",
-                           dry_run: bool = True) -> DataFrame:
+                           dry_run: bool = True, report_path: str | None = None) -> DataFrame:
     """Source schemas holding tables, marked CREATE when the destination lacks them."""
     p = plan.missing_schemas(_tables(spark, root), read_table(spark, root, "dest_listing"), dest_catalog)
-    _run("create_schemas", p, dry_run)
+    _run("create_schemas", p, dry_run, report_path)
     return p
 
 
 def plan_external_locations(spark: SparkSession, root: str, credential: str = DEFAULT_CREDENTIAL,
-                            dry_run: bool = True) -> DataFrame:
+                            dry_run: bool = True, report_path: str | None = None) -> DataFrame:
     """One external location per source schema, named after it, on one credential."""
     p = plan.plan_external_locations(read_table(spark, root, "schema_listing"),
                                      read_table(spark, root, "ext_locations"), credential)
-    _run("create_locations", p, dry_run)
+    _run("create_locations", p, dry_run, report_path)
     return p
 
 
 def sync_tables_job(spark: SparkSession, root: str, dry_run: bool = True,
-                    dest_catalog: str = "modern") -> DataFrame:
+                    dest_catalog: str = "modern", report_path: str | None = None) -> DataFrame:
     """Per-table comparison of source and destination, with the sync action for each."""
     a = plan.sync_actions(_tables(spark, root, keep_information=True), read_table(spark, root, "dest_listing"))
-    _run("apply_sync", a, dry_run, dest_catalog=dest_catalog)
+    _run("apply_sync", a, dry_run, report_path, dest_catalog=dest_catalog)
     return a.select("database", "tableName", "action", "source_location", "dest_location")
 
 

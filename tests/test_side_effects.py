@@ -60,3 +60,20 @@ def test_inventory_run_sets_aside_unreadable_rows_and_saves_snapshots(spark, tmp
     counts = {r.metric: r.n for r in spark.read.parquet(str(tmp_path / "counts")).collect()}
     assert counts["tables"] == out.count() == spark.table(f"{db}.table_metadata").count()
     assert spark.table(f"{db}.database_metadata").count() == counts["schemas_filtered"]
+
+
+def test_real_runs_write_their_reports(spark, tmp_path):
+    root = str(data_root() / "odd")
+    dest = f"rep{tmp_path.name[-8:]}"
+    plan = spark.createDataFrame([(dest, "new_one", "CREATE"), (dest, "old_one", "EXISTS")],
+                                 "catalog_name string, database_name string, action string")
+    report = {r.database_name: r.error for r in mv.create_schemas(plan).collect()}
+    assert report == {"new_one": "Complete"}
+    assert spark.catalog.databaseExists(f"{dest}__new_one")
+    planning_jobs.create_missing_schemas(spark, root, dest_catalog=dest, dry_run=False,
+                                         report_path=str(tmp_path / "schemas"))
+    assert spark.read.parquet(str(tmp_path / "schemas")).columns == ["catalog_name", "database_name", "error"]
+    planning_jobs.plan_external_locations(spark, root, dry_run=False, report_path=str(tmp_path / "locs"))
+    locs = spark.read.parquet(str(tmp_path / "locs")).collect()
+    # Spark has no external-location objects: every creation is reported, none stops the run.
+    assert locs and all(r.error != "Complete" and len(r.error) <= 200 for r in locs)
