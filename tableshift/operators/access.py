@@ -64,6 +64,7 @@ def show_grants(grants: DataFrame, targets: Iterable[tuple[str, str]]) -> DataFr
     """Grants made directly on the given (securable_type, securable) targets."""
     spark = grants.sparkSession
     t = spark.createDataFrame(list(targets), "securable_type string, securable string")
+    # The targets are a parameter list held on the driver: their size is known, so they are broadcast.
     return grants.join(F.broadcast(t), ["securable_type", "securable"], "left_semi").select(*GRANT_COLUMNS)
 
 
@@ -430,9 +431,8 @@ def effective_privileges(grants: DataFrame, tables: DataFrame, group_edges: Data
     """For chosen principals, every privilege they hold on each object and where it came from."""
     spark = grants.sparkSession
     chosen = spark.createDataFrame([(p,) for p in principals], "principal string")
-    ids = F.broadcast(identities(chosen, group_edges).select("principal", F.col("identity").alias("source_principal")))
-    reach = (grants.withColumnRenamed("principal", "source_principal")
-             .join(ids, "source_principal")
+    ids = identities(chosen, group_edges).select("principal", F.col("identity").alias("source_principal"))
+    reach = (join_small(grants.withColumnRenamed("principal", "source_principal"), ids, ["source_principal"])
              .select("principal", "privilege", "source_principal", F.col("securable").alias("source_securable")))
     objs = catalog_objects(tables, catalog).select("securable_type", "securable",
                                                    F.explode("_anc").alias("source_securable"))
