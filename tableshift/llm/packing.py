@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableshift.llm.mixing import count_words
 from tableshift.llm.words import word_spans
@@ -117,7 +118,7 @@ def pack_documents(docs: DataFrame, size: str, source: str, cluster: str, capaci
     return dealt.groupBy("_group").applyInPandas(pack, schema).drop("_group")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def word_stretch(text: pd.Series, first: pd.Series, n: pd.Series) -> pd.Series:
     """``n`` words of a text from the word ``first``, with what stands between them."""
     out = []

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableshift.llm.words import range_hash
 
@@ -55,7 +56,7 @@ def gathered(rows_of: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
     return run
 
 
-@F.pandas_udf("array<struct<first:long,n:long>>")
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("n", T.LongType())])))
 def merged_spans(spans: pd.Series) -> pd.Series:
     """Spans (first, n) in order, overlapping and touching ones as one."""
     out = []
