@@ -28,6 +28,9 @@ KEYS, KEY_HASHES = 8, 2
 # Bits of the parity sketch, which rules out most unlike pairs without their sets.
 PARITY_BITS = 1024
 
+# Documents of one table in a block that is compared at once.
+BLOCK_ROWS = 4096
+
 _FACTORS = mix(np.arange(1, 2 * KEYS * KEY_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -86,6 +89,40 @@ def _same(a: Column, b: Column) -> Column:
     return 100 * both >= 80 * (F.size(a) + F.size(b) - both)
 
 
+def _across_groups(placed: DataFrame, odd_bits: DataFrame) -> DataFrame:
+    """Pairs of one table (a, b, na, nb) that lie in different groups and may be similar by their parity sketches.
+
+    ``placed`` has table, id, n and group. Tables are compared in blocks: members are dealt into parts of
+    about :data:`BLOCK_ROWS`, and each two parts meet in one task, so a table of any size is spread out.
+    """
+    sizes = placed.groupBy("table").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count(F.lit(1)).alias("size")).filter("g < h")
+    open_ = materialize(placed.join(sizes.select("table", F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("parts")), "table"), "open-tables")
+    bundles = max(1, open_.agg(F.sum("parts")).first()[0] or 0) // (2 * BLOCK_ROWS) + 1
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    dealt = (open_.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .join(odd_bits.select("id", "parity"), "id")
+             .select("id", "n", "group", "parity", "own", F.xxhash64("table", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block", kind="stable")
+        bits = np.stack(rows["parity"].to_numpy()).view(np.uint64)
+        ids, n, group, block = (rows[c].to_numpy() for c in ("id", "n", "group", "block"))
+        found, edges = [np.zeros((0, 4), np.int64)], np.flatnonzero(np.diff(block)) + 1
+        for start, end in zip([0, *edges], [*edges, len(block)]):
+            names, times = np.unique(group[start:end], return_counts=True)
+            few = start + np.flatnonzero(group[start:end] != names[times.argmax()])  # every pair has one of these
+            for at in range(0, len(few), 16):
+                a = few[at:at + 16]
+                differ = np.bitwise_count(bits[a][:, None] ^ bits[None, start:end]).sum(-1, dtype=np.int64)
+                i, j = np.nonzero((differ * 9 <= n[a][:, None] + n[None, start:end]) & (group[a][:, None] != group[None, start:end]))
+                i, j = a[i], start + j
+                found.append(np.column_stack([np.maximum(ids[i], ids[j]), np.minimum(ids[i], ids[j]),
+                                              np.where(ids[i] > ids[j], n[i], n[j]), np.where(ids[i] > ids[j], n[j], n[i])]))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "na", "nb"])
+
+    return dealt.groupBy(F.pmod("block", F.lit(bundles)).alias("bundle")).applyInPandas(compare, "a long, b long, na long, nb long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): n_shingles and component_id, the smallest doc_id reachable
     over links between documents whose shingle sets have a similarity of at least 0.8.
@@ -140,11 +177,8 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
             centre = placed.groupBy("table").agg(F.min(F.struct(order.alias("o"), "id", "group", "n")).alias("c"))
             pairs = placed.join(centre, "table").select(F.col("id").alias("a"), F.col("c.id").alias("b"), F.col("group").alias("ga"),
                                                         F.col("c.group").alias("gb"), F.col("n").alias("na"), F.col("c.n").alias("nb"))
-        else:  # all that still lie in different groups
-            mixed = placed.groupBy("table").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h").select("table")
-            placed = materialize(placed.join(mixed, "table"), "open-tables")
-            other = placed.select("table", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("group").alias("gb"))
-            pairs = placed.select("table", F.col("id").alias("a"), F.col("n").alias("na"), F.col("group").alias("ga")).join(other, "table").filter("a > b")
+        else:
+            pairs = _across_groups(placed, odd_bits).select("a", "b", "na", "nb", F.lit(0).alias("ga"), F.lit(1).alias("gb"))
         fits = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * 80
         pairs = pairs.filter(F.col("ga") != F.col("gb")).filter(fits)
         if turn == 0:  # at first only the centre that a document meets most often
