@@ -32,12 +32,12 @@ def repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     have any. Every word of a span is covered by ``window`` equal words in a row. Documents with fewer words,
     null texts and rows without doc_id have none; repeated rows of one doc_id do not count against each other.
     """
-    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 first, n, anchor, stretch = anchors(word_hashes((text or "").encode()), sequence_sums, window, ANCHOR_WORDS)
                 if len(first):
-                    yield pd.DataFrame({"doc_id": doc_id, "first": first.astype(np.int32), "n": n.astype(np.int16), "anchor": anchor.view(np.int64), "stretch": stretch.view(np.int64)})
+                    yield {"doc_id": doc_id, "first": first.astype(np.int32), "n": n.astype(np.int16), "anchor": anchor.view(np.int64), "stretch": stretch.view(np.int64)}
 
     texts = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
     found = materialize(texts.mapInPandas(gathered(seeds), "doc_id long, first int, n short, anchor long, stretch long"), "seeds")
@@ -52,13 +52,14 @@ def repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     partly = (extended.filter("doc_id = leader").join(edges, "anchor", "left_semi").groupBy("doc_id")
               .agg(F.collect_list(F.struct("first", "n")).alias("stretches")))
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for batch in batches:
             for doc_id, text, stretches in zip(batch["doc_id"], batch["text"], batch["stretches"]):
                 words = word_hashes((text or "").encode())
-                at = np.unique(np.concatenate([np.arange(s["first"], s["first"] + s["n"]) for s in stretches]))
+                first, n = np.array([(s["first"], s["n"]) for s in stretches]).T
+                at = np.unique(np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()))
                 at = at[at + window <= len(words)]
-                yield pd.DataFrame({"doc_id": doc_id, "first": at.astype(np.int32), "words": range_hash(sequence_sums(words), at, at + window).view(np.int64)})
+                yield {"doc_id": doc_id, "first": at.astype(np.int32), "words": range_hash(sequence_sums(words), at, at + window).view(np.int64)}
 
     single = materialize(texts.join(partly, "doc_id").mapInPandas(gathered(windows), "doc_id long, first int, words long"), "edge-windows")
     earliest = single.groupBy("words").agg(F.min("doc_id").alias("leader"))

@@ -58,12 +58,12 @@ def repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     short texts have none. Repeated rows are copies of each other, so their long texts repeat as a whole;
     rows without doc_id are left out.
     """
-    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 first, n, anchor, stretch = anchors(np.frombuffer((text or "").encode(), np.uint8), prefix_sums, length, ANCHOR_BYTES)
                 if len(first):
-                    yield pd.DataFrame({"doc_id": doc_id, "first": first, "n": n, "anchor": anchor.view(np.int64), "stretch": stretch.view(np.int64)})
+                    yield {"doc_id": doc_id, "first": first, "n": n, "anchor": anchor.view(np.int64), "stretch": stretch.view(np.int64)}
 
     texts = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
     found = materialize(texts.mapInPandas(gathered(seeds), "doc_id long, first long, n int, anchor long, stretch long"), "suffix-seeds")
@@ -81,10 +81,11 @@ def repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for doc_id, text, parts in zip(batch["doc_id"], batch["text"], batch["stretches"]):
                 data = text.encode()
-                rows = [(p["anchor"] % groups, doc_id, p["first"], p["n"], p["uses"], data[p["first"]:p["first"] + p["n"] + length - 1]) for p in parts]
-                yield pd.DataFrame(rows, columns=["part", "doc_id", "first", "n", "uses", "bytes"])
+                rows += [(p["anchor"] % groups, doc_id, p["first"], p["n"], p["uses"], data[p["first"]:p["first"] + p["n"] + length - 1]) for p in parts]
+            yield pd.DataFrame(rows, columns=["part", "doc_id", "first", "n", "uses", "bytes"])
 
     def sort(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         whole_ = part["bytes"].str.len() == part["n"] + length - 1
@@ -94,7 +95,7 @@ def repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
         return pd.DataFrame(rows, columns=["doc_id", "first", "n"])
 
     # All suffixes of a stretch hold its anchor, so those from the first to the last repeat cover one span.
-    sliced = texts.join(wanted, "doc_id").mapInPandas(gathered(cut, 20_000), "part long, doc_id long, first long, n int, uses long, bytes binary")
+    sliced = texts.join(wanted, "doc_id").mapInPandas(cut, "part long, doc_id long, first long, n int, uses long, bytes binary")
     partly = sliced.groupBy("part").applyInPandas(sort, "doc_id long, first long, n long")
     spans = whole.unionByName(partly).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "n"))).alias("spans"))
     return spans.withColumn("spans", merged_spans("spans"))

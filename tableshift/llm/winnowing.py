@@ -41,18 +41,26 @@ def anchors(items: np.ndarray, sums_of: Callable[[np.ndarray], np.ndarray], wind
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
-def gathered(rows_of: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], rows: int = 200_000):
-    """Join the small frames that ``rows_of`` yields, one for each document, into larger ones."""
+def gathered(rows_of: Callable[[Iterator[pd.DataFrame]], Iterator[dict]], rows: int = 200_000):
+    """Make frames of about ``rows`` rows from the columns that ``rows_of`` yields for each document.
+
+    A column is an array or one value for all rows of the document; the first array tells their number.
+    """
+    def frame(held: list[dict], sizes: list[int]) -> pd.DataFrame:
+        return pd.DataFrame({c: np.concatenate([h[c] for h in held]) if isinstance(held[0][c], np.ndarray)
+                             else np.repeat([h[c] for h in held], sizes) for c in held[0]})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for frame in rows_of(batches):
-            held.append(frame)
-            size += len(frame)
-            if size > rows:
-                yield pd.concat(held, ignore_index=True)
-                held, size = [], 0
+        held, sizes, total = [], [], 0
+        for columns in rows_of(batches):
+            held.append(columns)
+            sizes.append(next(len(c) for c in columns.values() if isinstance(c, np.ndarray)))
+            total += sizes[-1]
+            if total > rows:
+                yield frame(held, sizes)
+                held, sizes, total = [], [], 0
         if held:
-            yield pd.concat(held, ignore_index=True)
+            yield frame(held, sizes)
     return run
 
 
