@@ -43,6 +43,8 @@ def repeats_in_order(texts: list[bytes], counts: list[int], length: int) -> list
     hit = np.zeros(len(owner), bool)
     hit[order[1:][same]] = hit[order[:-1][same]] = True
     found: list[tuple[int, int] | None] = [None] * len(texts)
+    if not hit.any():
+        return found
     which, first = np.unique(owner[hit], return_index=True)
     last = np.append(first[1:], hit.sum()) - 1
     for k, a, b in zip(which, place[hit][first], place[hit][last]):
