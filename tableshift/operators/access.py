@@ -89,18 +89,18 @@ def identities(principals: DataFrame, group_edges: DataFrame) -> DataFrame:
             .unionByName(groups).distinct())
 
 
-def transitive_group_membership(memberships: DataFrame, max_rounds: int = 64) -> DataFrame:
+def transitive_group_membership(memberships: DataFrame) -> DataFrame:
     """Every (member, group) joined by a chain of memberships, with the shortest chain length.
 
     Semi-naive iteration: each round extends only the pairs found in the previous round by one edge
-    and keeps pairs not seen before, so cycles end. Each round's new pairs are written once to the
+    and keeps pairs not seen before, so cycles end; it stops when a round finds nothing new. Each round's new pairs are written once to the
     shared checkpoint folder, which keeps every plan short and survives executor loss.
     """
     edges = materialize(membership_edges(memberships))
     frontier = materialize(edges.withColumn("depth", F.lit(1)))
     closure = frontier
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         step = (frontier.select("member", F.col("group_name").alias("_via"))
                 .join(edges.select(F.col("member").alias("_via"), "group_name"), "_via")

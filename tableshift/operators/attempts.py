@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.operators import planning as plan
+from tableshift.operators.joins import materialize
 
 KEY = ["database", "tableName"]
 
@@ -71,7 +72,8 @@ def running_total(df: DataFrame, value: str, order: list, name: str, n_ranges: i
     range, a small bounded list) give each range's offset, and a window inside each range adds the
     local running sum. ``order`` must make the order total (end with unique keys).
     """
-    ranged = df.repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id())
+    # Written once: range borders are sampled, so a second run of the plan could draw other ones.
+    ranged = materialize(df.repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id()))
     totals = sorted((r["_range"], r["_t"]) for r in
                     ranged.groupBy("_range").agg(F.sum(value).alias("_t")).collect())
     offsets, acc = {}, 0
@@ -90,8 +92,8 @@ def running_total(df: DataFrame, value: str, order: list, name: str, n_ranges: i
 def wave_plan(pending: DataFrame, wave_bytes: int, n_ranges: int = 64) -> DataFrame:
     """Cut tables still to move into waves of about ``wave_bytes``, largest tables first.
 
-    A table joins wave ``floor(bytes of all larger tables / wave_bytes)``, so every wave starts
-    below the budget and only a table larger than the budget makes its wave exceed it.
+    A table joins wave ``floor(bytes of all larger tables / wave_bytes)``. A wave exceeds the budget by less
+    than the size of its last table.
     """
     order = [F.col("size_bytes").desc(), F.col("database").asc(), F.col("tableName").asc()]
     ranked = running_total(pending, "size_bytes", order, "bytes_before", n_ranges)

@@ -33,8 +33,9 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """Join a large frame with a frame expected to be much smaller, safely under key skew.
 
     If ``small`` is proven small it is broadcast: no shuffle of ``big`` at all. Otherwise both sides
-    shuffle on the key plus a salt: each ``big`` row draws a random salt and ``small`` is replicated
-    once per salt, so a key holding a large share of ``big`` is spread over ``salt_buckets`` tasks.
+    shuffle on the key plus a salt: each ``big`` row has a salt and ``small`` is replicated
+    once per salt, so a key holding a large share of ``big`` is spread over ``salt_buckets`` tasks. The salt
+    is a hash of the row, so a task that runs again deals its rows as before.
     ``on`` is a list of column names or a join condition over the two frames; ``how`` is inner,
     left, left_semi or left_anti (the row sets the salt cannot change). ``small_rows`` passes an
     already known row count of ``small`` instead of counting it again.
@@ -45,7 +46,8 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     fits = small_rows <= bound if small_rows is not None else is_small(small, max_rows)
     if fits:
         return big.join(F.broadcast(small), on, how)
-    salted_big = big.withColumn("_salt", (F.rand() * salt_buckets).cast("int"))
+    hashed = [F.col(f"`{f.name}`") for f in big.schema if "map<" not in f.dataType.simpleString()]
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*hashed), F.lit(salt_buckets)).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     if isinstance(on, (list, tuple)) and all(isinstance(c, str) for c in on):
         cond = list(on) + ["_salt"]

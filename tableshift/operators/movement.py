@@ -22,6 +22,7 @@ Spark's session catalog has one level of namespaces, so a table ``catalog.schema
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -228,6 +229,11 @@ def _timed(fn: Callable[[], int | None]) -> tuple[str, int | None, dt.datetime,
     return status, n, start, end
 
 
+def _permanent_root(spark: SparkSession) -> str:
+    """A fresh folder for files that outlive the run: under the warehouse, never among checkpoints."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/external/{uuid.uuid4().hex[:12]}"
+
+
 def migrate(plan: DataFrame, dest_catalog: str = "modern", source_catalog: str = "legacy",
             external_root: str | None = None, parallelism: int = 4,
             attempt_log: str | None = None, run_id: str | None = None) -> DataFrame:
@@ -235,13 +241,12 @@ def migrate(plan: DataFrame, dest_catalog: str = "modern", source_catalog: str =
 
     ``plan`` has database, tableName, route, provider, location, status (DRY_RUN, SKIPPED or
     UNSUPPORTED) and optionally ``information``. Rows marked SKIPPED or UNSUPPORTED keep that
-    status. With ``attempt_log`` one row per attempted table is appended to that table.
+    status. With ``attempt_log`` one row per attempted table is appended to that table as soon as the
+    attempt ends, so a run that is stopped leaves a record of what it did.
     """
     spark = plan.sparkSession
-    if external_root is None:
-        from tableshift.session import new_work_dir
-        external_root = new_work_dir(spark, "external")
-    run_id = run_id or "run-" + uuid.uuid4().hex[:12]
+    external_root = external_root or _permanent_root(spark)
+    run_id, logging = run_id or "run-" + uuid.uuid4().hex[:12], threading.Lock()
     cols = ["database", "tableName", "route", "provider", "location", "status"]
     todo = plan.filter(F.col("status") == "DRY_RUN").select(*cols)
 
@@ -263,11 +268,13 @@ def migrate(plan: DataFrame, dest_catalog: str = "modern", source_catalog: str =
             raise ValueError(f"unknown route {r.route}")
 
         status, n, start, end = _timed(run)
-        return (r.database, r.tableName, r.route, status, n, start, end)
+        outcome = (r.database, r.tableName, r.route, status, n, start, end)
+        if attempt_log:
+            with logging:  # appends to one table must not overlap
+                record_attempts(spark.createDataFrame([outcome], REPORT_SCHEMA), attempt_log, run_id)
+        return outcome
 
     report = _for_each(spark, todo.toLocalIterator(), move, parallelism, REPORT_SCHEMA)
-    if attempt_log:
-        record_attempts(report, attempt_log, run_id)
     outcome = report.select("database", "tableName", F.col("status").alias("_outcome"))
     return (plan.join(outcome, ["database", "tableName"], "left")
             .withColumn("status", F.coalesce("_outcome", "status")).drop("_outcome"))
@@ -335,9 +342,7 @@ def clone_paths(plan: DataFrame, dest_catalog: str = "modern") -> DataFrame:
 
 def externalize_tables(plan: DataFrame, catalog: str = "legacy", external_root: str | None = None) -> DataFrame:
     spark = plan.sparkSession
-    if external_root is None:
-        from tableshift.session import new_work_dir
-        external_root = new_work_dir(spark, "external")
+    external_root = external_root or _permanent_root(spark)
 
     def work(r):
         name = physical_name(catalog, r.database, r.tableName)
@@ -377,9 +382,16 @@ def apply_sync(actions: DataFrame, dest_catalog: str = "modern") -> DataFrame:
         ensure_database(spark, dest_catalog, r.database)
         dest = physical_name(dest_catalog, r.database, r.tableName)
         if r.action == "UPDATE":
-            if r.dest_type != "EXTERNAL":
+            # The saved listing may be old: the live table decides whether a drop keeps the files.
+            live = spark.catalog.getTable(dest).tableType if spark.catalog.tableExists(dest) else "EXTERNAL"
+            if r.dest_type != "EXTERNAL" or live != "EXTERNAL":
                 raise RuntimeError(f"destination {dest} is not external; it is left as it is")
+            # Register under another name first, so that a failure leaves the old entry in place.
+            fresh = physical_name(dest_catalog, r.database, f"{r.tableName}__sync_{uuid.uuid4().hex[:8]}")
+            register_external(spark, fresh, r.provider, r.source_location)
             spark.sql(f"DROP TABLE IF EXISTS {dest}")
+            spark.sql(f"ALTER TABLE {fresh} RENAME TO {dest}")
+            return
         register_external(spark, dest, r.provider, r.source_location)
 
     return _simple_report(actions, F.col("action").isin("CREATE", "UPDATE"), work)

@@ -205,10 +205,14 @@ def drop_impact(tables: DataFrame, targets: Iterable[str]) -> DataFrame:
     return hit.select("database", "tableName", "type", "location", effect.alias("effect"))
 
 
-def schema_drift(source_columns: DataFrame, dest_columns: DataFrame) -> DataFrame:
-    """Column differences between tables present on both sides (position changes alone are ignored)."""
+def schema_drift(source_columns: DataFrame, dest_columns: DataFrame, source_tables: DataFrame,
+                 dest_tables: DataFrame) -> DataFrame:
+    """Column differences between tables present on both sides (position changes alone are ignored).
+
+    The tables themselves say what is present, so a copy without any column shows all of them as removed.
+    """
     keys = ["database", "tableName"]
-    common = source_columns.select(*keys).distinct().join(dest_columns.select(*keys).distinct(), keys)
+    common = source_tables.select(*keys).distinct().join(dest_tables.select(*keys).distinct(), keys)
     s = source_columns.join(common, keys, "left_semi").select(
         *keys, "column_name", F.col("data_type").alias("source_type"), F.col("nullable").alias("s_null"))
     d = dest_columns.join(common, keys, "left_semi").select(

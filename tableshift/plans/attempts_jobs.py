@@ -19,7 +19,10 @@ def resume_migration(spark: SparkSession, root: str, root_prefix: str = "hdfs:/w
                      attempt_log: str | None = "move_attempts") -> DataFrame:
     """Tables still to move after a stop, with their retry history; moves them unless dry run."""
     tables = inv.current_tables(read_table(spark, root, "table_listing"), keep_information=True)
-    rest = att.remaining(tables, read_table(spark, root, "move_attempts"), root_prefix)
+    attempts = read_table(spark, root, "move_attempts")
+    if attempt_log and not dry_run and spark.catalog.tableExists(attempt_log):
+        attempts = attempts.unionByName(spark.table(attempt_log))  # what earlier restarts moved
+    rest = att.remaining(tables, attempts, root_prefix)
     if not dry_run:
         from tableshift.operators import movement
         from tableshift.operators import planning as plan
@@ -48,7 +51,10 @@ def migration_wave_plan(spark: SparkSession, root: str, wave_bytes: int = 1 << 4
     from tableshift.operators import storage as st
     from tableshift.operators.joins import materialize
     tables = materialize(inv.current_tables(read_table(spark, root, "table_listing")))
-    rest = att.remaining(tables, read_table(spark, root, "move_attempts"), root_prefix)
+    attempts = read_table(spark, root, "move_attempts")
+    if attempt_log and not dry_run and spark.catalog.tableExists(attempt_log):
+        attempts = attempts.unionByName(spark.table(attempt_log))  # what earlier restarts moved
+    rest = att.remaining(tables, attempts, root_prefix)
     detail = st.table_detail(inv.filter_physical(tables), read_table(spark, root, "data_files"))
     pending = rest.join(detail.select("database", "tableName", "size_bytes", "num_files"),
                         ["database", "tableName"], "left").withColumns({

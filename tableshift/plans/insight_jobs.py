@@ -13,7 +13,7 @@ from tableshift.operators import storage as st
 from tableshift.operators.joins import materialize
 from tableshift.sources import read_table
 
-# Fewest completed moves a duration model is fitted on.
+# With fewer completed moves than this, predictions are mean durations instead of a fitted model's.
 MIN_TRAINING_ROWS = 10
 
 
@@ -29,8 +29,10 @@ def copy_duration_model(spark: SparkSession, root: str) -> DataFrame:
                                                    ["database", "tableName"])
     cols = ["database", "tableName", "route", "size_bytes", "num_files", "predicted_seconds"]
     if training.limit(MIN_TRAINING_ROWS).count() < MIN_TRAINING_ROWS:
-        # Too little history to learn from: every prediction is unknown.
-        return pending.withColumn("predicted_seconds", F.lit(None).cast("double")).select(*cols)
+        by_route = training.groupBy("route").agg(F.avg("duration_s").alias("_of_route"))
+        overall = training.agg(F.avg("duration_s")).first()[0]
+        return (pending.join(F.broadcast(by_route), "route", "left")
+                .withColumn("predicted_seconds", F.coalesce("_of_route", F.lit(overall).cast("double"))).select(*cols))
     model = ins.fit_duration_model(training)
     return ins.predict_durations(model, pending).select(*cols)
 

@@ -129,10 +129,10 @@ def drop_impact(spark: SparkSession, root: str, targets=DEFAULT_DROP_TARGETS) ->
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Column differences between source tables and their destination copies."""
-    src = inv.column_inventory(_tables(spark, root, keep_information=True))
+    source = _tables(spark, root, keep_information=True)
     dest = inv.latest_per_table(read_table(spark, root, "dest_listing").select(
         "database", "tableName", "information", "listed_at"))
-    return plan.schema_drift(src, inv.column_inventory(dest))
+    return plan.schema_drift(inv.column_inventory(source), inv.column_inventory(dest), source, dest)
 
 
 def inventory_changes(spark: SparkSession, root: str,

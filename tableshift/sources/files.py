@@ -24,7 +24,8 @@ def path_scan(spark: SparkSession, provider: str, location: str, schema=None,
     """Read every row stored at ``location`` in format ``provider``.
 
     Parquet and ORC keep their stored types exactly; CSV and JSON need a declared ``schema`` to
-    do so and are read with microsecond timestamp patterns. Partition folders (``col=value``) are
+    do so and are read with microsecond timestamp patterns. CSV files have no header line unless
+    ``options`` say so, as for tables. Partition folders (``col=value``) are
     discovered as columns.
     """
     fmt = (provider or "").lower()
@@ -33,8 +34,6 @@ def path_scan(spark: SparkSession, provider: str, location: str, schema=None,
     reader = spark.read.format(fmt)
     if fmt in ("csv", "json"):
         reader = reader.options(**TEXT_OPTIONS)
-        if fmt == "csv":
-            reader = reader.option("header", "true")
     if options:
         reader = reader.options(**options)
     if schema is not None:

@@ -91,7 +91,7 @@ def test_anomaly_scores_match_brute_force(spark):
         assert (merged[c] - merged[c + "_bf"]).abs().max() < 1e-5, c
 
 
-def test_duration_model_without_enough_history_predicts_nothing(spark, tmp_path):
+def test_duration_model_with_little_history_predicts_means(spark, tmp_path):
     import shutil
 
     import pyarrow.parquet as pq
@@ -105,4 +105,5 @@ def test_duration_model_without_enough_history_predicts_nothing(spark, tmp_path)
     pq.write_table(attempts.slice(0, 3), tmp_path / "move_attempts.parquet")
     out = insight_jobs.copy_duration_model(spark, str(tmp_path))
     assert out.count() > 0
-    assert out.filter("predicted_seconds is not null").count() == 0
+    assert out.filter("predicted_seconds is null or predicted_seconds < 0").count() == 0
+    assert out.select("route", "predicted_seconds").distinct().count() == out.select("route").distinct().count()
