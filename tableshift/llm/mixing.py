@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableshift.llm.words import WORD_PATTERN, mix, word_spans
+from tableshift.llm.words import WORD_PATTERN, mix, word_runs
 from tableshift.operators.joins import materialize
 from tableshift.sources.tables import read_table
 
@@ -195,15 +195,13 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     def stretches(text: pd.Series, pieces: pd.Series) -> pd.Series:
         out = []
         for t, parts in zip(text, pieces):
-            data, runs = t.encode(), []
+            runs = []
             for p in parts:
                 if runs and runs[-1][1] == p["first_word"]:
                     runs[-1][1] += p["n_words"]
                 else:
                     runs.append([p["first_word"], p["first_word"] + p["n_words"]])
-            starts, ends = word_spans(np.frombuffer(data, np.uint8))
-            whole = runs == [[0, len(starts)]]
-            out.append([t] if whole else [data[starts[a]:ends[b - 1]].decode() for a, b in runs])
+            out.append(word_runs(t, runs))
         return pd.Series(out)
 
     mixed = keyed.join(taken, "_row").withColumn("text", F.explode(stretches("text", "_pieces")))

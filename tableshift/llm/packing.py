@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableshift.llm.mixing import count_words
-from tableshift.llm.words import word_spans
+from tableshift.llm.words import word_runs
 from tableshift.operators.joins import materialize
 from tableshift.sources.tables import read_table
 
@@ -26,9 +26,8 @@ from tableshift.sources.tables import read_table
 CAPACITY = 2048
 # Documents of one source in a pack, at most.
 PER_SOURCE = 4
-# Rows and bytes of text in a group packed by one task; both bound its memory and time.
+# Rows in a group packed by one task, which bounds its memory and time.
 GROUP_ROWS = 8192
-GROUP_BYTES = 64 << 20
 
 
 class _Packs:
@@ -94,12 +93,11 @@ def pack_documents(docs: DataFrame, size: str, source: str, cluster: str, capaci
     ``size``, ``source`` and ``cluster`` name its columns with the words of a row, its source and its
     duplicate cluster. Rows longer than ``capacity`` come back once for each piece. Null sources are one
     source, null clusters conflict with nothing, rows without words are left out as there is nothing to
-    pack. Repeated rows are packed as often as they occur. ``docs`` should be read from a table, so that
+    pack. Repeated rows are packed as often as they occur. Leave texts out of ``docs``: columns are copied to
+    every piece of a row, :func:`packed_sequences` adds the texts afterwards. ``docs`` should be read from a table, so that
     a task that runs again deals its rows as before.
     """
-    text = F.sum(F.octet_length("text")) if "text" in docs.columns else F.lit(0)
-    rows, n_bytes = docs.agg(F.count(F.lit(1)), F.coalesce(text, F.lit(0))).first()
-    groups = max(1, -(-rows // GROUP_ROWS), -(-n_bytes // GROUP_BYTES))
+    groups = max(1, -(-docs.count() // GROUP_ROWS))
     schema = "_group long, pack_id long, first_word long, n_words long, " + ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
@@ -118,25 +116,26 @@ def pack_documents(docs: DataFrame, size: str, source: str, cluster: str, capaci
     return dealt.groupBy("_group").applyInPandas(pack, schema).drop("_group")
 
 
-@F.pandas_udf(T.StringType())
-def word_stretch(text: pd.Series, first: pd.Series, n: pd.Series) -> pd.Series:
-    """``n`` words of a text from the word ``first``, with what stands between them."""
-    out = []
-    for t, a, k in zip(text, first, n):
-        data = t.encode()
-        starts, ends = word_spans(np.frombuffer(data, np.uint8))
-        out.append(data[starts[a]:ends[a + k - 1]].decode())
-    return pd.Series(out, dtype=object)
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _texts(text: pd.Series, pieces: pd.Series) -> pd.Series:
+    return pd.Series([word_runs(t, [(p["first_word"], p["first_word"] + p["n_words"]) for p in parts])
+                      for t, parts in zip(text, pieces)], dtype=object)
 
 
 def packed_sequences(docs: DataFrame, cluster: str = "doc_id", capacity: int = CAPACITY) -> DataFrame:
     """Pack documents (doc_id, text, source) and return their texts: pack_id, doc_id, source, first_word,
-    n_words and the packed text. Rows equal in ``cluster`` never share a pack."""
-    sized = docs.select("doc_id", "text", "source", F.col(cluster).alias("cluster"), count_words(F.col("text")).alias("size"))
-    packed = pack_documents(sized, "size", "source", "cluster", capacity)
-    whole = F.col("n_words") == F.col("size")
-    part = packed.filter(~whole).withColumn("text", word_stretch("text", "first_word", "n_words"))
-    return packed.filter(whole).unionByName(part).select("pack_id", "doc_id", "source", "first_word", "n_words", "text")
+    n_words and the packed text. Rows equal in ``cluster`` never share a pack.
+
+    Only sizes are packed; each text then meets all its pieces at once and is cut in one pass.
+    """
+    keyed = materialize(docs.select("doc_id", "text", "source", F.col(cluster).alias("cluster"),
+                                    F.monotonically_increasing_id().alias("row")), "pack-documents")
+    sizes = materialize(keyed.select("row", "source", "cluster", count_words(F.col("text")).alias("size")), "pack-sizes")
+    pieces = (pack_documents(sizes, "size", "source", "cluster", capacity).groupBy("row")
+              .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words", "pack_id"))).alias("piece")))
+    return (keyed.join(pieces, "row").withColumn("text", _texts("text", "piece"))
+            .select("doc_id", "source", F.explode(F.arrays_zip("piece", "text")).alias("p"))
+            .select("p.piece.pack_id", "doc_id", "source", "p.piece.first_word", "p.piece.n_words", "p.text"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

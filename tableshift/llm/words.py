@@ -72,6 +72,16 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def word_runs(text: str, runs: list[tuple[int, int]]) -> list[str]:
+    """The stretches [first, end) of the words of a text, with what stands between the words.
+
+    A stretch of all words is the text as it is. The words are found once for all stretches.
+    """
+    data = text.encode()
+    starts, ends = word_spans(np.frombuffer(data, np.uint8))
+    return [text if b - a == len(starts) else data[starts[a]:ends[b - 1]].decode() for a, b in runs]
+
+
 def word_hashes(text: bytes, fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of each word in order; ``fold_case`` takes A-Z as a-z."""
     data, found, at = np.frombuffer(text, np.uint8), [], 0
