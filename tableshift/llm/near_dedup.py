@@ -89,24 +89,32 @@ def _same(a: Column, b: Column) -> Column:
     return 100 * both >= 80 * (F.size(a) + F.size(b) - both)
 
 
-def _across_groups(placed: DataFrame, odd_bits: DataFrame) -> DataFrame:
+def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """First place at which the rows of two arrays of keys agree."""
+    return (a == b).argmax(axis=1)
+
+
+def _across_groups(placed: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of one table (a, b, na, nb) that lie in different groups and may be similar by their parity sketches.
 
-    ``placed`` has table, id, n and group. Tables are compared in blocks: members are dealt into parts of
-    about :data:`BLOCK_ROWS`, and each two parts meet in one task, so a table of any size is spread out.
+    ``placed`` has table, the places l and r of its two keys, id, n and group; ``sketches`` has id, left, right
+    and parity. Tables are compared in blocks: members are dealt into parts of about :data:`BLOCK_ROWS`, and
+    each two parts meet in one task, so a table of any size is spread out. A pair that shares several tables
+    is told by the first of them alone.
     """
     sizes = placed.groupBy("table").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count(F.lit(1)).alias("size")).filter("g < h")
     open_ = materialize(placed.join(sizes.select("table", F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("parts")), "table"), "open-tables")
     bundles = max(1, open_.agg(F.sum("parts")).first()[0] or 0) // (2 * BLOCK_ROWS) + 1
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     dealt = (open_.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .join(odd_bits.select("id", "parity"), "id")
-             .select("id", "n", "group", "parity", "own", F.xxhash64("table", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
+             .join(sketches.select("id", "left", "right", "parity"), "id")
+             .select("id", "n", "group", "left", "right", "parity", "l", "r", "own", "other", F.xxhash64("table", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", kind="stable")
         bits = np.stack(rows["parity"].to_numpy()).view(np.uint64)
-        ids, n, group, block = (rows[c].to_numpy() for c in ("id", "n", "group", "block"))
+        left, right = np.stack(rows["left"].to_numpy()), np.stack(rows["right"].to_numpy())
+        ids, n, group, block, l, r, own, other = (rows[c].to_numpy() for c in ("id", "n", "group", "block", "l", "r", "own", "other"))
         found, edges = [np.zeros((0, 4), np.int64)], np.flatnonzero(np.diff(block)) + 1
         for start, end in zip([0, *edges], [*edges, len(block)]):
             names, times = np.unique(group[start:end], return_counts=True)
@@ -116,6 +124,9 @@ def _across_groups(placed: DataFrame, odd_bits: DataFrame) -> DataFrame:
                 differ = np.bitwise_count(bits[a][:, None] ^ bits[None, start:end]).sum(-1, dtype=np.int64)
                 i, j = np.nonzero((differ * 9 <= n[a][:, None] + n[None, start:end]) & (group[a][:, None] != group[None, start:end]))
                 i, j = a[i], start + j
+                # Two members of one part meet again in its blocks with other parts.
+                new = (_first_shared(left[i], left[j]) == l[i]) & (_first_shared(right[i], right[j]) == r[i]) & ((own[i] != own[j]) | (other[i] == own[i]))
+                i, j = i[new], j[new]
                 found.append(np.column_stack([np.maximum(ids[i], ids[j]), np.minimum(ids[i], ids[j]),
                                               np.where(ids[i] > ids[j], n[i], n[j]), np.where(ids[i] > ids[j], n[j], n[i])]))
         return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "na", "nb"])
@@ -146,7 +157,7 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
                       .select("id", first["digest"], "n_shingles", "left", "right", "parity").dropDuplicates(["id", "digest"]), "distinct-sets")
     tables = (_shared(one, "left").join(_shared(one, "right"), "id")
               .select("id", F.explode("left").alias("l"), "right").select("id", "l", F.explode("right").alias("r"))
-              .select("id", F.xxhash64("l.place", "l.key", "r.place", "r.key").alias("table")))
+              .select("id", F.col("l.place").alias("l"), F.col("r.place").alias("r"), F.xxhash64("l.place", "l.key", "r.place", "r.key").alias("table")))
     tables = materialize(tables, "tables")
     met = tables.groupBy("table").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("table")
     tables = materialize(tables.join(met, "table").join(one.select("id", F.col("n_shingles").alias("n")), "id"), "tables")
@@ -178,7 +189,7 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
             pairs = placed.join(centre, "table").select(F.col("id").alias("a"), F.col("c.id").alias("b"), F.col("group").alias("ga"),
                                                         F.col("c.group").alias("gb"), F.col("n").alias("na"), F.col("c.n").alias("nb"))
         else:
-            pairs = _across_groups(placed, odd_bits).select("a", "b", "na", "nb", F.lit(0).alias("ga"), F.lit(1).alias("gb"))
+            pairs = _across_groups(placed, one).select("a", "b", "na", "nb", F.lit(0).alias("ga"), F.lit(1).alias("gb"))
         fits = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * 80
         pairs = pairs.filter(F.col("ga") != F.col("gb")).filter(fits)
         if turn == 0:  # at first only the centre that a document meets most often
