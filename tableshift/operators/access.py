@@ -461,3 +461,42 @@ def migrate_grants(grants: DataFrame, dest_listing: DataFrame, source_catalog: s
                     new_name, F.lit(" TO "), quote_ident(F.col("principal")))
     return j.select("principal", "securable_type", F.array_join("_parts", ".").alias("securable"),
                     "privilege", stmt.alias("statement"))
+
+
+def grant_parity(source_grants: DataFrame, dest_grants: DataFrame, moved: DataFrame, group_edges: DataFrame,
+                 source_catalog: str = "legacy", dest_catalog: str = "modern") -> DataFrame:
+    """Privileges on moved tables that a principal lost or gained between two catalogs.
+
+    A grant on a table, its schema or its catalog is held by its principal and by the direct members of
+    that principal; ``account users`` stands for everyone and is one holder. What a principal holds on
+    both whole catalogs cannot differ on any table, so it is set aside before grants meet the tables.
+    """
+    def holders(grants: DataFrame, catalog: str, side: str) -> DataFrame:
+        scope = F.substring(F.col("securable"), F.lit(len(catalog) + 1), F.length("securable"))
+        on = (grants.filter(F.col("securable_type").isin("CATALOG", "SCHEMA", "TABLE")
+                            & F.concat("securable", F.lit(".")).startswith(catalog + "."))
+              .select("principal", "privilege", "securable_type", scope.alias("scope")))
+        members = group_edges.filter(F.col("group_name") != ALL_USERS).withColumnRenamed("group_name", "principal")
+        through = on.join(members, "principal").drop("principal").withColumnRenamed("member", "principal")
+        return on.unionByName(through).select("*", *[F.lit(s == side).alias(s) for s in ("before", "after")])
+
+    held = [F.max("before").alias("before"), F.max("after").alias("after")]
+    both = materialize(holders(source_grants, source_catalog, "before")
+                       .unionByName(holders(dest_grants, dest_catalog, "after"))
+                       .groupBy("principal", "privilege", "securable_type", "scope").agg(*held), "holders")
+    settled = both.filter((F.col("securable_type") == "CATALOG") & F.col("before") & F.col("after")
+                          & (F.col("principal") != ALL_USERS)).select("principal", "privilege")
+    schema = F.concat(F.lit("."), F.col("database"))
+    scopes = F.array(*[F.struct(F.lit(kind).alias("securable_type"), scope.alias("scope")) for kind, scope in (
+        ("CATALOG", F.lit("")), ("SCHEMA", schema), ("TABLE", F.concat(schema, F.lit("."), F.col("tableName"))))])
+    per_table = materialize(moved.select("database", "tableName", F.explode(scopes).alias("s"))
+                            .select("database", "tableName", "s.*")
+                            .join(both.join(settled, ["principal", "privilege"], "left_anti"), ["securable_type", "scope"])
+                            .groupBy("database", "tableName", "principal", "privilege").agg(*held)
+                            .filter((F.col("before") != F.col("after")) | (F.col("principal") == ALL_USERS)), "holders-by-table")
+    everyone = per_table.filter(F.col("principal") == ALL_USERS).select(
+        "database", "tableName", "privilege", F.col("before").alias("_all_before"), F.col("after").alias("_all_after"))
+    change = (F.when(F.col("before") & ~F.col("after") & ~F.coalesce("_all_after", F.lit(False)), F.lit("LOST"))
+              .when(F.col("after") & ~F.col("before") & ~F.coalesce("_all_before", F.lit(False)), F.lit("GAINED")))
+    return (per_table.join(everyone, ["database", "tableName", "privilege"], "left")
+            .select("database", "tableName", "principal", "privilege", change.alias("change")).filter("change IS NOT NULL"))

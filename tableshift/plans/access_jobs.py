@@ -94,6 +94,15 @@ def migrate_grants(spark: SparkSession, root: str, dest_catalog: str = "modern",
     return out
 
 
+def grant_parity_after_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Privileges on moved tables that a principal lost or gained in the destination, to prove that access
+    survived the move."""
+    moved = (inv.current_tables(read_table(spark, root, "table_listing")).select("database", "tableName")
+             .join(read_table(spark, root, "dest_listing"), ["database", "tableName"], "left_semi"))
+    return acc.grant_parity(_grants(spark, root), acc.current_grants(read_table(spark, root, "dest_grant_log")),
+                            moved, _edges(spark, root))
+
+
 def effective_privileges(spark: SparkSession, root: str, principals=DEFAULT_PRINCIPALS) -> DataFrame:
     """Privileges of chosen principals on every source object, with the grant each comes from."""
     tables = inv.current_tables(read_table(spark, root, "table_listing"))

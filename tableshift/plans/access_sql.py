@@ -73,6 +73,30 @@ SELECT g.principal, g.securable_type, array_to_string(t.parts, '.') AS securable
 FROM grants g JOIN t USING (securable_type, securable)
 """
 
+GRANT_PARITY_AFTER_MIGRATION = GRANTS + f"""
+, dest_dec AS (
+  SELECT principal, securable, privilege, arg_max(action, seq) AS action
+  FROM (SELECT *, replace(upper(trim(p)), '_', ' ') AS privilege FROM (SELECT *, unnest(privileges) AS p FROM dest_grant_log))
+  WHERE privilege IN ({_KNOWN}) GROUP BY principal, securable_type, securable, privilege
+), moved AS (
+  SELECT DISTINCT database, tableName FROM inv SEMI JOIN dest_listing USING (database, tableName)
+), direct AS (
+  SELECT 'before' AS side, principal, securable, privilege FROM grants
+  UNION SELECT 'after', principal, securable, privilege FROM dest_dec WHERE action = 'GRANT'
+), held AS (
+  SELECT * FROM direct
+  UNION SELECT side, member, securable, privilege FROM direct JOIN memberships ON group_name = principal
+  WHERE principal <> 'account users'
+), names AS (
+  SELECT database, tableName, side, unnest([c, c || '.' || database, c || '.' || database || '.' || tableName]) AS securable
+  FROM moved, (VALUES ('before', 'legacy'), ('after', 'modern')) v(side, c)
+), h AS (SELECT DISTINCT database, tableName, side, principal, privilege FROM names JOIN held USING (side, securable))
+SELECT database, tableName, principal, privilege, CASE side WHEN 'before' THEN 'LOST' ELSE 'GAINED' END AS change
+FROM h WHERE NOT EXISTS (
+  SELECT 1 FROM h o WHERE o.database = h.database AND o.tableName = h.tableName AND o.privilege = h.privilege
+  AND o.side <> h.side AND o.principal IN (h.principal, 'account users'))
+"""
+
 EFFECTIVE_PRIVILEGES = GRANTS + """
 , chosen AS (SELECT unnest(['analysts', 'user1@corp.example']) AS principal)
 , ids AS (

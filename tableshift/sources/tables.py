@@ -18,6 +18,13 @@ _LISTING = T.StructType([
     T.StructField("listed_at", _TS),
 ])
 
+_GRANTS = T.StructType([
+    T.StructField("seq", _L), T.StructField("event_time", _TS), T.StructField("action", _S),
+    T.StructField("principal", _S), T.StructField("securable_type", _S), T.StructField("securable", _S),
+    T.StructField("privileges", T.ArrayType(_S)), T.StructField("actor", _S),
+    T.StructField("ingested_at", _TS),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "schema_listing": T.StructType([
         T.StructField("name", _S), T.StructField("catalog", _S), T.StructField("description", _S),
@@ -33,12 +40,8 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("owner", _S), T.StructField("created_at", _TS), T.StructField("comment", _S),
     ]),
     "memberships": T.StructType([T.StructField("member", _S), T.StructField("group_name", _S)]),
-    "grant_log": T.StructType([
-        T.StructField("seq", _L), T.StructField("event_time", _TS), T.StructField("action", _S),
-        T.StructField("principal", _S), T.StructField("securable_type", _S), T.StructField("securable", _S),
-        T.StructField("privileges", T.ArrayType(_S)), T.StructField("actor", _S),
-        T.StructField("ingested_at", _TS),
-    ]),
+    "grant_log": _GRANTS,
+    "dest_grant_log": _GRANTS,
     "ownership_log": T.StructType([
         T.StructField("seq", _L), T.StructField("event_time", _TS), T.StructField("securable_type", _S),
         T.StructField("securable", _S), T.StructField("owner", _S),

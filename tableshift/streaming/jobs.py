@@ -24,7 +24,8 @@ from tableshift.streaming.io import (add_by_key, batch_folder_writer, read_batch
                                      run_to_end, upsert_by_key)
 
 N_BUCKETS = 16
-LATENESS = "30 days"
+# Events up to 30 days late count; keys that carry the start of their day are up to a day older than the event.
+LATENESS = "31 days"
 
 
 def _with_event_instant(df: DataFrame, col: str = "event_time") -> DataFrame:
@@ -166,24 +167,23 @@ _AUDIT_SCHEMA = T.StructType([
 
 
 def grant_audit_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Flag unauthorized or malformed grant events as they arrive; redeliveries are dropped by seq.
+    """Flag unauthorized or malformed grant events as they arrive, however late.
 
-    Deduplication by seq is stateful with a watermark on event time (redelivered rows are identical,
-    so they share it), which bounds the state; each micro-batch is audited against the static
-    ownership log and memberships and appended into its own batch folder.
+    Each micro-batch is audited against the static ownership log and memberships and appended into its
+    own batch folder. An event delivered again raises the same alert again, so only the few alerts are
+    reduced to one per seq when they are read; the stream itself keeps no state.
     """
     w = _work(spark, work, "audit-stream")
     ownership = read_table(spark, root, "ownership_log").cache()
     memberships = read_table(spark, root, "memberships").cache()
-    events = (_with_event_instant(read_stream(spark, root, "grant_log")).withWatermark("_wm", LATENESS)
-              .dropDuplicates(["seq", "_wm"]))
 
     def audit(batch: DataFrame) -> DataFrame:
-        return acc.audit_grant_authority(batch.drop("_wm"), ownership, memberships).select(
+        return acc.audit_grant_authority(batch, ownership, memberships).select(
             *_AUDIT_SCHEMA.fieldNames())
 
-    run_to_end(_start(events, f"{w}/checkpoint", batch_folder_writer(f"{w}/alerts", audit), mode="append"))
-    return read_batches(spark, f"{w}/alerts", _AUDIT_SCHEMA)
+    run_to_end(_start(read_stream(spark, root, "grant_log"), f"{w}/checkpoint",
+                      batch_folder_writer(f"{w}/alerts", audit), mode="append"))
+    return read_batches(spark, f"{w}/alerts", _AUDIT_SCHEMA).dropDuplicates(["seq"])
 
 
 # --------------------------------------------------------------------------------------------

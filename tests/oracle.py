@@ -13,7 +13,7 @@ import duckdb
 
 TABLES = [
     "schema_listing", "table_listing", "dest_listing", "data_files", "ext_locations", "memberships",
-    "grant_log", "ownership_log", "access_requests", "move_attempts", "legacy_ledger",
+    "grant_log", "dest_grant_log", "ownership_log", "access_requests", "move_attempts", "legacy_ledger",
 ]
 
 

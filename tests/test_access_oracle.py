@@ -12,6 +12,7 @@ CASES = [
     ("show_grants", J.show_grants, S.SHOW_GRANTS),
     ("dangling_grants", J.dangling_grants, S.DANGLING_GRANTS),
     ("migrate_grants", J.migrate_grants, S.MIGRATE_GRANTS),
+    ("grant_parity_after_migration", J.grant_parity_after_migration, S.GRANT_PARITY_AFTER_MIGRATION),
     ("effective_privileges", J.effective_privileges, S.EFFECTIVE_PRIVILEGES),
     ("current_owners", J.current_owners, S.CURRENT_OWNERS),
     ("audit_grant_authority", J.audit_grant_authority, S.AUDIT_GRANT_AUTHORITY),
