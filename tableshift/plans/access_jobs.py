@@ -81,16 +81,19 @@ def dangling_grants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def migrate_grants(spark: SparkSession, root: str, dest_catalog: str = "modern",
-                   dry_run: bool = True) -> DataFrame:
+                   dry_run: bool = True, report_path: str | None = None) -> DataFrame:
     """Grants on source objects present in the destination, renamed, with GRANT statements.
 
-    Unless ``dry_run``, each statement is applied and reported (see ``movement.apply_statements``).
+    Unless ``dry_run``, each statement is applied, and its outcome (see ``movement.apply_statements``) is
+    written to ``report_path`` if given.
     """
     out = acc.migrate_grants(_grants(spark, root), read_table(spark, root, "dest_listing"),
                              dest_catalog=dest_catalog)
     if not dry_run:
         from tableshift.operators import movement
-        movement.apply_statements(out, ["principal", "securable_type", "securable", "privilege"])
+        report = movement.apply_statements(out, ["principal", "securable_type", "securable", "privilege"])
+        if report_path:
+            report.write.parquet(report_path)
     return out
 
 

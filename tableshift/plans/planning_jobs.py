@@ -110,15 +110,17 @@ def sync_tables_job(spark: SparkSession, root: str, dry_run: bool = True,
 
 
 def sync_schemas_job(spark: SparkSession, root: str, schemas=None, dry_run: bool = True,
-                     dest_catalog: str = "modern") -> DataFrame:
-    """Per schema, how many tables take each sync action."""
+                     dest_catalog: str = "modern", report_path: str | None = None) -> DataFrame:
+    """Per schema, how many tables take each sync action.
+
+    A real run writes its outcome per table to ``report_path`` if given.
+    """
     a = plan.sync_actions(_tables(spark, root, keep_information=True), read_table(spark, root, "dest_listing"))
     counts = plan.sync_schema_counts(a, read_table(spark, root, "schema_listing"), schemas)
     if not dry_run:
         chosen = inv.filter_schemas(read_table(spark, root, "schema_listing").select("name").distinct(), schemas)
-        from tableshift.operators import movement
-        movement.apply_sync(a.join(chosen.withColumnRenamed("name", "database"), "database", "left_semi"),
-                            dest_catalog=dest_catalog)
+        _run("apply_sync", a.join(chosen.withColumnRenamed("name", "database"), "database", "left_semi"), dry_run,
+             report_path, dest_catalog=dest_catalog)
     return counts
 
 
