@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.llm.words import mix, window_hashes, word_hashes
+from tableshift.llm.words import distinct, mix, window_hashes, word_hashes
 from tableshift.operators.joins import materialize
 from tableshift.sources.tables import read_table
 
@@ -28,6 +28,9 @@ KEYS, KEY_HASHES = 8, 2
 # Bits of the parity sketch, which rules out most unlike pairs without their sets.
 PARITY_BITS = 1024
 
+# Shingles whose minhashes are computed at once, so that long texts need no more memory.
+PART = 2048
+
 # Documents of one table in a block that is compared at once.
 BLOCK_ROWS = 4096
 
@@ -37,12 +40,13 @@ _FACTORS = mix(np.arange(1, 2 * KEYS * KEY_HASHES + 1, dtype=np.uint64)) | np.ui
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of ``words`` words, A-Z as a-z; a shorter text is one shingle."""
     found = word_hashes((text or "").encode(), fold_case=True)
-    return np.unique(window_hashes(found, min(words, max(len(found), 1))))
+    return distinct(window_hashes(found, min(words, max(len(found), 1))))
 
 
 def sketch(shingles: np.ndarray) -> tuple[list[int], list[int]]:
     """Both small collections of keys of a set."""
-    least = np.array([(shingles * f).min() for f in _FACTORS]).reshape(2, KEYS, KEY_HASHES)
+    parts = (shingles[k:k + PART] for k in range(0, len(shingles), PART))
+    least = np.min([(_FACTORS[:, None] * part).min(axis=1) for part in parts], axis=0).reshape(2, KEYS, KEY_HASHES)
     keys = mix(least[..., 0] + mix(least[..., 1])).view(np.int64)
     return keys[0].tolist(), keys[1].tolist()
 
@@ -52,7 +56,7 @@ def parity(shingles: np.ndarray) -> list[int]:
 
     The bits in which two sketches differ never exceed the shingles in which the two sets differ.
     """
-    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    odd = np.bincount((shingles >> np.uint64(20)).view(np.int64) & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 

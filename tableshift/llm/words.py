@@ -108,6 +108,12 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; on short arrays several times faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
 def sequence_sums(values: np.ndarray) -> np.ndarray:
     """Running sums from which :func:`range_hash` takes the hash of any stretch of 64-bit values."""
     up, _ = _Powers.upto(len(values) + 1)
