@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableshift.functions import listing as L
 from tableshift.functions import ntz_literal
 from tableshift.operators import inventory as inv
+from tableshift.operators.joins import materialize
 
 KEY = ["database", "tableName"]
 TRACKED = ["type", "provider", "location", "owner", "columns"]
@@ -78,16 +79,16 @@ def _attr_struct() -> Column:
     return F.struct(*[F.col(c) for c in TRACKED])
 
 
-def table_history(table_listing: DataFrame) -> DataFrame:
-    """Versions per table: a version opens at the first run and whenever a tracked attribute changes.
-
-    Runs per table are few, so the per-table window is small; the shuffle is by table key.
-    """
+def _observations(table_listing: DataFrame) -> DataFrame:
+    """What each table looked like each time it was listed: one row per table and listing time."""
     rows = (inv.usable_listing(table_listing).select("database", "tableName", "information", "listed_at")
             .dropDuplicates(["database", "tableName", "listed_at"]))
-    t = tracked_fields(rows).select(*KEY, "listed_at", *TRACKED)
+    return tracked_fields(rows).select(*KEY, "listed_at", *TRACKED)
+
+
+def _versions(observations: DataFrame) -> DataFrame:
     w = Window.partitionBy(*KEY).orderBy("listed_at")
-    t = t.withColumn("_prev", F.lag(_attr_struct()).over(w))
+    t = observations.withColumn("_prev", F.lag(_attr_struct()).over(w))
     starts = t.filter(F.col("_prev").isNull() | (F.col("_prev") != _attr_struct()))
     w2 = Window.partitionBy(*KEY).orderBy("valid_from")
     v = starts.select(*KEY, F.col("listed_at").alias("valid_from"), *TRACKED)
@@ -96,86 +97,42 @@ def table_history(table_listing: DataFrame) -> DataFrame:
                     "type", "provider", "location", "owner")
 
 
-# --------------------------------------------------------------------------------------------
-# Saved history, updated run by run
-# --------------------------------------------------------------------------------------------
-
-HISTORY_COLUMNS = ["database", "tableName", "valid_from", "valid_to", "is_current", "type", "provider",
-                   "location", "owner"]
+def table_history(table_listing: DataFrame) -> DataFrame:
+    """Versions per table: a version opens at the first run and whenever a tracked attribute changes.
 
+    Runs per table are few, so the per-table window is small; the shuffle is by table key.
+    """
+    return _versions(_observations(table_listing))
 
-def _tracked_rows(table_listing: DataFrame) -> DataFrame:
-    rows = (inv.usable_listing(table_listing).select("database", "tableName", "information", "listed_at")
-            .dropDuplicates(["database", "tableName", "listed_at"]))
-    return tracked_fields(rows).select(*KEY, "listed_at", *TRACKED)
 
+# --------------------------------------------------------------------------------------------
+# Saved history, added to batch by batch
+# --------------------------------------------------------------------------------------------
 
-def _read_runs(spark, path: str, latest_only: bool) -> DataFrame | None:
-    from tableshift.session import path_exists
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    if latest_only:
-        last = df.agg(F.max("run")).first()[0]
-        df = df.filter(F.col("run") == last)
-    return df.drop("run")
+OBSERVATION_SCHEMA = ("database string, tableName string, listed_at timestamp_ntz, type string, provider string, "
+                      "location string, owner string, columns string")
 
 
 def upsert_history(table_listing: DataFrame, path: str) -> bool:
-    """Merge listing rows into the saved history at ``path``; returns whether anything changed.
+    """Add listing rows to the history saved at ``path``; returns whether any of them was new.
 
-    Layout: ``path/closed/run=<id>`` holds versions closed by a run (appended, never rewritten) and
-    ``path/current/run=<id>`` the open version of every table after that run, with the last listing
-    time seen. Only rows listed after a table's last seen time count, so rerunning a listing changes
-    nothing; the run id is the newest listing time merged, so a retried run overwrites its own
-    folders instead of adding to them.
+    Saved are the observations, from which :func:`read_history` derives the versions. Batches may
+    therefore come late, in any order, for other tables or with equal times. An observation that is
+    saved already is skipped, so a batch merged again changes nothing; saved files are never rewritten.
     """
-    spark = table_listing.sparkSession
-    rows = _tracked_rows(table_listing)
-    current = _read_runs(spark, f"{path}/current", latest_only=True)
-    if current is not None:
-        seen = current.select(*KEY, "last_seen")
-        rows = (rows.join(seen, KEY, "left")
-                .filter(F.col("last_seen").isNull() | (F.col("listed_at") > F.col("last_seen")))
-                .drop("last_seen"))
-    rows = rows.cache()
-    try:
-        newest = rows.agg(F.max("listed_at")).first()[0]
-        if newest is None:
-            return False
-        run_id = newest.strftime("%Y%m%dT%H%M%S%f")
-        touched = rows.select(*KEY).distinct()
-        seq = rows.withColumn("_open", F.lit(False))
-        if current is not None:
-            reopened = (current.join(touched, KEY, "left_semi")
-                        .select(*KEY, F.col("valid_from").alias("listed_at"), *TRACKED)
-                        .withColumn("_open", F.lit(True)))
-            seq = reopened.unionByName(seq)
-        w = Window.partitionBy(*KEY).orderBy("listed_at")
-        seq = seq.withColumns({"_prev": F.lag(_attr_struct()).over(w),
-                               "_last_seen": F.max("listed_at").over(Window.partitionBy(*KEY))})
-        starts = seq.filter(F.col("_prev").isNull() | (F.col("_prev") != _attr_struct()))
-        v = starts.select(*KEY, F.col("listed_at").alias("valid_from"), *TRACKED, "_last_seen")
-        v = v.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*KEY).orderBy("valid_from")))
-        closed = v.filter(F.col("valid_to").isNotNull()).select(
-            *KEY, "valid_from", "valid_to", F.lit(False).alias("is_current"), "type", "provider", "location", "owner")
-        opened = v.filter(F.col("valid_to").isNull()).select(
-            *KEY, "valid_from", *TRACKED, F.col("_last_seen").alias("last_seen"))
-        if current is not None:
-            opened = current.join(touched, KEY, "left_anti").select(*opened.columns).unionByName(opened)
-        closed.write.mode("overwrite").parquet(f"{path}/closed/run={run_id}")
-        opened.write.mode("overwrite").parquet(f"{path}/current/run={run_id}")
-        return True
-    finally:
-        rows.unpersist()
-
-
-def read_history(spark, path: str) -> DataFrame:
-    """The saved history: closed versions of every run and the open versions of the latest run."""
-    closed = _read_runs(spark, f"{path}/closed", latest_only=False)
-    current = _read_runs(spark, f"{path}/current", latest_only=True)
-    out = current.select(*KEY, "valid_from", F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-                         F.lit(True).alias("is_current"), "type", "provider", "location", "owner")
-    if closed is not None:
-        out = closed.select(*HISTORY_COLUMNS).unionByName(out)
-    return out.select(*HISTORY_COLUMNS)
+    from tableshift.session import path_exists
+    spark, rows = table_listing.sparkSession, _observations(table_listing)
+    started = path_exists(spark, path)
+    if started:
+        saved = spark.read.schema(OBSERVATION_SCHEMA).parquet(path).select(*KEY, "listed_at")
+        rows = rows.join(saved, [*KEY, "listed_at"], "left_anti").select(*rows.columns)
+    rows = materialize(rows, "new-observations")
+    changed = not rows.isEmpty()
+    if changed or not started:
+        rows.write.mode("append").parquet(path)
+    return changed
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Versions of every table over all batches saved at ``path``."""
+    return _versions(spark.read.schema(OBSERVATION_SCHEMA).parquet(path))
