@@ -4,7 +4,9 @@ Only suffixes that can begin a repeat are sorted. Winnowed anchors tell where th
 equal anchors. Neighbouring suffixes with one anchor travel as a single stretch of text, which holds their
 common parts once. Where a whole stretch occurs again, all its suffixes repeat. The other stretches are
 exchanged by anchor; each task sorts their suffixes, and the common prefix of neighbours in that order tells
-which begin a repeat.
+which begin a repeat. An anchor with very many different stretches, as a passage in many documents makes, would
+not fit in a task: its stretches are spread over all tasks, and what begins a suffix in several tasks is found by
+one hash from each.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.llm.winnowing import anchors, gathered, merged_spans
-from tableshift.llm.words import prefix_sums
+from tableshift.llm.words import prefix_sums, range_hash
 from tableshift.operators.joins import materialize
 from tableshift.sources.tables import read_table
 
@@ -25,18 +27,25 @@ from tableshift.sources.tables import read_table
 ANCHOR_BYTES = 64
 # Stretches sorted together, about 70 suffixes each.
 SORT_ROWS = 2000
+# Different stretches that an anchor may have for them to be sorted in one task.
+ANCHOR_ROWS = 500
 
 
-def repeats_in_order(texts: list[bytes], counts: list[int], length: int) -> list[tuple[int, int] | None]:
-    """For each text, the first and last of its first ``count`` suffixes that share ``length`` bytes with
-    another suffix of any text; None if none does."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    offset = np.cumsum([0, *map(len, texts)])[:-1]
+def suffix_places(texts: list[bytes], counts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row and, for the first ``count`` suffixes of each text, the number of the
+    text, the suffix's place in it and its place in those bytes."""
     count = np.array(counts)
     owner = np.repeat(np.arange(len(texts)), count)
     place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.frombuffer(b"".join(texts), np.uint8), owner, place, np.cumsum([0, *map(len, texts)])[owner] + place
+
+
+def repeats_in_order(texts: list[bytes], counts: list[int], length: int) -> list[tuple[int, int] | None]:
+    """For each text, the first and last of its first ``count`` suffixes that share ``length`` bytes with
+    another suffix of any text; None if none does."""
+    data, owner, place, start = suffix_places(texts, counts)
     suffixes = np.ones((len(owner), length + 1), np.uint8)  # a last 1 keeps zero bytes at the end significant
-    suffixes[:, :length] = np.lib.stride_tricks.sliding_window_view(data, length)[offset[owner] + place]
+    suffixes[:, :length] = np.lib.stride_tricks.sliding_window_view(data, length)[start]
     order = np.argsort(suffixes.view(f"S{length + 1}").ravel(), kind="stable")
     ranked = suffixes.view(f"S{length + 1}").ravel()[order]
     same = ranked[1:] == ranked[:-1]
@@ -77,29 +86,44 @@ def repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     whole = matched.join(twice, "stretch").select("doc_id", "first", (F.col("n") + length - 1).cast("long").alias("n"))
     # Anchors with several stretches, one of which occurs once: only a part of it may repeat.
     edges = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("uses").alias("least")).filter("kinds > 1 AND least = 1")
-    open_ = materialize(stretches.join(edges.select("anchor"), "anchor"), "open-stretches")
+    edges = edges.select("anchor", (F.col("kinds") > ANCHOR_ROWS).alias("crowded"))
+    open_ = materialize(stretches.join(edges, "anchor"), "open-stretches")
     groups = max(1, open_.count() // SORT_ROWS)
-    wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "n", "uses")).alias("stretches"))
+    wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "crowded", "first", "n", "uses")).alias("stretches"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text, parts in zip(batch["doc_id"], batch["text"], batch["stretches"]):
                 data = text.encode()
-                rows += [(p["anchor"] % groups, doc_id, p["first"], p["n"], p["uses"], data[p["first"]:p["first"] + p["n"] + length - 1]) for p in parts]
-            yield pd.DataFrame(rows, columns=["part", "doc_id", "first", "n", "uses", "bytes"])
+                for p in parts:
+                    part = p["anchor"] + (doc_id + p["first"] if p["crowded"] else 0)
+                    rows.append((part % groups, p["crowded"], doc_id, p["first"], p["n"], p["uses"], data[p["first"]:p["first"] + p["n"] + length - 1]))
+            yield pd.DataFrame(rows, columns=["part", "crowded", "doc_id", "first", "n", "uses", "bytes"])
 
     def sort(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         whole_ = part["bytes"].str.len() == part["n"] + length - 1
-        part = part[whole_].reset_index(drop=True)
+        part = part[whole_]
+        spread = part[part["crowded"]]
         ends = repeats_in_order(part["bytes"].tolist(), part["n"].tolist(), length) if len(part) else []
-        rows = [(d, f + e[0], e[1] - e[0] + length) for d, f, u, e in zip(part["doc_id"], part["first"], part["uses"], ends) if e and u == 1]
-        return pd.DataFrame(rows, columns=["doc_id", "first", "n"])
+        rows = [(d, f + e[0], e[1] - e[0] + length, 0) for d, f, u, e in zip(part["doc_id"], part["first"], part["uses"], ends) if e and u == 1]
+        sorted_ = pd.DataFrame(rows, columns=["doc_id", "first", "n", "start"])
+        if spread.empty:
+            return sorted_
+        data, owner, place, at = suffix_places(spread["bytes"].tolist(), spread["n"].tolist())
+        start, one = np.unique(range_hash(prefix_sums(data), at, at + length).view(np.int64), return_index=True)
+        first = spread["first"].to_numpy()[owner[one]] + place[one]
+        counted = pd.DataFrame({"doc_id": spread["doc_id"].to_numpy()[owner[one]], "first": first, "n": 0, "start": start})
+        return pd.concat([sorted_, counted]) if rows else counted
 
     # All suffixes of a stretch hold its anchor, so those from the first to the last repeat cover one span.
-    sliced = texts.join(wanted, "doc_id").mapInPandas(cut, "part long, doc_id long, first long, n int, uses long, bytes binary")
-    partly = sliced.groupBy("part").applyInPandas(sort, "doc_id long, first long, n long")
-    spans = whole.unionByName(partly).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "n"))).alias("spans"))
+    sliced = texts.join(wanted, "doc_id").mapInPandas(cut, "part long, crowded boolean, doc_id long, first long, n int, uses long, bytes binary")
+    partly = materialize(sliced.groupBy("part").applyInPandas(sort, "doc_id long, first long, n long, start long"), "sorted-suffixes")
+    # Rows without a length are suffixes of crowded anchors, one for each different start in a task.
+    counted = partly.filter("n = 0")
+    twice = counted.groupBy("start").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("start")
+    counted = counted.join(twice, "start").select("doc_id", "first", F.lit(length).cast("long").alias("n"))
+    spans = whole.unionByName(partly.filter("n > 0").drop("start")).unionByName(counted).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "n"))).alias("spans"))
     return spans.withColumn("spans", merged_spans("spans"))
 
 

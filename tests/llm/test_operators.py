@@ -65,6 +65,29 @@ def test_sorted_suffixes_match_brute_force():
         assert suffix_dedup.repeats_in_order(texts, counts, 6) == [(h[0], h[-1]) if h else None for h in hits]
 
 
+def test_passage_in_many_documents_is_not_sorted_in_one_task(spark, monkeypatch):
+    sort = suffix_dedup.repeats_in_order
+
+    def bounded(texts, counts, length):
+        assert len(texts) < 600  # two anchors have a stretch in nearly each of the 700 documents
+        return sort(texts, counts, length)
+
+    monkeypatch.setattr(suffix_dedup, "SORT_ROWS", 300)
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_ROWS", 100, raising=False)
+    monkeypatch.setattr(suffix_dedup, "repeats_in_order", bounded)
+    rng = np.random.default_rng(5)
+    passage, *around = ("".join(map(chr, rng.integers(97, 123, 300))) for _ in range(1401))  # made-up letters
+    rows = [(k, around[2 * k] + passage + around[2 * k + 1]) for k in range(700)]
+    rest = suffix_dedup.drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # A neighbouring letter may be the same in another document, and then repeats with the passage.
+    assert len(rest) == 700 and all(300 <= r["n_removed"] <= 310 and r["n_spans"] == 1 for r in rest)
+    seen = collections.Counter(t[k:k + 200] for _, t in rows for k in range(len(t) - 199))
+    for r in rest:
+        text = rows[r["doc_id"]][1]
+        hits = [k for k in range(len(text) - 199) if seen[text[k:k + 200]] > 1]
+        assert bytes(r["bytes"]).decode() == text[:hits[0]] + text[hits[-1] + 200:]
+
+
 def test_mixing_keeps_targets_and_repeats(spark, docs, empty):
     sizes = spark.createDataFrame([(k, "ab"[k % 5 > 0], 10 + k % 7) for k in range(500)], "row long, source string, size long")
     runs = []
