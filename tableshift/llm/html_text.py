@@ -4,13 +4,15 @@ Pages are sorted by host and URL path, so the page with the most similar address
 lines of both are aligned by their longest common subsequence, and lines that both have (menus, notices,
 adverts, footers) are deleted. An article element shows its own bounds, so its lines stay even if another
 page repeats them; and elements that name themselves as a menu, advert, form or the like go in any case,
-which also covers a host with a single page.
+which also covers a host with a single page. A copy shares the main text too, so a page without an article
+element is compared with the nearest page that is no copy of it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,6 +37,8 @@ BOILERPLATE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "comments", "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar",
                "social", "sponsored", "subscribe", "toolbar", "widget"}
+# Part of the characters of two copies of a page that may differ, as a date or a counter does.
+COPY_DIFFERENCE = 0.05
 
 
 def _is_boilerplate(name: str, attributes: str, in_main: bool) -> bool:
@@ -107,6 +111,20 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
+def is_copy(a: list[tuple[str, bool]], b: list[tuple[str, bool]]) -> bool:
+    """Whether two pages have the same lines, but for a small part of the characters of each."""
+    if a is b or a == b:
+        return True
+    lines, others = Counter(line for line, _ in a), Counter(line for line, _ in b)
+    return all(sum(len(line) * n for line, n in (x - y).items()) <= COPY_DIFFERENCE * sum(len(line) * n for line, n in x.items())
+               for x, y in ((lines, others), (others, lines)))
+
+
+def shows_boilerplate(page: list[tuple[str, bool]], near: list[tuple[str, bool]]) -> bool:
+    """Whether the lines that a page shares with a near one can be deleted without its main text."""
+    return any(inside for _, inside in page) or not is_copy(page, near)
+
+
 def main_text(page: list[tuple[str, bool]], near: list[tuple[str, bool]]) -> str:
     """Text of a page without the lines it shares with a near page outside its own article."""
     around = [k for k, (_, inside) in enumerate(page) if not inside]
@@ -119,30 +137,40 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of each row of ``pages`` (page_id, url, html).
 
     The neighbour of a page is the one before it by host, path and page_id; the first page of a task takes
-    the one after it. Pages without a URL are compared with each other. Null or empty html gives an
-    empty text; repeated pages each get their text; other columns are ignored.
+    the one after it. Copies of a page without an article element are passed over, and where a host has
+    nothing else, all lines stay. Pages without a URL are compared with each other. Null or empty html gives
+    an empty text; repeated pages each get their text; other columns are ignored.
     """
     address = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 2)
     keyed = pages.select("page_id", "url", "html", F.lower(address).alias("host"), path.alias("path"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before, waiting = (None, []), None
+        # Of the host at hand: the page before, the last one that is no copy of it, and pages still without a neighbour.
+        at, before, other, waiting = None, None, None, []
         for batch in batches:
             rows = []
             for page_id, url, page, host, _ in batch.itertuples(index=False):
                 lines = text_lines(page or "")
-                if waiting:  # the first page of a host in this task
-                    rows.append((*waiting[1:3], main_text(waiting[3], lines if waiting[0] == host else [])))
-                    waiting = None
-                if before[0] == host:
-                    rows.append((page_id, url, main_text(lines, before[1])))
+                if host != at:
+                    rows += [(*w[:2], main_text(w[2], [])) for w in waiting]
+                    at, before, other, waiting = host, None, None, []
+                if lines == before:
+                    lines = before  # many waiting copies take the memory of one
+                if waiting and shows_boilerplate(waiting[-1][2], lines):
+                    rows += [(*w[:2], main_text(w[2], lines if shows_boilerplate(w[2], lines) else [])) for w in waiting]
+                    waiting = []
+                near = next((p for p in (before, other) if p is not None and shows_boilerplate(lines, p)), None)
+                if near is None:
+                    waiting.append((page_id, url, lines))
                 else:
-                    waiting = (host, page_id, url, lines)
-                before = (host, lines)
+                    rows.append((page_id, url, main_text(lines, near)))
+                if before is not None and not is_copy(lines, before):
+                    other = before
+                before = lines
             yield pd.DataFrame(rows, columns=["page_id", "url", "text"])
         if waiting:
-            yield pd.DataFrame([(*waiting[1:3], main_text(waiting[3], []))], columns=["page_id", "url", "text"])
+            yield pd.DataFrame([(*w[:2], main_text(w[2], [])) for w in waiting], columns=["page_id", "url", "text"])
 
     sorted_ = keyed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
     return sorted_.mapInPandas(extract, "page_id long, url string, text string")

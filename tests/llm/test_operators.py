@@ -146,6 +146,18 @@ def test_page_text_drops_what_pages_share(spark):
     assert found == {1: "word one", 2: "two", 3: "", 4: "all text"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div>Menu</div><p>" + "some long text " * 20 + "</p><p>{}</p>"
+    text = ("some long text " * 20).strip()
+    rows = [(1, "http://copies/a", page.format("")), (2, "http://copies/a?ref=x", page.format("")), (2, "http://copies/a?ref=x", page.format("")),
+            (3, "http://more/a", page.format("1 view")), (4, "http://more/a?ref=x", page.format("2 views")), (5, "http://more/b", "<div>Menu</div><p>other</p>"),
+            (6, "http://more/c", page.format("")), (7, "http://more/c?ref=x", page.format(""))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = sorted((r["page_id"], r["text"]) for r in html_text.extract_main_text(pages).collect())
+    assert found == [(1, f"Menu {text}"), (2, f"Menu {text}"), (2, f"Menu {text}"), (3, f"{text} 1 view"), (4, f"{text} 2 views"),
+                     (5, "other"), (6, text), (7, text)]
+
+
 def test_reply_trees(spark):
     # A made-up tree: 1 -> 2 -> (3, 4 -> 5), an answer to a missing message and a ring.
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "a", 1.0), (1, 3, 2, "user", "b", 9.0), (1, 4, 2, None, None, None),
