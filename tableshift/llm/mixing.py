@@ -5,7 +5,8 @@ shards with a fixed number of slots. Every shard draws how many of its slots eac
 multinomial distribution; the slots of a source are numbered through all shards, and a pseudorandom
 permutation of the source's blocks, a new one for each repetition, says which block a slot holds. Blocks
 then meet the documents they cut through in a join on (source, block). Only counts per source reach the
-driver. Everything follows from the seed, so reruns agree.
+driver. Documents stand in the streams by a hash of their content, wherever they lie in the input. So
+everything follows from the documents and the seed, and reruns agree.
 """
 
 from __future__ import annotations
@@ -41,6 +42,11 @@ def default_weights(n: int) -> list[float]:
     return [1.0 + k % 3 for k in range(n)]
 
 
+def content_hash() -> Column:
+    """Place of a document among the others of its source; only equal documents share one."""
+    return F.xxhash64("doc_id", "text")
+
+
 def share_out(sizes: list[int], weights: list[float], max_repeats: float = MAX_REPEATS) -> list[float]:
     """Split the total of ``sizes`` by weight, no source above ``max_repeats`` times its size.
 
@@ -79,11 +85,11 @@ def _starts(sizes: DataFrame, rows: int) -> DataFrame:
     third of all documents is spread over many tasks.
     """
     chunks = max(64, rows // CHUNK_ROWS)
-    dealt = sizes.withColumn("chunk", F.pmod(F.xxhash64("row"), F.lit(chunks)))
+    dealt = sizes.withColumn("chunk", F.pmod(F.xxhash64("place"), F.lit(chunks)))
     total = dealt.groupBy("source_no", "chunk").agg(F.sum("size").alias("in_chunk"))
     before = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     total = total.select("source_no", "chunk", F.coalesce(F.sum("in_chunk").over(before), F.lit(0)).alias("chunk_start"))
-    within = Window.partitionBy("source_no", "chunk").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_no", "chunk").orderBy("place", "row").rowsBetween(Window.unboundedPreceding, -1)
     return (dealt.withColumn("in_start", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(total, ["source_no", "chunk"])
             .withColumn("start", F.col("chunk_start") + F.col("in_start")).drop("chunk", "chunk_start", "in_start"))
@@ -149,7 +155,8 @@ def mix_plan(sizes: DataFrame, weights=default_weights, block_words: int = BLOCK
              seed: int = 17) -> tuple[DataFrame, DataFrame]:
     """Say which words of which documents make up the mix.
 
-    ``sizes`` has row (unique), source and size (words). ``weights`` gives one weight per source from
+    ``sizes`` has row (unique), source and size (words), and may have place, by which documents are put in
+    order before row. ``weights`` gives one weight per source from
     their number, sources ordered by code point with null last. Sources are few: one row each goes to the
     driver. Returns the sources (source, source_no, source_size, target) and the pieces of the mix: shard,
     repeat, block, row, first_word and n_words. Documents without words have no piece; without any words
@@ -164,7 +171,7 @@ def mix_plan(sizes: DataFrame, weights=default_weights, block_words: int = BLOCK
                                     "source string, source_no int, source_size long, target double")
     numbered = (sizes.filter("size > 0")
                 .join(F.broadcast(sources.select(F.col("source").alias("of"), "source_no")), F.col("source").eqNullSafe(F.col("of")))
-                .select("row", "source_no", "size"))
+                .select("row", "source_no", "size", F.col("place" if "place" in sizes.columns else "row").alias("place")))
     placed = _starts(numbered, sum(r["rows"] for r in found))
     b = F.lit(block_words)
     cut = (placed.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
@@ -186,7 +193,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     ``docs`` has doc_id, text and source; n_chars, if there, is counted anew. Other columns are copied.
     """
     keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
-    sizes = keyed.select(F.col("_row").alias("row"), "source", count_words(F.col("text")).alias("size"))
+    sizes = keyed.select(F.col("_row").alias("row"), "source", content_hash().alias("place"), count_words(F.col("text")).alias("size"))
     _, pieces = mix_plan(materialize(sizes, "mix-sizes"), **options)
     taken = pieces.groupBy(F.col("row").alias("_row"), "repeat").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_pieces"))
@@ -213,7 +220,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents, sources weighing 1, 2, 3 in turn: the words taken from each document."""
     docs = read_table(spark, root, "documents")
-    sizes = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+    sizes = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", content_hash().alias("place"),
                                     count_words(F.col("text")).alias("size")), "mix-sizes")
     sources, pieces = mix_plan(sizes)
     taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))

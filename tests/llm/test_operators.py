@@ -105,6 +105,13 @@ def test_mixing_keeps_targets_and_repeats(spark, docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_mix_does_not_depend_on_the_order_of_the_input(spark):
+    rows = [(k, " ".join(WORDS[k % 300:k % 300 + 10 + k % 7]), "ab"[k % 5 > 0]) for k in range(500)]
+    mixes = [sorted(map(tuple, mixing.mix_documents(spark.createDataFrame(r, "doc_id long, text string, source string").coalesce(n),
+                                                    block_words=64, shard_slots=8).collect())) for r, n in ((rows, 1), (rows[::-1], 3))]
+    assert mixes[0] == mixes[1]
+
+
 def test_targets_and_permutation():
     assert mixing.share_out([100, 10, 0], [1, 3, 1]) == [80.0, 30.0, 0.0]
     for n in (1, 2, 7, 1000):
