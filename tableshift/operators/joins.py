@@ -58,6 +58,23 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return out.drop("_salt") if how in ("left_semi", "left_anti") else out.drop(salted_big["_salt"]).drop("_salt")
 
 
+# A key with more than one row in this many counts as hot, so that there are never more hot keys than this.
+HOT_SHARE = 1000
+
+
+def join_hot(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a ``table`` of any size that has each ``key`` once, however many rows share a key.
+
+    The few hot keys and their entries in the table are broadcast, at most :data:`HOT_SHARE` of each. All
+    other rows shuffle by key. ``rows`` is read several times and should be a written table.
+    """
+    total = rows.count()
+    hot = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") * HOT_SHARE > total).select(key), "hot-keys")
+    few = F.broadcast(table.join(F.broadcast(hot), key, "left_semi"))
+    busy = rows.join(F.broadcast(hot), key, "left_semi").join(few, key, how)
+    return busy.unionByName(rows.join(F.broadcast(hot), key, "left_anti").join(table, key, how))
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Compute a frame that several branches of a plan reuse, once.
 

@@ -11,12 +11,6 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = [
-    "schema_listing", "table_listing", "dest_listing", "data_files", "ext_locations", "memberships",
-    "grant_log", "dest_grant_log", "ownership_log", "access_requests", "move_attempts", "legacy_ledger",
-]
-
-
 def data_root() -> Path:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR (no default)."""
     return Path(os.environ["TEST_DATA_DIR"])
@@ -51,10 +45,8 @@ def spark_rows(df) -> Counter:
 def duckdb_rows(sql: str, folder: Path) -> tuple[list[str], Counter]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        p = folder / f"{t}.parquet"
-        if p.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for p in folder.glob("*.parquet"):
+        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
     rel = con.sql(sql)
     cols = rel.columns
     rows = Counter(tuple(norm(x) for x in r) for r in rel.fetchall())
