@@ -4,9 +4,9 @@ This module is where migration changes catalogs and table storage. Every mover f
 discipline:
 
 * A dry run writes nothing (callers skip this module entirely).
-* Copies go to a staged table first; the stage is compared with its source as a multiset of rows
-  (``exceptAll`` both ways, which keeps duplicates and treats NULLs as equal) before any existing
-  destination is dropped and the stage renamed. If the swap fails the stage is kept.
+* Copies go to a staged table first; the stage is compared with its source as a multiset of rows, by
+  fingerprints that need no shuffle of the rows, before any existing destination is dropped and the stage
+  renamed. If the swap fails the stage is kept.
 * A source is never changed or dropped.
 * One failing table does not stop the others: each is reported as ``Complete`` or the first 200
   characters of its error.
@@ -31,7 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableshift.functions.declared import declared_partitions, declared_schema, storage_options
 from tableshift.functions.names import quote_ident_py
+from tableshift.operators.fingerprints import fingerprint
 from tableshift.sources.files import is_readable_format, path_scan
 from tableshift.sources.tables import SCHEMAS
 
@@ -96,7 +98,8 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def copies_equal(a: DataFrame, b: DataFrame) -> bool:
-    return multiset_difference(a, b).isEmpty()
+    """Whether both frames hold the same rows equally often, compared by column name."""
+    return fingerprint(a) == fingerprint(b.select(*[quote_ident_py(c) for c in a.columns]))
 
 
 def _partition_columns(spark: SparkSession, name: str) -> list[str]:
@@ -124,38 +127,55 @@ def _stage_name(dest: str) -> str:
 def _verify_and_swap(spark: SparkSession, src: DataFrame, stage: str, dest: str, parts: list[str]) -> int:
     if parts:
         spark.sql(f"ALTER TABLE {stage} RECOVER PARTITIONS")
-    staged = spark.table(stage)
-    if not copies_equal(src, staged):
+    copied = fingerprint(spark.table(stage).select(*[quote_ident_py(c) for c in src.columns]))
+    if copied != fingerprint(src):
         raise RuntimeError(f"copy of {dest} differs from its source; staged copy kept as {stage}")
-    n = staged.count()
     spark.sql(f"DROP TABLE IF EXISTS {dest}")
     spark.sql(f"ALTER TABLE {stage} RENAME TO {dest}")
     if parts:
         spark.sql(f"ALTER TABLE {dest} RECOVER PARTITIONS")
-    return n
+    return copied.n_rows
 
 
 def clone_path(spark: SparkSession, provider: str, location: str, dest: str,
-               partition_columns: Iterable[str] = (), schema=None) -> int:
-    """Copy files read by format and path into a managed table (converting to Parquet)."""
+               partition_columns: Iterable[str] = (), schema=None, information: str | None = None) -> int:
+    """Copy files read by format and path into a managed table (converting to Parquet).
+
+    ``information`` is the source table's description; the schema, partition columns and storage options
+    it declares are used where they are not given. CSV and JSON files hold no types, so without
+    any schema they are refused instead of being copied with guessed ones.
+    """
     if not is_readable_format(provider):
         raise ValueError(f"UNSUPPORTED format {provider!r}")
-    src = path_scan(spark, provider, location, schema=schema)
-    parts = list(partition_columns)
+    schema = schema or declared_schema(information)
+    if schema is None and provider.lower() in ("csv", "json"):
+        raise ValueError(f"{provider} files need a declared schema")
+    parts = list(partition_columns) or declared_partitions(information)
+    src = path_scan(spark, provider, location, schema=schema, options=storage_options(information))
     stage = _stage_name(dest)
     src.write.partitionBy(*parts).saveAsTable(stage)
-    return _verify_and_swap(spark, path_scan(spark, provider, location, schema=schema), stage, dest, parts)
+    return _verify_and_swap(spark, src, stage, dest, parts)
 
 
-def register_external(spark: SparkSession, dest: str, provider: str, location: str) -> bool:
+def register_external(spark: SparkSession, dest: str, provider: str, location: str, information: str | None = None) -> bool:
     """Expose files at ``location`` as table ``dest`` without copying; nothing if it exists.
 
+    The table gets the schema, partition columns and storage options that ``information``, the source
+    table's description, declares. Without it they are guessed from the files.
     Partitions are discovered so that a registered partitioned table is not empty.
     Returns whether a table was created.
     """
     if spark.catalog.tableExists(dest):
         return False
-    spark.catalog.createTable(dest, path=location, source=provider)
+    schema = declared_schema(information)
+    if schema is None:
+        spark.catalog.createTable(dest, path=location, source=provider)
+    else:
+        options = ", ".join(f"'{_sql_str(k)}' '{_sql_str(v)}'" for k, v in storage_options(information).items())
+        parts = ", ".join(map(quote_ident_py, declared_partitions(information)))
+        spark.sql(f"CREATE TABLE {dest} ({schema.toDDL()}) USING {quote_ident_py(provider)}"
+                  + (f" OPTIONS ({options})" if options else "") + (f" PARTITIONED BY ({parts})" if parts else "")
+                  + f" LOCATION '{_sql_str(location)}'")
     if _partition_columns(spark, dest):
         spark.sql(f"ALTER TABLE {dest} RECOVER PARTITIONS")
     return True
@@ -165,7 +185,8 @@ def externalize_table(spark: SparkSession, name: str, dest: str, location: str)
     """Copy managed table ``name`` to an external table ``dest`` whose files live at ``location``.
 
     The copy is verified before ``dest`` is replaced. The managed source is left as it is, so
-    repointing its location in place (which would still delete files on drop) never happens.
+    repointing its location in place (which would still delete files on drop) never happens. To give the
+    copy the name of the source, see :func:`swap_names`.
     """
     src = spark.table(name)
     parts = _partition_columns(spark, name)
@@ -174,6 +195,19 @@ def externalize_table(spark: SparkSession, name: str, dest: str, location: str)
     return _verify_and_swap(spark, src, stage, dest, parts)
 
 
+def swap_names(spark: SparkSession, managed: str, external: str, aside: str) -> None:
+    """Give the ``external`` table the name of the ``managed`` one, which is kept under the name ``aside``.
+
+    If the second renaming fails, the first is undone.
+    """
+    spark.sql(f"ALTER TABLE {managed} RENAME TO {aside}")
+    try:
+        spark.sql(f"ALTER TABLE {external} RENAME TO {managed}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {aside} RENAME TO {managed}")
+        raise
+
+
 # --------------------------------------------------------------------------------------------
 # Plans
 # --------------------------------------------------------------------------------------------
@@ -247,8 +281,10 @@ def migrate(plan: DataFrame, dest_catalog: str = "modern", source_catalog: str =
     spark = plan.sparkSession
     external_root = external_root or _permanent_root(spark)
     run_id, logging = run_id or "run-" + uuid.uuid4().hex[:12], threading.Lock()
-    cols = ["database", "tableName", "route", "provider", "location", "status"]
-    todo = plan.filter(F.col("status") == "DRY_RUN").select(*cols)
+    # Only tables read by path need their description, for the schema that it declares.
+    information = F.when(F.col("route").isin("REGISTER", "CLONE_PATH"), F.col("information")) if "information" in plan.columns else F.lit(None)
+    todo = plan.filter(F.col("status") == "DRY_RUN").select(
+        "database", "tableName", "route", "provider", "location", information.cast("string").alias("information"))
 
     def move(r) -> tuple:
         src = physical_name(source_catalog, r.database, r.tableName)
@@ -261,10 +297,10 @@ def migrate(plan: DataFrame, dest_catalog: str = "modern", source_catalog: str =
             if r.route == "EXTERNALIZE":
                 return externalize_table(spark, src, dest, f"{external_root}/{r.database}/{r.tableName}")
             if r.route == "REGISTER":
-                register_external(spark, dest, r.provider, r.location)
+                register_external(spark, dest, r.provider, r.location, r.information)
                 return None
             if r.route == "CLONE_PATH":
-                return clone_path(spark, r.provider, r.location, dest)
+                return clone_path(spark, r.provider, r.location, dest, information=r.information)
             raise ValueError(f"unknown route {r.route}")
 
         status, n, start, end = _timed(run)
@@ -334,20 +370,23 @@ def clone_paths(plan: DataFrame, dest_catalog: str = "modern") -> DataFrame:
 
     def work(r):
         ensure_database(spark, dest_catalog, r.database)
-        parts = getattr(r, "partition_columns", None) or []
-        clone_path(spark, r.provider, r.location, physical_name(dest_catalog, r.database, r.tableName), parts)
+        clone_path(spark, r.provider, r.location, physical_name(dest_catalog, r.database, r.tableName), information=r.information)
 
     return _simple_report(plan, F.col("action") == "COPY", work).unionByName(unsupported)
 
 
 def externalize_tables(plan: DataFrame, catalog: str = "legacy", external_root: str | None = None) -> DataFrame:
+    """Turn each managed table into an external one of the same name; the managed one stays as ``<name>__managed``."""
     spark = plan.sparkSession
     external_root = external_root or _permanent_root(spark)
 
     def work(r):
         name = physical_name(catalog, r.database, r.tableName)
         ext = physical_name(catalog, r.database, r.tableName + "__external")
+        if spark.catalog.getTable(name).tableType != "MANAGED":
+            raise RuntimeError(f"{name} is not managed; it is left as it is")
         externalize_table(spark, name, ext, f"{external_root}/{r.database}/{r.tableName}")
+        swap_names(spark, name, ext, physical_name(catalog, r.database, r.tableName + "__managed"))
 
     return _simple_report(plan, F.lit(True), work)
 

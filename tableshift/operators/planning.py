@@ -111,12 +111,12 @@ def clone_managed_plan(tables_with_info: DataFrame, dest_listing: DataFrame,
 def clone_path_plan(tables: DataFrame) -> DataFrame:
     """External tables to copy by path: COPY when Spark reads the format faithfully, else UNSUPPORTED.
 
-    With the description text present, ``partition_columns`` is added so copies keep partitioning.
+    The description text is kept if present: copies take their schema and partitioning from it.
     """
     ext = tables.filter(F.col("type") == "EXTERNAL")
     action = (F.when(~F.col("provider_uncertain") & readable_by_path(F.col("provider")), F.lit("COPY"))
               .otherwise(F.lit("UNSUPPORTED")))
-    extra = [L.partition_columns("information").alias("partition_columns")] if "information" in ext.columns else []
+    extra = ["information"] if "information" in ext.columns else []
     return ext.select("database", "tableName", "provider", "location", action.alias("action"), *extra)
 
 
