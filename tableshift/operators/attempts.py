@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.operators import planning as plan
@@ -15,7 +17,7 @@ def real_attempts(move_attempts: DataFrame) -> DataFrame:
     return move_attempts.filter(~F.col("dry_run"))
 
 
-def status_of(error) -> F.Column:
+def status_of(error) -> Column:
     e = F.col(error) if isinstance(error, str) else error
     return (F.when(e == "Complete", F.lit("Complete")).when(e.isNull(), F.lit("INCOMPLETE"))
             .otherwise(F.lit("FAILED")))
@@ -40,6 +42,24 @@ def status_report(move_attempts: DataFrame) -> DataFrame:
                     F.col("attempts").cast("bigint").alias("attempts"))
 
 
+def failure_causes(move_attempts: DataFrame) -> DataFrame:
+    """Failed tables by cause: how many, by which routes, and when the last of them failed.
+
+    Errors that differ only in the table they name have one cause. It is the error's words with '?' for every one that holds
+    the name of the table or its schema.
+    """
+    last = F.max_by(F.struct("route", "error", "started_at"), F.struct("started_at", "attempt_id"))
+    failed = real_attempts(move_attempts).groupBy(*KEY).agg(last.alias("_l")).select(*KEY, "_l.*").filter(status_of("error") == "FAILED")
+    words = F.filter(F.split("error", r"[ \t\r\n]+"), lambda w: w != "")
+
+    def names_table(word: Column) -> Column:
+        return F.coalesce(reduce(Column.__or__, [(F.col(k) != "") & F.contains(word, F.col(k)) for k in KEY]), F.lit(False))
+
+    cause = F.array_join(F.transform(words, lambda w: F.when(names_table(w), F.lit("?")).otherwise(w)), " ")
+    return failed.groupBy(cause.alias("cause")).agg(
+        F.count(F.lit(1)).alias("n_tables"), F.sort_array(F.collect_set("route")).alias("routes"), F.max("started_at").alias("last_at"))
+
+
 def worklist(tables: DataFrame, root_prefix: str = "hdfs:/warehouse/") -> DataFrame:
     """Inventory tables that need moving (in-place route other than SKIP)."""
     return (plan.route_tables(tables, root_prefix, "in_place").filter(F.col("route") != "SKIP")

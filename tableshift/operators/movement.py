@@ -27,6 +27,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,9 +66,26 @@ def _sql_str(s: str) -> str:
 # --------------------------------------------------------------------------------------------
 
 def save_snapshot(df: DataFrame, name: str, enabled: bool = False) -> None:
-    """Overwrite a saved inventory table when ``enabled``."""
-    if enabled:
+    """Overwrite a saved inventory table when ``enabled``.
+
+    Where the catalog no longer knows a table whose folder is still there, the rows go to a fresh folder.
+    """
+    if not enabled:
+        return
+    try:
         df.write.mode("overwrite").saveAsTable(name)
+    except AnalysisException as e:
+        if e.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        df.write.mode("overwrite").option("path", _permanent_root(df.sparkSession)).saveAsTable(name)
+
+
+def save_rows(df: DataFrame, name: str, path: str | None = None) -> None:
+    """Keep the rows of one run: written to ``path`` if given, else as table ``name`` in place of the last run's."""
+    if path:
+        df.write.parquet(path)
+    else:
+        save_snapshot(df, name, enabled=True)
 
 
 def create_partitioned_table(spark: SparkSession, name: str, schema: T.StructType, by: list[str],
@@ -316,6 +334,48 @@ def migrate(plan: DataFrame, dest_catalog: str = "modern", source_catalog: str =
             .withColumn("status", F.coalesce("_outcome", "status")).drop("_outcome"))
 
 
+RETIRED_SCHEMA = "database string, tableName string, error string, dest_type string, source_rows long, dest_rows long, equal boolean"
+
+
+def retire_sources(moved: DataFrame, source_catalog: str = "legacy", dest_catalog: str = "modern", parallelism: int = 4) -> DataFrame:
+    """Drop the source of every moved table (database, tableName) once its destination is proven equal.
+
+    Equal means the same column names and types, partition columns and rows. A source whose destination differs
+    or keeps files inside a managed source's folder stays. Returns one row per table: error (Complete or the first 200
+    characters), dest_type, source_rows, and dest_rows and equal as read from the destination after the drop.
+    """
+    spark = moved.sparkSession
+
+    def state(name: str) -> tuple:
+        table = spark.table(name)
+        return {f.name: f.dataType for f in table.schema}, _partition_columns(spark, name), fingerprint(table.select(*sorted(map(quote_ident_py, table.columns))))
+
+    def folder(name: str) -> str:
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").collect()
+        return rows[-1]["data_type"].rstrip("/") + "/"
+
+    def retire(r) -> tuple:
+        source, dest = (physical_name(c, r.database, r.tableName) for c in (source_catalog, dest_catalog))
+        found: dict = {}
+
+        def run() -> None:
+            before = found["before"] = state(source)
+            if state(dest) != before:
+                raise RuntimeError(f"{dest} differs from its source, which is kept")
+            if spark.catalog.getTable(source).tableType == "MANAGED" and folder(dest).startswith(folder(source)):
+                raise RuntimeError(f"{dest} lies in the folder of its source, which is kept")
+            spark.sql(f"DROP TABLE {source}")
+            spark.catalog.refreshTable(dest)
+
+        error = _timed(run)[0]
+        status, _, _, _ = _timed(lambda: found.update(after=state(dest), type=spark.catalog.getTable(dest).tableType))
+        before, after = found.get("before"), found.get("after")
+        return (r.database, r.tableName, error if error != COMPLETE else status, found.get("type"), before and before[2].n_rows,
+                after and after[2].n_rows, None if None in (before, after) else before == after)
+
+    return _for_each(spark, moved.select("database", "tableName").toLocalIterator(), retire, parallelism, RETIRED_SCHEMA)
+
+
 def record_attempts(report: DataFrame, attempt_log: str, run_id: str, dry_run: bool = False) -> None:
     """Append one attempt row per reported table (same columns as the attempt log)."""
     spark = report.sparkSession
@@ -329,10 +389,10 @@ def record_attempts(report: DataFrame, attempt_log: str, run_id: str, dry_run: b
     rows.select(*[f.name for f in SCHEMAS["move_attempts"].fields]).write.mode("append").saveAsTable(attempt_log)
 
 
-def _simple_report(plan: DataFrame, action_filter, work, keys=("database", "tableName"),
-                   parallelism: int = 4) -> DataFrame:
-    spark = plan.sparkSession
-    todo = plan.filter(action_filter)
+def create_report(todo: DataFrame, work: Callable[[object], object], keys=("database", "tableName"),
+                  parallelism: int = 4) -> DataFrame:
+    """Do ``work`` for every row; return its ``keys`` and ``error``: Complete or the first 200 characters of what went wrong."""
+    spark = todo.sparkSession
 
     def one(r) -> tuple:
         status, _, _, _ = _timed(lambda: work(r))
@@ -349,7 +409,7 @@ def register_tables(plan: DataFrame, dest_catalog: str = "modern") -> DataFrame:
         ensure_database(spark, dest_catalog, r.database)
         register_external(spark, physical_name(dest_catalog, r.database, r.tableName), r.provider, r.location)
 
-    return _simple_report(plan, F.col("action") == "CREATE", work)
+    return create_report(plan.filter(F.col("action") == "CREATE"), work)
 
 
 def clone_tables(plan: DataFrame, dest_catalog: str = "modern", source_catalog: str = "legacy") -> DataFrame:
@@ -360,7 +420,7 @@ def clone_tables(plan: DataFrame, dest_catalog: str = "modern", source_catalog:
         clone_table(spark, physical_name(source_catalog, r.database, r.tableName),
                     physical_name(dest_catalog, r.database, r.tableName), r.partition_columns)
 
-    return _simple_report(plan, F.lit(True), work)
+    return create_report(plan, work)
 
 
 def clone_paths(plan: DataFrame, dest_catalog: str = "modern") -> DataFrame:
@@ -372,7 +432,7 @@ def clone_paths(plan: DataFrame, dest_catalog: str = "modern") -> DataFrame:
         ensure_database(spark, dest_catalog, r.database)
         clone_path(spark, r.provider, r.location, physical_name(dest_catalog, r.database, r.tableName), information=r.information)
 
-    return _simple_report(plan, F.col("action") == "COPY", work).unionByName(unsupported)
+    return create_report(plan.filter(F.col("action") == "COPY"), work).unionByName(unsupported)
 
 
 def externalize_tables(plan: DataFrame, catalog: str = "legacy", external_root: str | None = None) -> DataFrame:
@@ -388,14 +448,14 @@ def externalize_tables(plan: DataFrame, catalog: str = "legacy", external_root:
         externalize_table(spark, name, ext, f"{external_root}/{r.database}/{r.tableName}")
         swap_names(spark, name, ext, physical_name(catalog, r.database, r.tableName + "__managed"))
 
-    return _simple_report(plan, F.lit(True), work)
+    return create_report(plan, work)
 
 
 def create_schemas(plan: DataFrame) -> DataFrame:
     spark = plan.sparkSession
-    return _simple_report(plan, F.col("action") == "CREATE",
-                          lambda r: ensure_database(spark, r.catalog_name, r.database_name),
-                          keys=("catalog_name", "database_name"))
+    return create_report(plan.filter(F.col("action") == "CREATE"),
+                         lambda r: ensure_database(spark, r.catalog_name, r.database_name),
+                         keys=("catalog_name", "database_name"))
 
 
 def create_locations(plan: DataFrame) -> DataFrame:
@@ -407,7 +467,7 @@ def create_locations(plan: DataFrame) -> DataFrame:
         spark.sql(f"CREATE EXTERNAL LOCATION IF NOT EXISTS {quote_ident_py(r.database_name)} "
                   f"URL '{_sql_str(r.database_location)}' WITH (STORAGE CREDENTIAL {quote_ident_py(r.credential)})")
 
-    return _simple_report(plan, F.col("action") == "CREATE", work, keys=("database_name", "database_location"))
+    return create_report(plan.filter(F.col("action") == "CREATE"), work, keys=("database_name", "database_location"))
 
 
 def apply_sync(actions: DataFrame, dest_catalog: str = "modern") -> DataFrame:
@@ -433,7 +493,7 @@ def apply_sync(actions: DataFrame, dest_catalog: str = "modern") -> DataFrame:
             return
         register_external(spark, dest, r.provider, r.source_location)
 
-    return _simple_report(actions, F.col("action").isin("CREATE", "UPDATE"), work)
+    return create_report(actions.filter(F.col("action").isin("CREATE", "UPDATE")), work)
 
 
 def apply_statements(plan: DataFrame, keys: list[str], statement: str = "statement") -> DataFrame:
@@ -443,5 +503,4 @@ def apply_statements(plan: DataFrame, keys: list[str], statement: str = "stateme
     are reported as failures, row by row, and the run continues.
     """
     spark = plan.sparkSession
-    return _simple_report(plan.select(*keys, statement), F.lit(True),
-                          lambda r: spark.sql(getattr(r, statement)), keys=tuple(keys))
+    return create_report(plan.select(*keys, statement), lambda r: spark.sql(getattr(r, statement)), keys=tuple(keys))

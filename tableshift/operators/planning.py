@@ -19,17 +19,19 @@ from tableshift.sources.files import READABLE_FORMATS
 ROUTES = ("CLONE_TABLE", "EXTERNALIZE", "REGISTER", "CLONE_PATH", "SKIP")
 
 
-def route_column(root_prefix: str = "hdfs:/warehouse/", prefer: str = "in_place") -> Column:
+def route_column(root_prefix: str = "hdfs:/warehouse/", prefer: str = "in_place", copy_formats: Iterable[str] = ()) -> Column:
     """Route of a table from its type and location.
 
     ``in_place`` keeps data where it is when it can: managed tables under the root are cloned,
     managed tables elsewhere are turned external, external tables are registered. ``copy`` copies
-    everything into managed tables. Views are skipped either way.
+    everything into managed tables. Views are skipped either way. External tables of ``copy_formats`` (lower case)
+    are always copied, which turns them into Parquet.
     """
     t = F.col("type")
     if prefer == "in_place":
         return (F.when((t == "MANAGED") & F.col("location").startswith(root_prefix), F.lit("CLONE_TABLE"))
                 .when(t == "MANAGED", F.lit("EXTERNALIZE"))
+                .when((t == "EXTERNAL") & F.lower("provider").isin(*copy_formats), F.lit("CLONE_PATH"))
                 .when(t == "EXTERNAL", F.lit("REGISTER"))
                 .otherwise(F.lit("SKIP")))
     if prefer == "copy":
@@ -40,8 +42,8 @@ def route_column(root_prefix: str = "hdfs:/warehouse/", prefer: str = "in_place"
 
 
 def route_tables(tables: DataFrame, root_prefix: str = "hdfs:/warehouse/",
-                 prefer: str = "in_place") -> DataFrame:
-    return tables.withColumn("route", route_column(root_prefix, prefer))
+                 prefer: str = "in_place", copy_formats: Iterable[str] = ()) -> DataFrame:
+    return tables.withColumn("route", route_column(root_prefix, prefer, copy_formats))
 
 
 def route_counts_by_provider(tables: DataFrame, root_prefix: str = "hdfs:/warehouse/",
@@ -65,13 +67,14 @@ def qualified_names(tables: DataFrame, source_catalog: str = "legacy",
 
 
 def migration_plan(tables: DataFrame, dest_catalog: str = "modern",
-                   root_prefix: str = "hdfs:/warehouse/", prefer: str = "in_place") -> DataFrame:
+                   root_prefix: str = "hdfs:/warehouse/", prefer: str = "in_place",
+                   copy_formats: Iterable[str] = ()) -> DataFrame:
     """Route, names and a dry-run status for every inventory table.
 
     Status is SKIPPED for views, UNSUPPORTED where the data cannot be moved faithfully (a 'hive'
     table of uncertain format, or a path copy of a format Spark does not read), else DRY_RUN.
     """
-    planned = qualified_names(route_tables(tables, root_prefix, prefer), dest_catalog=dest_catalog)
+    planned = qualified_names(route_tables(tables, root_prefix, prefer, copy_formats), dest_catalog=dest_catalog)
     status = (F.when(F.col("route") == "SKIP", F.lit("SKIPPED"))
               .when(F.col("provider_uncertain"), F.lit("UNSUPPORTED"))
               .when((F.col("route") == "CLONE_PATH") & ~readable_by_path(F.col("provider")),

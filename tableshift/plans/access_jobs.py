@@ -11,6 +11,7 @@ from tableshift.functions.privileges import ALL_USERS
 from tableshift.operators import access as acc
 from tableshift.operators import inventory as inv
 from tableshift.operators.joins import materialize
+from tableshift.operators.movement import save_rows
 from tableshift.sources import read_table
 
 # Objects whose direct grants are listed by default: the source catalog, its busiest schema and table.
@@ -30,7 +31,7 @@ def _edges(spark: SparkSession, root: str) -> DataFrame:
     return acc.membership_edges(read_table(spark, root, "memberships"))
 
 
-def _known_objects(spark: SparkSession, root: str) -> DataFrame:
+def known_objects(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased names of every table in the source inventory and the destination listing."""
     src = acc.object_keys(inv.current_tables(read_table(spark, root, "table_listing")), "legacy")
     dst = acc.object_keys(read_table(spark, root, "dest_listing"), "modern")
@@ -38,7 +39,7 @@ def _known_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, root: str) -> DataFrame:
-    return acc.resolve_names(read_table(spark, root, "access_requests"), _known_objects(spark, root))
+    return acc.resolve_names(read_table(spark, root, "access_requests"), known_objects(spark, root))
 
 
 def _decisions(spark: SparkSession, root: str, nested: bool = False) -> DataFrame:
@@ -47,13 +48,10 @@ def _decisions(spark: SparkSession, root: str, nested: bool = False) -> DataFram
     return acc.check_table_access(_resolved(spark, root), _grants(spark, root), edges)
 
 
-def refresh_current_grants(spark: SparkSession, root: str, save: bool = False,
-                           table_name: str = "grants") -> DataFrame:
-    """Reduce the grant and revoke log to the grants in force; optionally replace the saved table."""
-    out = _grants(spark, root)
-    if save:
-        from tableshift.operators.movement import save_snapshot
-        save_snapshot(out, table_name, enabled=True)
+def refresh_current_grants(spark: SparkSession, root: str, table_name: str = "grants") -> DataFrame:
+    """Reduce the grant and revoke log to the grants in force and save them as table ``table_name``."""
+    out = materialize(_grants(spark, root), "grants")
+    save_rows(out, table_name)
     return out
 
 
@@ -85,15 +83,14 @@ def migrate_grants(spark: SparkSession, root: str, dest_catalog: str = "modern",
     """Grants on source objects present in the destination, renamed, with GRANT statements.
 
     Unless ``dry_run``, each statement is applied, and its outcome (see ``movement.apply_statements``) is
-    written to ``report_path`` if given.
+    written to ``report_path``, or else saved as table ``migrate_grants_report``.
     """
     out = acc.migrate_grants(_grants(spark, root), read_table(spark, root, "dest_listing"),
                              dest_catalog=dest_catalog)
     if not dry_run:
         from tableshift.operators import movement
         report = movement.apply_statements(out, ["principal", "securable_type", "securable", "privilege"])
-        if report_path:
-            report.write.parquet(report_path)
+        save_rows(report, "migrate_grants_report", report_path)
     return out
 
 
@@ -128,16 +125,13 @@ def grant_log_quarantine(spark: SparkSession, root: str, quarantine_path: str |
                          passed_path: str | None = None) -> DataFrame:
     """Malformed grant events per seq with the first failing check and the number of raw copies.
 
-    With ``quarantine_path`` the failing raw rows (with their reason) are written there, and with
-    ``passed_path`` the other events are written unchanged, ready to update the grants table.
+    The failing raw rows are kept with their reason, the other events unchanged, ready to update the grants table: at
+    ``quarantine_path`` and ``passed_path``, or else as tables ``grant_log_quarantine`` and ``grant_log_passed``.
     """
     log = read_table(spark, root, "grant_log")
-    if quarantine_path or passed_path:
-        passed, failed = acc.split_grant_log(log)
-        if quarantine_path:
-            failed.write.parquet(quarantine_path)
-        if passed_path:
-            passed.write.parquet(passed_path)
+    passed, failed = acc.split_grant_log(log)
+    save_rows(failed, "grant_log_quarantine", quarantine_path)
+    save_rows(passed, "grant_log_passed", passed_path)
     return acc.grant_log_quarantine(log)
 
 

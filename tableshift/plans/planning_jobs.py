@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tableshift.operators import history as hist
 from tableshift.operators import inventory as inv
 from tableshift.operators import planning as plan
+from tableshift.operators import views
+from tableshift.operators.movement import save_rows
 from tableshift.sources import read_table
 
 # Objects whose drop is assessed by default: one whole schema and one table inside it (named twice
@@ -27,12 +29,13 @@ def _tables(spark: SparkSession, root: str, keep_information: bool = False) -> D
 
 
 def _run(report_fn, plan_df: DataFrame, dry_run: bool, report_path: str | None = None, **kw):
-    """Unless ``dry_run``, execute the plan with the named mover; write its report to ``report_path``."""
+    """Unless ``dry_run``, execute the plan with the named mover and save its report.
+
+    The report goes to ``report_path``, or else to a table named after the mover, as ``clone_tables_report``.
+    """
     if not dry_run:
         from tableshift.operators import movement
-        report = getattr(movement, report_fn)(plan_df, **kw)
-        if report_path:
-            report.write.parquet(report_path)
+        movement.save_rows(getattr(movement, report_fn)(plan_df, **kw), report_fn + "_report", report_path)
 
 
 def migrate_catalog(spark: SparkSession, root: str, dest_catalog: str = "modern",
@@ -84,6 +87,15 @@ def externalize_mounted_tables(spark: SparkSession, root: str, root_prefix: str
     return p
 
 
+def migrate_views(spark: SparkSession, root: str, dest_catalog: str = "modern",
+                  dry_run: bool = True, report_path: str | None = None) -> DataFrame:
+    """The order in which the source's views can be recreated, and what blocks the others."""
+    p = views.view_plan(read_table(spark, root, "view_definitions"), read_table(spark, root, "dest_listing"))
+    if not dry_run:
+        save_rows(views.create_views(p, dest_catalog), "create_views_report", report_path)
+    return p.drop("definition")
+
+
 def create_missing_schemas(spark: SparkSession, root: str, dest_catalog: str = "modern",
                            dry_run: bool = True, report_path: str | None = None) -> DataFrame:
     """Source schemas holding tables, marked CREATE when the destination lacks them."""
@@ -158,10 +170,9 @@ def table_inventory_history(spark: SparkSession, root: str, history_path: str |
 def listing_quarantine(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Listing rows that cannot enter the inventory, with the first failing check.
 
-    With ``quarantine_path`` the failing raw rows are written there unchanged.
+    The failing raw rows are kept unchanged, at ``quarantine_path`` or else as table ``table_listing_quarantine``.
     """
     listing = read_table(spark, root, "table_listing")
-    if quarantine_path:
-        hist.quarantined_rows(listing).write.parquet(quarantine_path)
+    save_rows(hist.quarantined_rows(listing), "table_listing_quarantine", quarantine_path)
     return hist.listing_quarantine(listing)
 

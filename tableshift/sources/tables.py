@@ -57,6 +57,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("route", _S), T.StructField("dry_run", T.BooleanType()), T.StructField("error", _S),
         T.StructField("rows_copied", _L),
     ]),
+    "view_definitions": T.StructType([
+        T.StructField("database", _S), T.StructField("viewName", _S), T.StructField("definition", _S),
+        T.StructField("exported_at", _TS),
+    ]),
     "legacy_ledger": T.StructType([
         T.StructField("row_id", _L), T.StructField("region", _S),
         T.StructField("amount", T.DecimalType(18, 2)),

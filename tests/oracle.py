@@ -42,11 +42,17 @@ def spark_rows(df) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 
 
-def duckdb_rows(sql: str, folder: Path) -> tuple[list[str], Counter]:
+def connect(folder: Path) -> duckdb.DuckDBPyConnection:
+    """A connection with a view for every table in ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for p in folder.glob("*.parquet"):
         con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
+    return con
+
+
+def duckdb_rows(sql: str, folder: Path) -> tuple[list[str], Counter]:
+    con = connect(folder)
     rel = con.sql(sql)
     cols = rel.columns
     rows = Counter(tuple(norm(x) for x in r) for r in rel.fetchall())
