@@ -192,11 +192,13 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     its text is the taken stretch, from the first character of its first word to the last of its last.
     ``docs`` has doc_id, text and source; n_chars, if there, is counted anew. Other columns are copied.
     """
-    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
-    sizes = keyed.select(F.col("_row").alias("row"), "source", content_hash().alias("place"), count_words(F.col("text")).alias("size"))
+    free = "_" * (1 + max(len(c) for c in docs.columns))  # no column of the documents has such a name
+    row_id, taken_pieces = f"{free}row", f"{free}pieces"
+    keyed = materialize(docs.withColumn(row_id, F.monotonically_increasing_id()), "mix-documents")
+    sizes = keyed.select(F.col(row_id).alias("row"), "source", content_hash().alias("place"), count_words(F.col("text")).alias("size"))
     _, pieces = mix_plan(materialize(sizes, "mix-sizes"), **options)
-    taken = pieces.groupBy(F.col("row").alias("_row"), "repeat").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_pieces"))
+    taken = pieces.groupBy(F.col("row").alias(row_id), "repeat").agg(
+        F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias(taken_pieces)).drop("repeat")
 
     @F.pandas_udf("array<string>")
     def stretches(text: pd.Series, pieces: pd.Series) -> pd.Series:
@@ -211,7 +213,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
             out.append(word_runs(t, runs))
         return pd.Series(out)
 
-    mixed = keyed.join(taken, "_row").withColumn("text", F.explode(stretches("text", "_pieces")))
+    mixed = keyed.join(taken, row_id).withColumn("text", F.explode(stretches("text", taken_pieces)))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*[F.col(f"`{c}`") for c in docs.columns])
