@@ -1,22 +1,53 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before it kept, as a table with the columns of ``documents``.
+Each stage takes the documents that the one before it kept, as a table with the columns of ``documents``. Its result
+has to be written before the next stage starts: that one begins by deleting what earlier stages left on disk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.llm import exact_dedup, mixing, near_dedup, packing, quality
 from tableshift.operators.joins import materialize
+from tableshift.session import free_shuffles, recorded_work_dirs, remove_work_dirs
 from tableshift.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Intermediate tables of the stages so far.
+_leftovers: list[str] = []
+
+
+def _tidy(stage: Stage) -> Stage:
+    """A stage that first deletes the intermediate tables of earlier ones, unless ``docs`` still reads them."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if _leftovers:
+            read = {part for file in docs.inputFiles() for part in file.split("/")}
+            done = [path for path in _leftovers if path.rsplit("/", 1)[-1] not in read]
+            remove_work_dirs(spark, done)
+            _leftovers[:] = [path for path in _leftovers if path not in done]
+        free_shuffles(spark)
+        with recorded_work_dirs() as made:
+            result = stage(spark, docs, sf_dir)
+        _leftovers.extend(made)
+        return result
 
+    return run_stage
+
+
+@_tidy
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them where no classifier could be learned."""
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_documents(docs, model).filter("kept").select(docs.columns)
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in ("text_score", "metadata_score", "score", "kept")}
+    scored = quality.score_documents(docs.withColumnsRenamed(own), model).filter("kept")
+    return scored.select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def _one_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -25,13 +56,17 @@ def _one_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return single.unionByName(docs.join(kept.filter("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
+@_tidy
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    found = exact_dedup.add_batch(docs, exact_dedup.create_index(spark))
+    index = exact_dedup.create_index(spark)
+    found = exact_dedup.add_batch(docs, index)
     kept = materialize(found.filter("is_new AND doc_id = keep_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept")
+    spark.sql(f"DROP TABLE {index}")
     return _one_each(docs, kept).select(docs.columns)
 
 
+@_tidy
 def keep_one_of_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     found = near_dedup.near_duplicates(docs)
@@ -39,17 +74,19 @@ def keep_one_of_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return _one_each(docs, kept).select(docs.columns)
 
 
+@_tidy
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in the shares that the sources are to have."""
     return mixing.mix_documents(docs)
 
 
+@_tidy
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences; no sequence holds two stretches of one document that the mix repeated."""
     return packing.packed_sequences(docs)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality classifier", keep_good),
     ("exact dedup", keep_distinct),
     ("MinHash near-dedup", keep_one_of_near),
@@ -59,8 +96,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written and read again, and return the packed sequences."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``, each written and read again, and return the packed sequences.
+
+    Only the last result stays on disk.
+    """
+    docs, before = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with recorded_work_dirs() as made:
+            docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        *leftovers, written = made
+        remove_work_dirs(spark, [*before, *leftovers])
+        before = [written]
     return docs

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,10 +51,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_recorders: list[list[str]] = []
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root, unique to one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/tableshift-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/tableshift-{purpose}-{uuid.uuid4().hex[:12]}"
+    for made in _recorders:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def recorded_work_dirs() -> Iterator[list[str]]:
+    """Gather the folders that :func:`new_work_dir` names meanwhile, to remove them once they have served."""
+    made: list[str] = []
+    _recorders.append(made)
+    try:
+        yield made
+    finally:
+        _recorders[:] = [r for r in _recorders if r is not made]
+
+
+def remove_work_dirs(spark: SparkSession, made: Iterable[str]) -> None:
+    """Delete folders gathered by :func:`recorded_work_dirs`; no frame may read them any more."""
+    for path in made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """From now on, let each query of the session drop its shuffle files when it ends, not when memory runs short.
+
+    A frame computed again shuffles again.
+    """
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,23 +1,14 @@
 """Approximate jobs stay within their stated error bounds against exact DuckDB figures."""
 
-import duckdb
-
 from tableshift.plans import access_jobs, storage_jobs
 from tableshift.plans import access_sql, storage_sql
-from tests.oracle import TABLES, data_root
-
-
-def _con(folder):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder / (t + '.parquet')}')")
-    return con
+from tests.oracle import connect, data_root
 
 
 def test_file_size_quantiles_within_rank_error(spark):
     folder = data_root() / "sf0.01"
     got = storage_jobs.approx_file_size_quantiles(spark, str(folder)).collect()
-    con = _con(folder)
+    con = connect(folder)
     lengths = con.sql(storage_sql.FILES + """
         SELECT database, tableName, list(length ORDER BY length) AS ls FROM dfiles GROUP BY ALL""").fetchall()
     exact = {(d, t): ls for d, t, ls in lengths}
@@ -35,7 +26,7 @@ def test_distinct_readers_within_five_percent(spark):
     folder = data_root() / "sf0.01"
     got = {(r.catalog, r.database, r.tableName): (r.approx_principals, r.n_requests)
            for r in access_jobs.approx_distinct_readers_per_table(spark, str(folder)).collect()}
-    con = _con(folder)
+    con = connect(folder)
     exact = con.sql(access_sql.GRANTS + """
         SELECT catalog, database, tableName, count(DISTINCT principal), count(*) FROM resolved WHERE known
         GROUP BY ALL""").fetchall()
