@@ -1,6 +1,6 @@
 """Exact deduplication against a persistent index of text digests.
 
-The index is a table bucketed and sorted by digest, one row per distinct text ever seen. A new batch is
+The index is a table bucketed and sorted by digest, one row per distinct text ever seen, with the batch that brought it. A new batch is
 reduced to one row per digest, kept where a sort-merge anti-join finds no such digest in the index, and
 appended. The index side of that join is never shuffled or sorted again; only digests travel, not texts.
 """
@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.operators.joins import materialize
+from tableshift.operators.joins import join_hot, materialize
 from tableshift.session import new_work_dir
 from tableshift.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def create_index(spark: SparkSession, name: str | None = None, buckets: int | No
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = name or f"text_index_{uuid.uuid4().hex[:12]}"
-    empty = spark.createDataFrame([], "digest binary, keep_id bigint")
+    empty = spark.createDataFrame([], "digest binary, keep_id bigint, batch string")
     (empty.write.format("parquet").option("path", path or new_work_dir(spark, "text-index"))
      .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(name))
     return name
@@ -45,7 +45,7 @@ def _buckets(spark: SparkSession, index: str) -> int:
     return int(described.first()["data_type"])
 
 
-def add_batch(docs: DataFrame, index: str) -> DataFrame:
+def add_batch(docs: DataFrame, index: str, batch: str | None = None) -> DataFrame:
     """Deduplicate a batch against the index and within itself, and add its new texts to the index.
 
     Returns one row per row of ``docs``: doc_id, digest, keep_id (the document that stays for this text),
@@ -53,26 +53,31 @@ def add_batch(docs: DataFrame, index: str) -> DataFrame:
     equal texts in a batch the largest doc_id stays; a text that an earlier batch brought keeps that
     batch's document. Null texts count as empty and equal each other; a null doc_id stays only when its
     text has no other id. Columns other than doc_id and text are ignored. An empty batch changes nothing.
+
+    Name a batch to be able to try it again: added once more under its name, its texts are as new as the first time.
     """
     spark, buckets = docs.sparkSession, _buckets(docs.sparkSession, index)
     digests = materialize(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "digests")
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    named, batch = batch is not None, batch or uuid.uuid4().hex
     known = spark.table(index)
-    fresh = materialize(groups.join(known.hint("merge"), "digest", "left_anti"), "new-texts")
-    (fresh.select("digest", "keep_id").repartition(buckets, "digest").write.mode("append").format("parquet")
+    fresh = materialize(groups.join(known.filter(F.col("batch") != batch).hint("merge"), "digest", "left_anti"), "new-texts")
+    missing = fresh.join(known.filter(F.col("batch") == batch).hint("merge"), "digest", "left_anti") if named else fresh
+    (missing.select("digest", "keep_id", F.lit(batch).alias("batch")).repartition(buckets, "digest").write.mode("append").format("parquet")
      .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
     spark.catalog.refreshTable(index)
     old = (groups.join(fresh.select("digest"), "digest", "left_anti").drop("keep_id")
            .join(spark.table(index), "digest").select("digest", "keep_id", "group_size", F.lit(False).alias("is_new")))
     decided = fresh.select("digest", "keep_id", "group_size", F.lit(True).alias("is_new")).unionByName(old)
-    # Rows of one very common text meet one row of ``decided``; adaptive execution splits such a partition.
-    return digests.join(decided, "digest").select("doc_id", "digest", "keep_id", "group_size", "is_new")
+    return join_hot(digests, decided, "digest").select("doc_id", "digest", "keep_id", "group_size", "is_new")
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document: which document of equal text stays, and how many share the text."""
     docs = read_table(spark, root, "documents")
-    found = add_batch(docs, create_index(spark))
+    index = create_index(spark)
+    found = materialize(add_batch(docs, index), "exact-duplicates")
+    spark.sql(f"DROP TABLE {index}")
     return found.select("doc_id", "keep_id", "group_size",
                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                         F.lower(F.hex("digest")).alias("text_sha256"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableshift.llm.words import WORD_PATTERN, mix, word_runs
+from tableshift.llm.rows import keyed_rows
 from tableshift.operators.joins import materialize
 from tableshift.sources.tables import read_table
 
@@ -194,7 +195,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """
     free = "_" * (1 + max(len(c) for c in docs.columns))  # no column of the documents has such a name
     row_id, taken_pieces = f"{free}row", f"{free}pieces"
-    keyed = materialize(docs.withColumn(row_id, F.monotonically_increasing_id()), "mix-documents")
+    keyed = keyed_rows(docs, row_id)
     sizes = keyed.select(F.col(row_id).alias("row"), "source", content_hash().alias("place"), count_words(F.col("text")).alias("size"))
     _, pieces = mix_plan(materialize(sizes, "mix-sizes"), **options)
     taken = pieces.groupBy(F.col("row").alias(row_id), "repeat").agg(

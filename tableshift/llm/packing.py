@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tableshift.llm.mixing import count_words
 from tableshift.llm.words import word_runs
+from tableshift.llm.rows import keyed_rows
 from tableshift.operators.joins import materialize
 from tableshift.sources.tables import read_table
 
@@ -128,8 +129,8 @@ def packed_sequences(docs: DataFrame, cluster: str = "doc_id", capacity: int = C
 
     Only sizes are packed; each text then meets all its pieces at once and is cut in one pass.
     """
-    keyed = materialize(docs.select("doc_id", "text", "source", F.col(cluster).alias("cluster"),
-                                    F.monotonically_increasing_id().alias("row")), "pack-documents")
+    row = "_" * (1 + max(len(c) for c in docs.columns))  # no column of the documents has such a name
+    keyed = keyed_rows(docs, row).select("doc_id", "text", "source", F.col(cluster).alias("cluster"), F.col(row).alias("row"))
     sizes = materialize(keyed.select("row", "source", "cluster", count_words(F.col("text")).alias("size")), "pack-sizes")
     pieces = (pack_documents(sizes, "size", "source", "cluster", capacity).groupBy("row")
               .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words", "pack_id"))).alias("piece")))

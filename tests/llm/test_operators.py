@@ -38,6 +38,14 @@ def test_exact_dedup_over_two_batches(spark, docs, empty):
     assert exact_dedup.add_batch(empty, index).count() == 0
 
 
+def test_batch_tried_again_is_as_new_as_before(spark, docs):
+    index = exact_dedup.create_index(spark, buckets=2)
+    exact_dedup.add_batch(spark.createDataFrame([(77, "one two")], "doc_id long, text string"), index, "first").count()
+    runs = [sorted((r["doc_id"], r["keep_id"], r["group_size"], r["is_new"]) for r in exact_dedup.add_batch(docs, index, "second").collect()) for _ in range(2)]
+    assert runs[0] == runs[1] and (6, 77, 2, False) in runs[0] and (2, 2, 2, True) in runs[0]
+    assert spark.table(index).count() == spark.table(index).select("digest").distinct().count()
+
+
 def test_near_duplicates(docs, empty):
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_dedup.near_duplicates(docs, 4).collect()}
     assert found[1] == found[2] == (397, 1) and found[3] == (398, 1)
@@ -180,3 +188,38 @@ def test_formatted_turns_read_back():
     assert chat.parse_turns(text) == turns and "[INST]" not in text and "</s>" not in text
     assert [chat.unescape(text[a:b]) for a, b in spans] == [turns[1][1]]
     assert hashlib.sha256(text.encode()).hexdigest() == hashlib.sha256(chat.format_turns(turns)[0].encode()).hexdigest()
+
+
+def test_near_duplicates_and_repeats_match_brute_force(spark):
+    # Made-up texts over few words: copies with some words changed, so that many pairs lie near the bound of 80 %.
+    rng = np.random.default_rng(12)
+    texts = {}
+    for k in range(90):
+        words = list(texts[int(rng.integers(k))].split()) if k and rng.random() < 0.7 else [f"w{w}" for w in rng.integers(0, 60, int(rng.integers(0, 70)))]
+        for _ in range(int(rng.integers(0, 3))):
+            if words:
+                words[int(rng.integers(len(words)))] = f"x{rng.integers(9)}"
+        texts[k] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+
+    def shingles(text):
+        w = text.split()
+        return {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
+
+    sets, group = {k: shingles(t) for k, t in texts.items()}, {k: k for k in texts}
+    for a in texts:
+        for b in range(a):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {k: new if g == old else g for k, g in group.items()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_dedup.near_duplicates(docs, 4).collect()}
+    assert found == {k: (len(sets[k]), group[k]) for k in texts} and len(set(group.values())) < 80
+
+    seen = {}
+    for k, t in texts.items():
+        for w in {tuple(t.split()[p:p + 13]) for p in range(len(t.split()) - 12)}:
+            seen.setdefault(w, k)
+    for r in substring_dedup.drop_repeats(docs).collect():
+        words = texts[r["doc_id"]].split()
+        gone = {q for p in range(len(words) - 12) if seen[tuple(words[p:p + 13])] < r["doc_id"] for q in range(p, p + 13)}
+        assert r["text"] == " ".join(w for q, w in enumerate(words) if q not in gone) and r["n_removed"] == len(gone)
