@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableshift.functions import ntz_literal
@@ -92,27 +92,25 @@ def identities(principals: DataFrame, group_edges: DataFrame) -> DataFrame:
 def transitive_group_membership(memberships: DataFrame) -> DataFrame:
     """Every (member, group) joined by a chain of memberships, with the shortest chain length.
 
-    Semi-naive iteration: each round extends only the pairs found in the previous round by one edge
-    and keeps pairs not seen before, so cycles end; it stops when a round finds nothing new. Each round's new pairs are written once to the
-    shared checkpoint folder, which keeps every plan short and survives executor loss.
+    The graph of groups is closed first, by doubling: chains of up to twice the length known so far begin with one of exactly
+    that length. So a chain of n groups takes log2(n) rounds, and cycles end by themselves. Each round's new pairs are
+    written once. Members, of which there are many more than groups, are joined to the closed graph at the end.
     """
     edges = materialize(membership_edges(memberships))
-    frontier = materialize(edges.withColumn("depth", F.lit(1)))
-    closure = frontier
-    depth = 1
+    names = edges.select(F.col("group_name").alias("member")).distinct()
+    closed = materialize(edges.join(names, "member", "left_semi").withColumn("depth", F.lit(1)), "group-pairs")
+    known = 1
     while True:
-        depth += 1
-        step = (frontier.select("member", F.col("group_name").alias("_via"))
-                .join(edges.select(F.col("member").alias("_via"), "group_name"), "_via")
-                .select("member", "group_name").distinct())
-        new = materialize(step.join(closure.select("member", "group_name"), ["member", "group_name"], "left_anti")
-                          .withColumn("depth", F.lit(depth)))
+        firsts = closed.filter(F.col("depth") == known).select("member", F.col("group_name").alias("via"), F.col("depth").alias("first"))
+        longer = firsts.join(closed.select(F.col("member").alias("via"), "group_name", "depth"), "via").groupBy("member", "group_name").agg(
+            F.min(F.col("first") + F.col("depth")).alias("depth"))
+        new = materialize(longer.join(closed, ["member", "group_name"], "left_anti"), "group-pairs")
         if new.isEmpty():
             break
-        # Each round is written once; the closure is the union of the rounds' files, never rewritten.
-        closure = closure.unionByName(new)
-        frontier = new
-    return closure.select("member", "group_name", F.col("depth").cast("int").alias("depth"))
+        closed, known = closed.unionByName(new), known * 2
+    beyond = join_small(edges, closed.select(F.col("member").alias("group_name"), F.col("group_name").alias("upper"), "depth"), ["group_name"])
+    pairs = edges.withColumn("depth", F.lit(1)).unionByName(beyond.select("member", F.col("upper").alias("group_name"), (F.col("depth") + 1).alias("depth")))
+    return pairs.groupBy("member", "group_name").agg(F.min("depth").cast("int").alias("depth"))
 
 
 # --------------------------------------------------------------------------------------------
@@ -349,19 +347,23 @@ def unknown_privileges(privileges: Column) -> Column:
 
 
 def owner_at_event(events: DataFrame, ownership_log: DataFrame) -> DataFrame:
-    """As-of join: each event's object owner from the latest ownership row with a smaller seq.
+    """Add ``owner``: the object's owner by the latest ownership row with a smaller seq, null if there is none.
 
-    Ownership rows per object are few (creation and transfers), so the equi-join on the object
-    multiplies each event by that small number; the latest earlier row is then chosen per event.
+    Both logs are merged in order of object and seq and cut into ranges. Each range passes its last owner down its
+    rows, and on to the next range where an object continues there. So every event stays one row, and an
+    object with very many events or transfers is spread over many tasks.
     """
-    own = ownership_log.select("securable_type", "securable", F.col("seq").alias("_oseq"),
-                               F.col("owner").alias("_owner"))
-    j = join_small(events, own, ["securable_type", "securable"], "left")
-    j = j.withColumn("_ok", F.col("_oseq") < F.col("seq"))
-    cols = [c for c in events.columns if c != "seq"]
-    return j.groupBy("seq").agg(*[F.first(c).alias(c) for c in cols],
-                                F.max_by(F.when(F.col("_ok"), F.col("_owner")),
-                                         F.when(F.col("_ok"), F.col("_oseq"))).alias("owner"))
+    key = ["securable_type", "securable"]
+    merged = events.drop("owner").withColumn("_event", F.lit(True)).unionByName(ownership_log.select(*key, "seq", "owner"), allowMissingColumns=True)
+    ranges = materialize(merged.repartitionByRange(*key, "seq").withColumn("_range", F.spark_partition_id()), "ownership")
+    of_range, of_object = Window.partitionBy(*key, "_range").orderBy("seq"), Window.partitionBy(*key).orderBy("_range")
+    earlier = (Window.unboundedPreceding, -1)
+    last = ranges.groupBy(*key, "_range").agg(F.max_by("owner", F.when(F.col("owner").isNotNull(), F.col("seq"))).alias("_last"))
+    # An object continues in another range at most once for each border between ranges, so these rows are few.
+    carried = last.withColumn("_carried", F.last("_last", ignorenulls=True).over(of_object.rowsBetween(*earlier))).filter("_carried IS NOT NULL")
+    placed = ranges.withColumn("owner", F.last("owner", ignorenulls=True).over(of_range.rowsBetween(*earlier))).filter("_event")
+    return placed.join(F.broadcast(carried.drop("_last")), [*key, "_range"], "left").select(
+        *events.drop("owner").columns, F.coalesce("owner", "_carried").alias("owner"))
 
 
 def admins(memberships: DataFrame, admin_group: str = "metastore admins") -> DataFrame:
