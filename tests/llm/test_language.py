@@ -3,6 +3,7 @@
 import numpy as np
 
 from tableshift.llm import language
+from tests.oracle import data_root
 
 
 def made_up_text(rng, syllables, n):
@@ -70,3 +71,10 @@ def test_sample_is_bounded_and_repeatable(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat(char(97 + id % 26), 50) AS text", "'a' AS lang")
     one, two = (language.fit_languages(docs.repartition(n), sample_docs=40, sample_chars=10) for n in (1, 3))
     assert np.array_equal(one.steps[0], two.steps[0]) and 2 ** one.phrase_bits[0] <= 40 * 11 + 1
+
+
+def test_held_out_accuracy_on_documents(spark):
+    root = str(data_root() / "sf0.1")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
+    held_out = language.document_languages(spark, root).filter("held_out").join(docs, "doc_id")
+    assert held_out.filter("lang = lang_pred").count() >= 0.99 * held_out.count()
