@@ -27,7 +27,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,7 +74,7 @@ def save_snapshot(df: DataFrame, name: str, enabled: bool = False) -> None:
         return
     try:
         df.write.mode("overwrite").saveAsTable(name)
-    except AnalysisException as e:
+    except PySparkException as e:
         if e.getCondition() != "LOCATION_ALREADY_EXISTS":
             raise
         df.write.mode("overwrite").option("path", _permanent_root(df.sparkSession)).saveAsTable(name)

@@ -77,3 +77,14 @@ def test_real_runs_write_their_reports(spark, tmp_path):
     locs = spark.read.parquet(str(tmp_path / "locs")).collect()
     # Spark has no external-location objects: every creation is reported, none stops the run.
     assert locs and all(r.error != "Complete" and len(r.error) <= 200 for r in locs)
+
+
+def test_saving_over_a_folder_that_the_catalog_has_forgotten(spark, tmp_path):
+    db = f"forgot_{tmp_path.name[-8:]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path}/db'")
+    (tmp_path / "db" / "kept").mkdir(parents=True)
+    (tmp_path / "db" / "kept" / "old").write_text("left behind by an earlier session")
+    for n in (3, 5):
+        mv.save_rows(spark.range(n), f"{db}.kept")
+        assert spark.table(f"{db}.kept").count() == n
+    assert (tmp_path / "db" / "kept" / "old").exists()
