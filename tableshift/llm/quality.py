@@ -1,9 +1,10 @@
 """Quality classifier trained by co-training on two views of a document.
 
 One classifier sees only the text, the other only the metadata (source, language, length). Each starts
-from the labelled documents. In every round it labels unlabelled documents, and those it is most sure of
-become training rows of the other. Both are then calibrated on labelled rows that neither was trained on,
-and a last small model weighs the two calibrated views into one score for every document.
+from labelled documents. In every round both judge all documents without a label, and each learns from those
+that the other is sure of: Spark sums what they add to its loss, weighted so that classes keep their shares.
+A view keeps what it learned only if it then does better on labelled rows kept back from training, and both views
+together no worse. Both are calibrated on those rows, and a last small model weighs them into one score.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -18,20 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.llm.words import word_hashes
+from tableshift.operators.joins import materialize
+from tableshift.session import recorded_work_dirs, remove_work_dirs
 from tableshift.sources.tables import read_table
 
-# Documents that the models are fitted on, at most: this many with a label and as many without. Everything
-# else covers all documents.
+# Labelled documents that the models are fitted on, at most. Everything else covers all documents.
 SAMPLE_ROWS = 4000
 GRAM_FEATURES = 512
 TEXT_FEATURES = GRAM_FEATURES + 4
 METADATA_FEATURES = 128
+VIEWS = ("text", "metadata")
 # Added to the length when shares are taken, so that a very short text shows little either way.
 SHORT_BYTES, SHORT_WORDS = 100, 15
-ROUNDS = 4
-# A pseudo-label is passed on only from this probability, and at most so many per class and round.
+ROUNDS = 3
+# A view teaches the other one the labels that it gives at least this probability.
 CONFIDENT = 0.95
-PASSED_ON = 200
+# Summed gradients are whole numbers of this unit, so that the order of adding changes nothing.
+UNIT = 2.0 ** -20
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -63,15 +68,24 @@ def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, steps: int = 12) -> np.ndarray:
-    """Logistic regression with an intercept by Newton's method."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, steps: int = 12, start: np.ndarray | None = None,
+                 slope: np.ndarray | float = 0.0) -> np.ndarray:
+    """Logistic regression with an intercept by Newton's method.
+
+    With ``start``, further rows count too, of which only the slope of their loss at ``start`` is known; they are taken to
+    curve it as ``x`` does at most.
+    """
     x = np.column_stack([x, np.ones(len(x))]).astype(np.float64)
     weights, penalty = np.zeros(x.shape[1]), np.r_[np.full(x.shape[1] - 1, ridge), 1e-6]
+    if start is None:
+        start, bend = weights, np.zeros((x.shape[1],) * 2)
+    else:
+        weights, bend = start.copy(), x.T @ x / 4
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = (x * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(curve, x.T @ (y - p) - penalty * weights)
-        weights += step * min(1, 20 / max(np.abs(step).max(), 1e-9))
+        curve = (x * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x + np.diag(penalty) + bend
+        step = np.linalg.solve(curve, x.T @ (y - p) - penalty * weights - slope - bend @ (weights - start))
+        weights = weights + step * min(1, 20 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-3:
             break
     return weights
@@ -94,60 +108,104 @@ def _odds(*views: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log(np.clip(p, 1e-6, 1 - 1e-6) / np.clip(1 - p, 1e-6, 1)) for p in views])
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel | None:
-    """Fit both views; ``labels`` is 1, 0, or NaN where unknown. None unless both classes are there.
+def calibrated(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The same view with its log-odds stretched and shifted to fit rows that it was not trained on."""
+    stretch, shift = fit_logistic(_odds(_probability(x, weights)), y, ridge=1.0)
+    return np.r_[weights[:-1] * stretch, weights[-1] * stretch + shift]
+
+
+def lessons(pool: DataFrame, teachers: list[np.ndarray], learners: list[np.ndarray]) -> dict[tuple[int, int], np.ndarray]:
+    """What each view can learn from the other over all rows of ``pool`` (text, metadata).
 
-    Every fourth labelled row is kept back to calibrate and combine the views.
+    Per view and label: the slope of the view's loss, summed over the documents to which the other view surely gives that
+    label, followed by their number.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    held, train = known[::4], np.setdiff1d(known, known[::4])
-    if min(len(set(labels[held])), len(set(labels[train]))) < 2:
-        held = train = known
-    if len(set(labels[known])) < 2:
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[tuple[int, int], np.ndarray] = {}
+        for b in batches:
+            x = [np.frombuffer(b"".join(b[v]), np.float16).reshape(len(b), -1).astype(np.float64) for v in VIEWS]
+            for view, label in product((0, 1), (0, 1)):
+                good = _probability(x[1 - view], teachers[1 - view])
+                rows = x[view][(good if label else 1 - good) >= CONFIDENT]
+                slopes = (_probability(rows, learners[view]) - label)[:, None] * np.column_stack([rows, np.ones(len(rows))])
+                totals[view, label] = totals.get((view, label), 0) + np.r_[np.rint(slopes / UNIT).astype(np.int64).sum(0), len(rows)]
+        yield pd.DataFrame([(*key, k, n) for key, total in totals.items() for k, n in enumerate(total)], columns=["view", "label", "at", "n"])
+
+    found: dict[tuple[int, int], np.ndarray] = {}
+    for r in pool.select(*VIEWS).mapInPandas(sums, "view int, label int, at int, n long").groupBy("view", "label", "at").agg(F.sum("n").alias("n")).collect():
+        total = found.setdefault((r["view"], r["label"]), np.zeros(len(learners[r["view"]]) + 1))
+        total[r["at"]] = r["n"] if r["at"] == len(total) - 1 else r["n"] * UNIT
+    return found
+
+
+def co_train(views: list[np.ndarray], labels: np.ndarray, pool: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
+    """Fit both views on rows with ``labels`` (1 or 0) and on the documents of ``pool``. None unless both classes are there.
+
+    Every fourth labelled row is kept back to calibrate, combine and judge the views.
+    """
+    if len(set(labels)) < 2:
         return None
-    rows, given = [list(train), list(train)], [dict(), dict()]
-    pool = set(np.flatnonzero(np.isnan(labels)).tolist())
-    for turn in range(rounds + 1):
-        target = [np.array([g.get(k, labels[k]) for k in r]) for r, g in zip(rows, given)]
-        fitted = [fit_logistic(v[r], t) for v, r, t in zip(views, rows, target)]
-        if turn == rounds or not pool:
-            break
+    held = np.arange(len(labels)) % 4 == 0
+    train = ~held
+    if min(len(set(labels[held])), len(set(labels[train]))) < 2:
+        held = train = np.ones(len(labels), bool)
+
+    def loss(p: np.ndarray) -> float:
+        return -np.log(np.clip(np.where(labels[held] == 1, p, 1 - p), 1e-9, 1)).mean()
+
+    def judged(learned: list[np.ndarray]) -> tuple[np.ndarray, QualityModel]:
+        sure = [calibrated(w, v[held], labels[held]) for v, w in zip(views, learned)]
+        seen = _odds(*(_probability(v[held], w) for v, w in zip(views, sure)))
+        model = QualityModel(*sure, fit_logistic(seen, labels[held], ridge=1.0))
+        return np.array([loss(p) for p in model.score(*(v[held] for v in views))]), model
+
+    learned = [fit_logistic(v[train], labels[train]) for v in views]
+    losses, model = judged(learned)
+    for _ in range(rounds):
+        before, taught = model, lessons(pool, [model.text, model.metadata], learned)
         for view in (0, 1):
-            left = np.array(sorted(pool), int)
-            p = _probability(views[view][left], fitted[view])
-            for label, sure in ((1.0, p), (0.0, 1 - p)):
-                best = [k for k in np.argsort(-sure, kind="stable")[:PASSED_ON] if sure[k] >= CONFIDENT]
-                for k in left[best].tolist():
-                    if k in pool:
-                        rows[1 - view].append(k)
-                        given[1 - view][k] = label
-                        pool.discard(k)
-    seen = _odds(*(_probability(v[held], w) for v, w in zip(views, fitted)))
-    return QualityModel(*fitted, fit_logistic(seen, labels[held], ridge=1.0))
-
-
-def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
-    """Fit on ``sample_rows`` labelled documents and as many others, chosen by a hash of doc_id.
-
-    ``labels`` has doc_id and quality (1 good, 0 bad). A document with several labels counts once for each.
-    """
-    ids = docs.select("doc_id").join(labels.filter("quality IS NOT NULL").select("doc_id", "quality"), "doc_id", "left")
-    order = F.xxhash64("doc_id", F.lit(7))
-    chosen = [ids.filter(c).orderBy(order, "doc_id", "quality").limit(sample_rows) for c in ("quality IS NOT NULL", "quality IS NULL")]
-    rows = (docs.select("doc_id", "text", "source", "lang", "n_chars")
-            .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"))
-    schema = "doc_id long, quality double, text binary, metadata binary"
-
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"].astype(float), "text": [text_features(t).tobytes() for t in b["text"]],
-                                "metadata": [metadata_features(*m).tobytes() for m in zip(b["source"], b["lang"], b["n_chars"])]})
+            classes = [taught.get((view, label)) for label in (0, 1)]
+            if any(c is None or c[-1] == 0 for c in classes):
+                continue  # one class alone would shift the shares of both
+            slope = sum(c[:-1] / c[-1] * (labels[train] == label).sum() for label, c in enumerate(classes))
+            tried = list(learned)
+            tried[view] = fit_logistic(views[view][train], labels[train], start=learned[view], slope=slope)
+            new_losses, new_model = judged(tried)
+            if new_losses[view] < losses[view] and new_losses[2] <= losses[2]:
+                learned, losses, model = tried, new_losses, new_model
+        if model is before:
+            break
+    return model
 
-    found = sorted(rows.mapInPandas(features, schema).collect(), key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["doc_id"]))
+
+def described(docs: DataFrame, *keep: str) -> DataFrame:
+    """Columns ``keep`` and both views of each document, as arrays of half-precision numbers."""
+    @F.pandas_udf("text binary, metadata binary")
+    def views(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"text": [text_features(t).astype(np.float16).tobytes() for t in text],
+                             "metadata": [metadata_features(*m).astype(np.float16).tobytes() for m in zip(source, lang, n_chars)]})
+
+    return docs.select(*keep, views("text", "source", "lang", "n_chars").alias("_v")).select(*keep, "_v.*")
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, rounds: int = ROUNDS) -> QualityModel | None:
+    """Fit on ``sample_rows`` labelled documents, chosen by a hash of doc_id, and on all documents without a label.
+
+    ``labels`` has doc_id and quality (1 good, 0 bad). A document with several labels counts once for each. None, for want
+    of anything to learn, unless labelled documents of both classes are there.
+    """
+    known = labels.filter("quality IS NOT NULL").select("doc_id", "quality")
+    chosen = docs.select("doc_id").join(known, "doc_id").orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id", "quality").limit(sample_rows)
+    found = sorted(described(docs.join(F.broadcast(chosen), "doc_id"), "doc_id", "quality").collect(),
+                   key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["doc_id"], r["quality"], r["text"]))
     if not found:
         return None
-    views = tuple(np.stack([np.frombuffer(r[v], np.float32) for r in found]) for v in ("text", "metadata"))
-    return co_train(views, np.array([np.nan if r["quality"] is None else r["quality"] for r in found]))
+    views = [np.stack([np.frombuffer(r[v], np.float16) for r in found]).astype(np.float64) for v in VIEWS]
+    with recorded_work_dirs() as made:
+        pool = materialize(described(docs, "doc_id").join(known, "doc_id", "left_anti"), "document-views")
+        model = co_train(views, np.array([float(r["quality"]) for r in found]), pool, rounds)
+    remove_work_dirs(docs.sparkSession, made)
+    return model
 
 
 def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
