@@ -2,10 +2,11 @@
 
 Pages are sorted by host and URL path, so the page with the most similar address comes next. The text
 lines of both are aligned by their longest common subsequence, and lines that both have (menus, notices,
-adverts, footers) are deleted. An article element shows its own bounds, so its lines stay even if another
-page repeats them; and elements that name themselves as a menu, advert, form or the like go in any case,
-which also covers a host with a single page. A copy shares the main text too, so a page without an article
-element is compared with the nearest page that is no copy of it.
+adverts, footers) are deleted. Where a page marks its article, that is the main text, and lines in it may repeat
+elsewhere; there the comparison decides on elements whose names only hint at something else, such as
+'share-this' or 'share-price'. Elements that plainly name themselves as a menu, advert, form or the like always
+go. A copy shares the main text too, so a page without an article is compared with the nearest page that is no
+copy of it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from math import isqrt
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tableshift.sources.tables import read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A quote only delimits a value after '='. A tag without an end runs on to the next '>'.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose content is no text at all.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "button", "object"}
@@ -37,39 +40,52 @@ BOILERPLATE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "comments", "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar",
                "social", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that say no more about an element than its place or form.
+LAYOUT = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form", "inner",
+          "item", "items", "left", "link", "links", "list", "main", "page", "panel", "posts", "right", "section", "site",
+          "slot", "top", "unit", "wrapper"}
+# Where a line lies: outside any article, in one, or there in an element whose name hints at boilerplate.
+AROUND_ARTICLE, IN_ARTICLE, IN_DOUBT = range(3)
 # Part of the characters of two copies of a page that may differ, as a date or a counter does.
 COPY_DIFFERENCE = 0.05
 
 
-def _is_boilerplate(name: str, attributes: str, in_main: bool) -> bool:
+def _boilerplate(name: str, attributes: str, in_main: bool) -> tuple[bool, bool]:
+    """Whether an element is boilerplate for sure, and whether its name at least hints at it."""
     if name in AROUND or name == "header" and not in_main:
-        return True
-    words = (w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
-    return name not in MAIN and name not in ("html", "body") and any(w in BOILERPLATE for w in words)
+        return True, True
+    if name in ("html", "body", "main"):
+        return False, False
+    names = [set(re.findall(r"[a-z]+", n)) for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()]
+    telling = [n for n in names if n & BOILERPLATE]
+    return any(n <= BOILERPLATE | LAYOUT for n in telling), bool(telling)
 
 
-def text_lines(page: str) -> list[tuple[str, bool]]:
-    """The text blocks of a page in order, and whether each lies in an article or main element."""
-    lines, text, at, main, skip = [], [], 0, 0, []
+def text_lines(page: str) -> list[tuple[str, int]]:
+    """The text blocks of a page in order, and where each lies."""
+    lines, text, at, main, skip, doubt = [], [], 0, 0, [], []
+    last = page.rfind(">") + 1  # no tag ends behind it
 
     def close_block() -> None:
         if line := " ".join(html.unescape("".join(text)).split()):
-            lines.append((line, main > 0))
+            lines.append((line, AROUND_ARTICLE if not main else IN_DOUBT if doubt else IN_ARTICLE))
         text.clear()
 
-    while m := TOKEN.search(page, at):
+    while m := TOKEN.search(page, at, last):
         if not skip:
             text.append(page[at:m.start()])
         at = m.end()
         name, closing = (m[2] or "").lower(), m[1] == "/"
         if not name:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(page)
             continue
         if name in RAW and not closing:
             if not m[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+                end = re.compile(rf"</{re.escape(name)}\s*+>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             continue
-        if skip and name in MAIN and not closing:  # a menu that was never closed
+        if skip and name in MAIN and not closing and skip[0] not in MAIN:  # a menu that was never closed
             skip = []
         if skip:
             if name == skip[0] and name not in VOID:
@@ -77,12 +93,19 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
             continue
         if name in ("br", "hr"):
             text.append(" ")
-        if name not in INLINE and name != "br":
+        opens = not closing and name not in VOID and not m[3].endswith("/")
+        sure, hint = _boilerplate(name, m[3], main > 0) if opens else (False, False)
+        if name not in INLINE and name != "br" or hint or doubt and name == doubt[0]:
             close_block()
-        if name in MAIN:
-            main = max(0, main + (-1 if closing else 1))
-        elif not closing and name not in VOID and not m[3].endswith("/") and _is_boilerplate(name, m[3], main > 0):
+        if sure:
             skip = [name]
+        elif doubt and name == doubt[0] and not m[3].endswith("/"):
+            doubt = doubt[1:] if closing else [name, *doubt]
+        elif hint:
+            doubt = [name]
+        if name in MAIN and not sure:
+            main = max(0, main + (-1 if closing else 1))
+            doubt = doubt if main else []
     if not skip:
         text.append(page[at:])
     close_block()
@@ -90,28 +113,44 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
-    """Places in ``a`` of a longest common subsequence of both, found with one bit for each line of ``b``."""
+    """Places in ``a`` of a longest common subsequence of both, found with one bit for each line of ``b``.
+
+    Of the bitmaps, one for each line of ``a``, only every n-th is kept, n being the root of their number; those between are
+    computed again on the way back.
+    """
+    both = set(a) & set(b)
+    places, b = [k for k, line in enumerate(a) if line in both], [line for line in b if line in both]
     at: dict[str, int] = {}
     for k, line in enumerate(b):
         at[line] = at.get(line, 0) | 1 << k
-    full, rows = (1 << len(b)) - 1, [(1 << len(b)) - 1]
-    for line in a:
-        row = rows[-1]
-        hit = row & at.get(line, 0)
-        rows.append((row + hit | row - hit) & full)
+    full, step = (1 << len(b)) - 1, max(1, isqrt(len(places)))
+
+    def rows_from(row: int, part: list[int]) -> list[int]:
+        rows = [row]
+        for place in part:
+            hit = rows[-1] & at[a[place]]
+            rows.append((rows[-1] + hit | rows[-1] - hit) & full)
+        return rows
+
+    starts = [full]
+    for k in range(0, len(places), step):
+        starts.append(rows_from(starts[-1], places[k:k + step])[-1])
     found, k = set(), len(b)
-    for i in range(len(a), 0, -1):  # zero bits below k count the length of the best alignment
-        length = k - (rows[i] & (1 << k) - 1).bit_count()
-        if length == k - (rows[i - 1] & (1 << k) - 1).bit_count():
-            continue
-        while k and length == k - 1 - (rows[i] & (1 << k - 1) - 1).bit_count():
+    for part in range((len(places) - 1) // step, -1, -1):
+        here = places[part * step:(part + 1) * step]
+        rows = rows_from(starts[part], here)
+        for i in range(len(here), 0, -1):  # zero bits below k count the length of the best alignment
+            length = k - (rows[i] & (1 << k) - 1).bit_count()
+            if length == k - (rows[i - 1] & (1 << k) - 1).bit_count():
+                continue
+            while k and length == k - 1 - (rows[i] & (1 << k - 1) - 1).bit_count():
+                k -= 1
+            found.add(here[i - 1])
             k -= 1
-        found.add(i - 1)
-        k -= 1
     return found
 
 
-def is_copy(a: list[tuple[str, bool]], b: list[tuple[str, bool]]) -> bool:
+def is_copy(a: list[tuple[str, int]], b: list[tuple[str, int]]) -> bool:
     """Whether two pages have the same lines, but for a small part of the characters of each."""
     if a is b or a == b:
         return True
@@ -120,16 +159,22 @@ def is_copy(a: list[tuple[str, bool]], b: list[tuple[str, bool]]) -> bool:
                for x, y in ((lines, others), (others, lines)))
 
 
-def shows_boilerplate(page: list[tuple[str, bool]], near: list[tuple[str, bool]]) -> bool:
+def shows_boilerplate(page: list[tuple[str, int]], near: list[tuple[str, int]]) -> bool:
     """Whether the lines that a page shares with a near one can be deleted without its main text."""
-    return any(inside for _, inside in page) or not is_copy(page, near)
+    return any(place != AROUND_ARTICLE for _, place in page) or not is_copy(page, near)
 
 
-def main_text(page: list[tuple[str, bool]], near: list[tuple[str, bool]]) -> str:
-    """Text of a page without the lines it shares with a near page outside its own article."""
-    around = [k for k, (_, inside) in enumerate(page) if not inside]
-    shared = common_lines([page[k][0] for k in around], [line for line, inside in near if not inside])
-    gone = {around[k] for k in shared}
+def main_text(page: list[tuple[str, int]], near: list[tuple[str, int]]) -> str:
+    """Text of a page's article, or of all of a page without one, less the lines in question that a near page has too.
+
+    In question is all of a page without an article, and elsewhere what lies in elements with doubtful names.
+    """
+    marked = any(place != AROUND_ARTICLE for _, place in page)
+    if marked:
+        page = [(line, place) for line, place in page if place != AROUND_ARTICLE]
+    asked = [k for k, (_, place) in enumerate(page) if place != IN_ARTICLE]
+    shared = common_lines([page[k][0] for k in asked], [line for line, place in near if place != IN_ARTICLE])
+    gone = {asked[k] for k in shared}
     return " ".join(line for k, (line, _) in enumerate(page) if k not in gone)
 
 

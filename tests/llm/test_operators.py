@@ -2,6 +2,8 @@
 
 import collections
 import hashlib
+import itertools
+import time
 
 import numpy as np
 import pytest
@@ -147,6 +149,21 @@ def test_quality_model_learns_and_defaults(spark, docs, empty):
     assert quality.score_documents(docs, None).filter("kept AND score IS NULL").count() == docs.count()
 
 
+def test_views_teach_each_other(spark):
+    """Made-up documents whose source tells their quality surely and whose words do so only together: with few labels, the
+    text view learns most words from documents that the other view is sure of."""
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(400)]
+    rows = [(k, " ".join(rng.choice(words[:320] if k % 2 else words[80:], 8)), "en", "ab"[k % 2], 80) for k in range(3000)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(160)], "doc_id long, quality int")
+    right = []
+    for rounds in (0, quality.ROUNDS):
+        scored = quality.score_documents(made, quality.fit_quality_model(made, labels, rounds=rounds)).filter("doc_id >= 160").collect()
+        right.append([np.mean([(r[c] >= 0.5) == (r["doc_id"] % 2 == 1) for r in scored]) for c in ("text_score", "score")])
+    assert right[1][0] > right[0][0] + 0.02 and right[1][1] >= right[0][1]
+
+
 def test_top_k_ties_and_odd_vectors(spark):
     rows = [(0, [1, 2]), (1, [1, 1]), (2, [1, 1]), (3, None), (4, [None, 1]), (5, []), (6, [1, 2, 3]), (7, [-9, 0])]
     found = nearest.top_k(spark.createDataFrame(rows, "id long, vector array<long>"), nearest.F.col("id") % 6 == 0, 2)
@@ -161,6 +178,39 @@ def test_page_text_drops_what_pages_share(spark):
     assert found == {1: "word one", 2: "two", 3: "", 4: "all text"}
 
 
+def extracted(spark, *pages):
+    rows = [(k, f"http://made.up/{k}", page) for k, page in enumerate(pages)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_names_alone_delete_nothing_doubtful_from_an_article(spark, monkeypatch):
+    page = ("<div class='teaser'>Win {0}</div><article><p>News {0}</p><p class='share-price'>{0} euros</p><section class='related-work'>"
+            "As {0} wrote</section><div class='share-this'>Tell a friend</div><p>Told again</p><div class='comments'>I, {0}, agree</div></article>")
+    assert extracted(spark, page.format("one"), page.format("two")) == [f"News {n} {n} euros As {n} wrote Told again" for n in ("one", "two")]
+    monkeypatch.setattr(html_text, "common_lines", lambda a, b: set())
+    assert "Tell a friend" in extracted(spark, page.format("one"), page.format("two"))[0]
+
+
+def test_broken_markup_is_read_in_linear_time():
+    start = time.process_time()
+    for piece in ("<a ", "<a b='", "<a b=\"<a b='", "<!-- ", "</", "<a b= "):
+        html_text.text_lines(piece * 300_000 + "x")
+    assert time.process_time() - start < 10
+    assert html_text.text_lines("<p title=don't>one</p><p title = 'a>b'>it's<br>two <!-- no > end")[:2] == [("one", html_text.AROUND_ARTICLE), ("it's two", html_text.AROUND_ARTICLE)]
+
+
+def test_common_lines_match_brute_force():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        a, b = (list(map(str, rng.integers(0, 4, rng.integers(0, 30)))) for _ in range(2))
+        length = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, j in itertools.product(range(len(a)), range(len(b))):
+            length[i + 1, j + 1] = length[i, j] + 1 if a[i] == b[j] else max(length[i, j + 1], length[i + 1, j])
+        found, rest = html_text.common_lines(a, b), iter(b)
+        assert len(found) == length[-1, -1] and all(a[k] in rest for k in sorted(found))
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = "<div>Menu</div><p>" + "some long text " * 20 + "</p><p>{}</p>"
     text = ("some long text " * 20).strip()
