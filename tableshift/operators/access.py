@@ -502,3 +502,26 @@ def grant_parity(source_grants: DataFrame, dest_grants: DataFrame, moved: DataFr
               .when(F.col("after") & ~F.col("before") & ~F.coalesce("_all_before", F.lit(False)), F.lit("GAINED")))
     return (per_table.join(everyone, ["database", "tableName", "privilege"], "left")
             .select("database", "tableName", "principal", "privilege", change.alias("change")).filter("change IS NOT NULL"))
+
+
+def redundant_grants(grants: DataFrame, group_edges: DataFrame) -> DataFrame:
+    """Grants in force that a broader one covers, each with one covering grant that nothing covers.
+
+    Broader is a grant of the same privilege on the same object or one above it, made to the same principal, to a group that
+    lists this user as a member, or to ``account users``. Revoking all these grants together changes nobody's access.
+    """
+    key = ["principal", "securable_type", "securable", "privilege"]
+    g = materialize(grants.select(*key), "grants")
+    groups = group_edges.select(F.col("group_name").alias("member")).distinct()
+    users = group_edges.filter(F.col("member") != ALL_USERS).join(groups, "member", "left_anti")
+    parts, kind = F.split("securable", r"\.", -1), F.col("securable_type")
+    above = F.array(F.struct(kind.alias("type"), F.col("securable").alias("name")),
+                    F.when(kind == "TABLE", F.struct(F.lit("SCHEMA").alias("type"), F.array_join(F.slice(parts, 1, 2), ".").alias("name"))),
+                    F.when(kind.isin("TABLE", "SCHEMA"), F.struct(F.lit("CATALOG").alias("type"), parts[0].alias("name"))))
+    broader = (join_small(g.withColumn("_o", F.explode(above)).filter("_o IS NOT NULL"), identities(g, users), ["principal"])
+               .select(*key, F.col("identity").alias("by_principal"), F.col("_o.type").alias("by_type"), F.col("_o.name").alias("by_securable"))
+               .filter("NOT (by_principal = principal AND by_type = securable_type)"))
+    by = ["by_principal", "by_type", "by_securable", "privilege"]
+    pairs = materialize(join_small(broader, g.toDF(*by), by), "covered-grants")
+    uncovered = join_small(pairs, pairs.select(*key).distinct().toDF(*by), by, "left_anti")
+    return uncovered.groupBy(*key).agg(F.min(F.struct("by_principal", "by_securable")).alias("_by")).select(*key, "_by.*")

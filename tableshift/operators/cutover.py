@@ -15,6 +15,8 @@ from tableshift.operators import planning as plan
 from tableshift.operators.joins import join_small, materialize
 
 KEY = ["database", "tableName"]
+# Routes after which the destination has files of its own.
+COPY_ROUTES = ("CLONE_TABLE", "EXTERNALIZE", "CLONE_PATH")
 
 
 def _placed(tables: DataFrame) -> DataFrame:
@@ -92,3 +94,45 @@ def owner_transfers(ownership_log: DataFrame, dest_listing: DataFrame, dest_cata
     return named.filter(~F.col("source_owner").eqNullSafe(F.col("dest_owner"))).select(
         "securable_type", F.concat_ws(".", *parts).alias("securable"), "dest_owner", "source_owner",
         F.concat(F.lit("ALTER "), "securable_type", F.lit(" "), name, F.lit(" OWNER TO "), quote_ident("source_owner")).alias("statement"))
+
+
+def changed_copies(tables: DataFrame, data_files: DataFrame, move_attempts: DataFrame) -> DataFrame:
+    """Copied tables with the source files written since their last copy began: number, bytes and what to do.
+
+    A table that was registered last shares its files with the source and has no row. Failed, unfinished and dry attempts
+    made no copy, so they count for nothing.
+    """
+    last = F.max_by(F.struct("route", F.col("started_at").alias("copied_at")), F.struct("started_at", "attempt_id"))
+    copies = (attempts.real_attempts(move_attempts).filter("error = 'Complete'").groupBy(*KEY).agg(last.alias("_l"))
+              .select(*KEY, "_l.*").filter(F.col("route").isin(*COPY_ROUTES)))
+    physical = inv.filter_physical(tables)
+    copied = materialize(physical.select(*KEY).join(copies, KEY), "copied-tables")
+    late = (join_small(storage.files_by_table(data_files, physical), copied.select(*KEY, "copied_at"), KEY)
+            .filter("modificationTime >= copied_at").groupBy(*KEY).agg(F.count(F.lit(1)).alias("new_files"), F.sum("length").alias("new_bytes")))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("new_files", "new_bytes")]
+    return copied.join(late, KEY, "left").select(
+        *KEY, "route", "copied_at", *counts, F.when(F.col("new_files") > 0, F.lit("COPY_AGAIN")).otherwise(F.lit("UP_TO_DATE")).alias("action"))
+
+
+def cutover_breakages(allowed: DataFrame, dest_grants: DataFrame, group_edges: DataFrame, dest_listing: DataFrame,
+                      dest_catalog: str = "modern") -> DataFrame:
+    """Requests that the source allows and the destination would refuse, with the reason.
+
+    ``allowed`` has principal, action, database, tableName and ts of each request.
+    """
+    asked = ["principal", *KEY, "action"]
+    there = access.object_keys(dest_listing, dest_catalog).distinct().withColumn("known", F.lit(True))
+    uses = allowed.groupBy(*asked).agg(F.count(F.lit(1)).alias("n_requests"), F.max("ts").alias("last_at")).withColumn("catalog", F.lit(dest_catalog))
+    replayed = materialize(join_small(uses, there, ["catalog", *KEY], "left").withColumn("known", F.coalesce("known", F.lit(False))), "replayed-requests")
+    return (access.check_table_access(replayed, dest_grants, group_edges).filter("decision <> 'ALLOWED'")
+            .select(*asked, F.col("decision").alias("reason"), "n_requests", "last_at"))
+
+
+def schema_readiness(schemas: DataFrame, **obstacles: DataFrame) -> DataFrame:
+    """Per schema (column database), how many rows of each obstacle name it, and whether there are none at all."""
+    none = F.lit(None).cast("string")
+    found = schemas.select("database", none.alias("kind")).distinct()
+    for kind, rows in obstacles.items():
+        found = found.unionByName(rows.select("database", F.lit(kind).alias("kind")))
+    counts = found.groupBy("database").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in obstacles], F.max(F.col("kind").isNull()).alias("_listed"))
+    return counts.filter("_listed").select("database", *obstacles, (F.greatest(*obstacles) == 0).alias("ready"))

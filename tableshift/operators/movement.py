@@ -334,6 +334,17 @@ def migrate(plan: DataFrame, dest_catalog: str = "modern", source_catalog: str =
             .withColumn("status", F.coalesce("_outcome", "status")).drop("_outcome"))
 
 
+def copy_again(changed: DataFrame, tables: DataFrame, dest_catalog: str = "modern", attempt_log: str | None = None) -> DataFrame:
+    """Replace the copies of ``changed`` (database, tableName, route) by new ones; return database, tableName and error.
+
+    External copies get a folder of their own, so that the earlier copy stays readable until the new one is verified.
+    """
+    plan = tables.join(changed.select("database", "tableName", "route"), ["database", "tableName"]).withColumn("status", F.lit("DRY_RUN"))
+    fresh = f"{_permanent_root(tables.sparkSession)}/copy-{uuid.uuid4().hex[:12]}"
+    done = migrate(materialize(plan, "copies-to-renew"), dest_catalog, external_root=fresh, attempt_log=attempt_log)
+    return done.select("database", "tableName", F.col("status").alias("error"))
+
+
 RETIRED_SCHEMA = "database string, tableName string, error string, dest_type string, source_rows long, dest_rows long, equal boolean"
 
 

@@ -199,6 +199,11 @@ def unused_grants(spark: SparkSession, root: str) -> DataFrame:
     return individual.join(used, ["principal", "securable"], "left_anti").select(*acc.GRANT_COLUMNS)
 
 
+def redundant_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Grants that can be revoked or left behind, since a broader grant gives the same access."""
+    return acc.redundant_grants(_grants(spark, root), _edges(spark, root))
+
+
 def approx_distinct_readers_per_table(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct principals per known table (HyperLogLog++), exact request counts."""
     r = _resolved(spark, root).filter("known")

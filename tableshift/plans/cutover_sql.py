@@ -1,6 +1,6 @@
 """Independent SQL statements (DuckDB dialect) of the results of the jobs around the switch."""
 
-from tableshift.plans import access_sql, planning_sql
+from tableshift.plans import access_sql, planning_sql, storage_sql
 from tableshift.plans.inventory_sql import INVENTORY
 
 FAILURE_CAUSES = r"""
@@ -67,3 +67,42 @@ SELECT 1 AS step_no, 'LOCATION' AS step, database_name AS database, '' AS tableN
 UNION ALL SELECT 2, 'SCHEMA', database_name, '', action, CASE WHEN action = 'CREATE' THEN 'DRY_RUN' ELSE 'SKIPPED' END FROM ({planning_sql.CREATE_MISSING_SCHEMAS})
 UNION ALL SELECT 3, 'TABLE', database, tableName, route, status FROM ({planning_sql.MIGRATE_CATALOG})
 """
+
+RECOPY_CHANGED_TABLES = storage_sql.FILES + """
+, last AS (
+  SELECT database, tableName, unnest(arg_max({'route': route, 'copied_at': started_at}, (started_at, attempt_id)))
+  FROM move_attempts WHERE NOT dry_run AND error = 'Complete' GROUP BY database, tableName
+)
+SELECT p.database, p.tableName, l.route, l.copied_at, count(f.path)::BIGINT AS new_files, coalesce(sum(f.length), 0)::BIGINT AS new_bytes,
+       CASE WHEN count(f.path) > 0 THEN 'COPY_AGAIN' ELSE 'UP_TO_DATE' END AS action
+FROM phys p JOIN last l USING (database, tableName)
+LEFT JOIN dfiles f ON f.database = p.database AND f.tableName = p.tableName AND f.modificationTime >= l.copied_at
+WHERE l.route <> 'REGISTER' GROUP BY ALL
+"""
+
+_DECIDED = access_sql.ACCESS_CHECK_BATCH
+_REPLAYED = _DECIDED.replace("FROM (SELECT *, unnest(privileges) AS p FROM grant_log)", "FROM (SELECT *, unnest(privileges) AS p FROM dest_grant_log)").replace(
+    "  FROM resolved r\n", """  FROM (SELECT * REPLACE ('modern' AS catalog, (database, tableName) IN (SELECT (lower(database), lower(tableName)) FROM dest_listing) AS known)
+        FROM resolved) r\n""")
+CUTOVER_BREAKAGES = f"""
+SELECT n.principal, n.database, n.tableName, n.action, n.decision AS reason, count(*)::BIGINT AS n_requests, max(ts) AS last_at
+FROM (SELECT DISTINCT * FROM ({_REPLAYED})) n JOIN access_requests USING (request_id)
+WHERE n.decision <> 'ALLOWED' AND request_id IN (SELECT request_id FROM ({_DECIDED}) WHERE catalog = 'legacy' AND decision = 'ALLOWED')
+GROUP BY ALL
+"""
+
+REDUNDANT_GRANTS = access_sql.GRANTS + """
+, pairs AS (
+  SELECT g.principal, g.securable_type, g.securable, g.privilege, b.principal AS by_principal, b.securable_type AS by_type, b.securable AS by_securable
+  FROM grants g JOIN grants b ON b.privilege = g.privilege AND (b.principal, b.securable_type, b.securable) <> (g.principal, g.securable_type, g.securable)
+  WHERE ((b.securable_type = g.securable_type AND b.securable = g.securable)
+      OR (g.securable_type = 'TABLE' AND b.securable_type = 'SCHEMA' AND b.securable = split_part(g.securable, '.', 1) || '.' || split_part(g.securable, '.', 2))
+      OR (g.securable_type IN ('TABLE', 'SCHEMA') AND b.securable_type = 'CATALOG' AND b.securable = split_part(g.securable, '.', 1)))
+    AND (b.principal IN (g.principal, 'account users')
+      OR (g.principal <> 'account users' AND g.principal NOT IN (SELECT group_name FROM memberships)
+          AND (g.principal, b.principal) IN (SELECT (member, group_name) FROM memberships)))
+)
+SELECT principal, securable_type, securable, privilege, unnest(min({'by_principal': by_principal, 'by_securable': by_securable}))
+FROM pairs WHERE (by_principal, by_type, by_securable, privilege) NOT IN (SELECT (principal, securable_type, securable, privilege) FROM pairs)
+GROUP BY principal, securable_type, securable, privilege
+"""
