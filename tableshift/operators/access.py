@@ -26,6 +26,7 @@ from tableshift.functions import ntz_literal
 from tableshift.functions.names import quote_ident
 from tableshift.functions.privileges import (ALL_USERS, KNOWN_PRIVILEGES, SECURABLE_TYPES,
                                              normalize_privilege)
+from tableshift.operators.fingerprints import hash_sums
 from tableshift.operators.joins import broadcast_if_small, join_small, materialize
 
 GRANT_COLUMNS = ["principal", "securable_type", "securable", "privilege", "granted_seq", "granted_at"]
@@ -89,6 +90,21 @@ def identities(principals: DataFrame, group_edges: DataFrame) -> DataFrame:
             .unionByName(groups).distinct())
 
 
+def stand_ins(principals: DataFrame, group_edges: DataFrame, grants: DataFrame) -> DataFrame:
+    """(principal, stand_in): principals that the same grants reach share one of them as their stand-in.
+
+    These are principals without grants of their own that are in the same groups, groups without grants aside. What
+    a stand-in may do holds for all it stands for, so rights are worked out per class of principals and not per member.
+    """
+    reached = identities(principals, group_edges).join(grants.select(F.col("principal").alias("identity")).distinct(), "identity", "left_semi")
+    first, second = hash_sums(F.col("identity"))
+    sets = principals.select("principal").distinct().filter("principal IS NOT NULL").join(
+        reached.groupBy("principal").agg(F.struct(first.alias("a"), second.alias("b")).alias("_set")), "principal", "left")
+    nothing = F.struct(*[F.lit(0).cast("decimal(38,0)").alias(half) for half in "ab"])
+    sets = materialize(sets.select("principal", F.coalesce("_set", nothing).alias("_set")), "identity-sets")
+    return materialize(join_small(sets, sets.groupBy("_set").agg(F.min("principal").alias("stand_in")), ["_set"]).drop("_set"), "stand-ins")
+
+
 def transitive_group_membership(memberships: DataFrame) -> DataFrame:
     """Every (member, group) joined by a chain of memberships, with the shortest chain length.
 
@@ -158,70 +174,42 @@ def _held(keys: DataFrame, key_cols: list[str], ids: DataFrame, grants: DataFram
             .select(*key_cols).distinct().withColumn(flag, F.lit(True)))
 
 
-def table_decisions(resolved: DataFrame, grants: DataFrame, group_edges: DataFrame) -> DataFrame:
-    """Decision per distinct (principal, action, catalog, database, tableName) of known requests.
+def table_decisions(asked: DataFrame, grants: DataFrame, group_edges: DataFrame) -> DataFrame:
+    """``asked`` (distinct principal, action, catalog, database, tableName of existing tables) with its decision.
 
-    Every requirement is checked on the distinct keys it depends on: USE CATALOG and USE SCHEMA on
-    the catalog per (principal, catalog), USE SCHEMA on the schema per (principal, catalog, database),
-    the action on the catalog per (principal, action, catalog), and so on down to the table. A key
-    shared by every request (the catalog, ``account users``) therefore occurs once per principal
-    rather than once per request or object.
+    The privileges that a principal holds are gathered once for each catalog, schema and table it asks for, so a
+    catalog shared by all requests occurs once per principal. Each row then looks up its three names.
     """
-    known = resolved.filter("known")
-    k3_cols = ["principal", "action", "catalog", "database", "tableName"]
-    # Distinct (principal, action, object) keys: far fewer than requests, reused by every check.
-    k3 = materialize(known.select(*k3_cols).distinct())
-    ids = identities(k3, group_edges)
-    cat = F.col("catalog")
-    sch = F.concat_ws(".", "catalog", "database")
-    tab = F.concat_ws(".", "catalog", "database", "tableName")
-    levels = {
-        "_cat": (["principal", "catalog"], F.lit("USE CATALOG"), cat),
-        "_sch_c": (["principal", "catalog"], F.lit("USE SCHEMA"), cat),
-        "_sch_s": (["principal", "catalog", "database"], F.lit("USE SCHEMA"), sch),
-        "_act_c": (["principal", "action", "catalog"], F.col("action"), cat),
-        "_act_s": (["principal", "action", "catalog", "database"], F.col("action"), sch),
-        "_act_t": (k3_cols, F.col("action"), tab),
-    }
-    # One row per (level, key, privilege, securable), all levels in one frame, so the identities and
-    # the grants are each joined once.
-    parts = []
-    for flag, (cols, privilege, securable) in levels.items():
-        keys = k3.select(*cols).distinct()
-        parts.append(keys.select(F.lit(flag).alias("_level"),
-                                 *[F.col(c) if c in cols else F.lit(None).cast("string").alias(c) for c in k3_cols],
-                                 privilege.alias("_priv"), securable.alias("_sec")))
-    req = parts[0]
-    for part in parts[1:]:
-        req = req.unionByName(part)
-    g = grants.select(F.col("principal").alias("identity"), F.col("privilege").alias("_priv"),
-                      F.col("securable").alias("_sec"))
-    held = materialize(req.join(ids, "principal").join(g, ["identity", "_priv", "_sec"], "left_semi")
-                       .select("_level", *k3_cols).distinct())
-    d = k3
-    for flag, (cols, _, _) in levels.items():
-        hit = held.filter(F.col("_level") == flag).select(*cols).withColumn(flag, F.lit(True))
-        d = d.join(hit, cols, "left")
-    decision = (F.when(F.col("_cat").isNull(), F.lit("NO_USE_CATALOG"))
-                .when(F.col("_sch_c").isNull() & F.col("_sch_s").isNull(), F.lit("NO_USE_SCHEMA"))
-                .when(F.col("_act_c").isNull() & F.col("_act_s").isNull() & F.col("_act_t").isNull(),
-                      F.lit("NO_PRIVILEGE"))
+    names = {"_c": F.col("catalog"), "_s": F.concat_ws(".", "catalog", "database"), "_t": F.concat_ws(".", "catalog", "database", "tableName")}
+    wanted = asked.select("principal", F.explode(F.array(*names.values())).alias("securable")).distinct()
+    granted = grants.select(F.col("principal").alias("identity"), "securable", "privilege")
+    held = materialize(wanted.join(identities(asked, group_edges), "principal").join(granted, ["identity", "securable"])
+                       .groupBy("principal", "securable").agg(F.collect_set("privilege").alias("held")), "held")
+    n_held, found = held.count(), asked
+    for level, name in names.items():
+        found = join_small(found.withColumn("securable", name), held.withColumnRenamed("held", level), ["principal", "securable"], "left", small_rows=n_held)
+        found = found.withColumn(level, F.coalesce(level, F.array().cast("array<string>"))).drop("securable")
+    decision = (F.when(~F.array_contains("_c", "USE CATALOG"), F.lit("NO_USE_CATALOG"))
+                .when(~F.array_contains(F.concat("_c", "_s"), "USE SCHEMA"), F.lit("NO_USE_SCHEMA"))
+                .when(~F.array_contains(F.concat("_c", "_s", "_t"), F.col("action")), F.lit("NO_PRIVILEGE"))
                 .otherwise(F.lit("ALLOWED")))
-    return d.select(*k3_cols, decision.alias("decision"))
+    return found.select(asked.columns + [decision.alias("decision")])
 
 
 def check_table_access(resolved: DataFrame, grants: DataFrame, group_edges: DataFrame) -> DataFrame:
     """Every resolved table request with its decision (request columns kept).
 
-    The per-key decisions are joined back to the requests with :func:`join_small`: broadcast when
-    the distinct keys are few, otherwise salted, since one principal may send a large share of all
-    requests for one table.
+    Decisions are made once for each class of principals (:func:`stand_ins`), action and table, and joined back to the requests with
+    :func:`join_small`: broadcast when they are few, otherwise salted, since one principal may send a large share of
+    all requests for one table.
     """
-    k3_cols = ["principal", "action", "catalog", "database", "tableName"]
-    dec = materialize(table_decisions(resolved, grants, group_edges))
-    return (join_small(resolved, dec, k3_cols, "left")
-            .withColumn("decision", F.when(~F.col("known"), F.lit("NO_SUCH_OBJECT"))
-                        .otherwise(F.col("decision"))))
+    who = stand_ins(resolved.filter("known").select("principal"), group_edges, grants)
+    requests = join_small(resolved, who, ["principal"], "left")
+    target = ["action", "catalog", "database", "tableName"]
+    asked = materialize(requests.filter("known").select(F.col("stand_in").alias("principal"), *target).distinct(), "asked")
+    decided = materialize(table_decisions(asked, grants, group_edges).withColumnRenamed("principal", "stand_in"), "decisions")
+    return (join_small(requests, decided, ["stand_in", *target], "left").drop("stand_in")
+            .withColumn("decision", F.when(~F.col("known"), F.lit("NO_SUCH_OBJECT")).otherwise(F.col("decision"))))
 
 
 def readable_table_counts(principals: DataFrame, tables: DataFrame, grants: DataFrame,
@@ -232,12 +220,14 @@ def readable_table_counts(principals: DataFrame, tables: DataFrame, grants: Data
     everyone; catalog-level grants make a principal's total one of four precomputed sums (USE SCHEMA
     and SELECT on the catalog held or not); only schemas where a principal holds a private
     schema- or table-level grant get a per-principal correction, computed from those grants alone.
+    All this is done once for each class of principals with the same grants (:func:`stand_ins`).
     """
     keys = ["database", "tableName"]
     t = tables.select(*keys).distinct()
-    p = principals.select("principal").distinct()
     rel = grants.filter(F.col("privilege").isin("USE CATALOG", "USE SCHEMA", "SELECT")).select(
         "principal", "privilege", "securable")
+    who = stand_ins(principals, group_edges, rel)
+    p = who.select(F.col("stand_in").alias("principal")).distinct()
     sch_objs = t.select("database").distinct().withColumn("securable", F.concat_ws(".", F.lit(catalog), "database"))
     tab_objs = t.withColumn("securable", F.concat_ws(".", F.lit(catalog), "database", "tableName"))
 
@@ -300,7 +290,8 @@ def readable_table_counts(principals: DataFrame, tables: DataFrame, grants: Data
             .otherwise(F.lit(g["g11"])))
     out = pc.join(delta, "principal", "left")
     n = F.when(F.col("cat"), base + F.coalesce("_delta", F.lit(0))).otherwise(F.lit(0))
-    return out.select("principal", n.cast("bigint").alias("readable_tables"))
+    counts = out.select(F.col("principal").alias("stand_in"), n.cast("bigint").alias("readable_tables"))
+    return join_small(who, counts, ["stand_in"]).select("principal", "readable_tables")
 
 
 # --------------------------------------------------------------------------------------------
@@ -312,8 +303,7 @@ def check_file_access(file_requests: DataFrame, ext_locations: DataFrame, grants
     """Decide READ FILES / WRITE FILES / CREATE EXTERNAL TABLE requests by the covering location."""
     from tableshift.operators import storage as st
     r = file_requests.filter(F.col("path").isNotNull()).select("request_id", "principal", "action", "path")
-    located = st.attach_deepest_left(r, "request_id", "path", st.location_owners(ext_locations),
-                                     include_self=True)
+    located = st.attach_deepest_left(r, "path", st.location_owners(ext_locations), include_self=True)
     located = materialize(located.select("request_id", "principal", "action",
                                          F.col("_owner.name").alias("location_name")))
     keys = located.filter(F.col("location_name").isNotNull()).select(

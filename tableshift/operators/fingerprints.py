@@ -33,12 +33,16 @@ def _marked(c: Column, kind: T.DataType) -> Column:
     return F.struct(c.isNull(), c)
 
 
+def hash_sums(*values: Column) -> list[Column]:
+    """Aggregates that tell apart multisets of rows, in any order: the sums of two 64-bit hashes of each row's values."""
+    return [F.sum(F.xxhash64(F.lit(half), *values).cast("decimal(28,0)")) for half in (1, 2)]
+
+
 def fingerprint(df: DataFrame) -> Fingerprint:
     """Fingerprint of the rows of ``df`` as a multiset. Column names play no part, their order and types do.
 
     An empty frame has no rows and sums of 0. Different rows have equal fingerprints with a probability of about 1 in 2^128.
     """
     marked = [_marked(df[f"`{f.name.replace('`', '``')}`"], f.dataType) for f in df.schema.fields]
-    sums = [F.sum(F.xxhash64(F.lit(half), *marked).cast("decimal(28,0)")) for half in (1, 2)]
-    n, *both = df.agg(F.count(F.lit(1)), *sums).first()
+    n, *both = df.agg(F.count(F.lit(1)), *hash_sums(*marked)).first()
     return Fingerprint(n, *[int(s or 0) for s in both])

@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.functions import listing as L
+from tableshift.functions import paths as P
 from tableshift.functions.names import qualified_name
 from tableshift.operators import inventory as inv
+from tableshift.operators import storage
+from tableshift.operators.joins import join_small, materialize
 from tableshift.sources.files import READABLE_FORMATS
 
 ROUTES = ("CLONE_TABLE", "EXTERNALIZE", "REGISTER", "CLONE_PATH", "SKIP")
@@ -151,6 +154,31 @@ def plan_external_locations(schema_listing: DataFrame, ext_locations: DataFrame,
                     .otherwise(F.lit("CREATE")).alias("action")))
 
 
+def plan_missing_locations(tables: DataFrame, ext_locations: DataFrame, depth: int = 1,
+                           root_prefix: str = "hdfs:/warehouse/") -> DataFrame:
+    """External locations that would cover every table to be registered in place which none covers yet.
+
+    A table's folder is its location cut after ``depth`` segments below scheme and bucket. Folders inside another one merge
+    into it. Returns url, name, databases (sorted) and n_tables. A location is named after the last segment of its url; where that
+    name is taken or would be given twice, whatever its case, a hash of the url follows it.
+    """
+    in_place = route_tables(inv.filter_physical(tables), root_prefix).filter(F.col("route").isin("REGISTER", "EXTERNALIZE") & (F.col("location") != ""))
+    bare = storage.location_coverage(in_place, ext_locations).filter(~F.col("covered"))
+    top = F.regexp_extract("location", rf"^(?:[^/:]+:)?(?://[^/]*)?(?:/+[^/]+){{0,{int(depth)}}}", 0)
+    placed = materialize(bare.select("database", top.alias("folder")).groupBy("folder", "database").agg(F.count(F.lit(1)).alias("n")), "folders")
+    folders = placed.select("folder").distinct()
+    around = folders.select("folder", F.inline(P.prefixes("folder", include_self=True)))
+    outer = join_small(around, folders.select(F.col("folder").alias("prefix")), ["prefix"]).groupBy("folder").agg(F.min_by("prefix", "depth").alias("url"))
+    planned = materialize(join_small(placed, outer, ["folder"]).groupBy("url").agg(
+        F.sort_array(F.collect_set("database")).alias("databases"), F.sum("n").alias("n_tables"))
+        .withColumn("segment", F.substring_index("url", "/", -1)), "locations")
+    names = planned.select(F.lower("segment").alias("key")).unionByName(ext_locations.select(F.lower("name").alias("key")))
+    taken = names.groupBy("key").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    named = join_small(planned.withColumn("key", F.lower("segment")), taken, ["key"], "left")
+    name = F.when(F.col("uses").isNull(), F.col("segment")).otherwise(F.concat_ws("_", "segment", F.md5("url")))
+    return named.select("url", name.alias("name"), "databases", "n_tables")
+
+
 def sync_actions(source_with_info: DataFrame, dest_listing: DataFrame) -> DataFrame:
     """Compare source and destination table by table and pick one sync action for each.
 

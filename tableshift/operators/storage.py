@@ -1,21 +1,20 @@
 """Storage analysis: attribute listed files to the table or location that holds them.
 
 A location covers a path when the path equals it or continues it with '/' (whole segments, case
-sensitive, one trailing '/' of the location ignored). Each path is expanded into its few ancestor
-prefixes, which makes coverage an equi-join on the prefix instead of a pairwise comparison. Only
-prefix depths at which some location exists are kept, which bounds the expansion further.
-
-When several locations cover a path the longest wins. ``attach_deepest`` keeps a match only when no
-deeper location also covers the path: checked in the row against the bounded list of locations
-nested inside the matched one, or by an anti-join for the rare location with very many nested
-ones. Every covered path yields exactly one row without regrouping by path, and the next shuffle is
-the per-table aggregate, which combines map-side. The location side goes through ``join_small``:
-broadcast once a count proves it small, otherwise a salted shuffle join, since one table may hold a
-large share of all files.
+sensitive, one trailing '/' of the location ignored). When several cover a path, the longest wins.
+
+It is found by binary search over the few depths at which locations exist. A path is cut at the middle depth
+and looked up: if a location lies at that prefix or below it, the search goes on among deeper ones, otherwise among
+shallower ones. Every lookup is an equi-join that leaves each path one row, so paths are neither multiplied nor
+regrouped, and those under no location stay in the result. With D depths, log2(D) + 1 joins suffice. They go through
+``join_small``: the table looked up is broadcast once a count proves it small, otherwise the join is a salted shuffle, since
+one location may hold a large share of all files.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,108 +23,88 @@ from tableshift.functions import paths as P
 from tableshift.operators.joins import join_small, materialize
 
 
-def owners_by_url(owners: DataFrame, url: Column, payload: list[str], order: list[str]) -> DataFrame:
-    """One owner per distinct trimmed url: the smallest by ``order`` wins a tie of equal urls.
-
-    Returns columns ``_url`` and ``_owner`` (a struct of ``order`` + ``payload`` fields).
-    """
-    fields = list(dict.fromkeys(order + payload))
-    trimmed = owners.select(L.trim_one_slash(url).alias("_url"), F.struct(*fields).alias("_o"))
-    return (trimmed.filter(F.col("_url").isNotNull())
-            .groupBy("_url").agg(F.min("_o").alias("_owner")))
-
-
-# Largest number of nested owners whose urls are carried with an owner for the per-row check.
-NESTED_CAP = 256
-
+class Owners(NamedTuple):
+    """Locations prepared for :func:`attach_deepest`.
 
-def _with_nested(owned: DataFrame, broadcast_rows: int | None) -> DataFrame:
-    """Add ``_nested`` (urls of owners lying strictly inside each owner) and ``_many``.
-
-    Owners with at most :data:`NESTED_CAP` nested owners carry their list, so a covered path can be
-    checked against it in the row. Owners with more (a table at a bucket root holding thousands of
-    tables) carry none and set ``_many``; paths matched to them are resolved by a join instead, so
-    no list grows with the data.
+    ``lookup`` has each prefix at which a search goes on among deeper locations (``_prefix``), with the deepest location that
+    covers it (``_found``: url and owner, null if there is none). ``depths`` are the segment counts of all locations.
     """
-    inner = owned.select(F.col("_url").alias("_child"),
-                         F.inline(P.prefixes(F.col("_url"), include_self=False))).withColumnRenamed("prefix", "_url")
-    pairs = join_small(inner, owned.select("_url"), ["_url"], max_rows=broadcast_rows)
-    counts = pairs.groupBy("_url").agg(F.count(F.lit(1)).alias("_n_nested"))
-    few = counts.filter(F.col("_n_nested") <= NESTED_CAP).select("_url")
-    lists = (pairs.join(few, "_url", "left_semi")
-             .groupBy("_url").agg(F.collect_list("_child").alias("_nested")))
-    return (owned.join(counts, "_url", "left").join(lists, "_url", "left")
-            .withColumn("_many", F.coalesce(F.col("_n_nested"), F.lit(0)) > NESTED_CAP)
-            .withColumn("_nested", F.coalesce(F.col("_nested"), F.array().cast("array<string>")))
-            .withColumn("_depth", P.segment_count(F.col("_url")))
-            .drop("_n_nested"))
-
 
-def _covers(loc: Column, path: Column, include_self: bool) -> Column:
-    below = path.startswith(F.concat(loc, F.lit("/")))
-    return (below | (path == loc)) if include_self else below
+    lookup: DataFrame
+    depths: list[int]
+    n_prefixes: int
 
 
-def _owner_depths(owned: DataFrame) -> list[int]:
-    """Distinct segment counts of the owners' urls: at most the deepest path depth, a few dozen."""
-    return sorted(r[0] for r in owned.select(P.segment_count(F.col("_url"))).distinct().collect())
+def _looked_up(depths: list[int]) -> dict[int, list[int]]:
+    """For a location of each depth, the depths at which the search for it must succeed."""
+    found = {}
+    for target, depth in enumerate(depths):
+        low, high, found[depth] = 0, len(depths), [depth]
+        while (middle := (low + high) // 2) != target:
+            if middle < target:
+                found[depth].append(depths[middle])
+                low = middle + 1
+            else:
+                high = middle
+    return found
 
 
-def _owner_facts(owned: DataFrame) -> tuple[DataFrame, list[int], bool, int]:
-    """Materialise the owners with their nesting once; return them with, from one small aggregate,
-    the distinct url depths, whether any owner has very many nested owners, and the row count."""
-    owned = materialize(owned)
-    r = owned.agg(F.array_sort(F.collect_set("_depth")).alias("d"), F.max(F.col("_many").cast("int")).alias("m"),
-                  F.count(F.lit(1)).alias("n")).first()
-    return owned, list(r["d"] or []), bool(r["m"]), int(r["n"])
+def _cut(path: str, depth: Column) -> Column:
+    """The first ``depth`` segments of a path."""
+    return F.call_function("substring_index", F.col(path), F.lit("/"), depth)
 
 
-def attach_deepest(items: DataFrame, path: str, owned: DataFrame, include_self: bool,
-                   broadcast_rows: int | None = None) -> DataFrame:
-    """Inner attribution: each item covered by some owner, with ``_url`` and ``_owner`` of the deepest.
+def owners_by_url(owners: DataFrame, url: Column, payload: list[str], order: list[str]) -> Owners:
+    """Owners ready to be looked up by path; of equal trimmed urls the smallest by ``order`` counts.
 
-    ``owned`` comes from :func:`owners_by_url`. Items covered by no owner are dropped. A match is
-    kept when no deeper owner covers the item: checked in the row against the owner's nested list,
-    or, for owners with very many nested owners, by an anti-join with the item's deeper matches.
+    The owner of a path will be a struct of the ``order`` and ``payload`` fields.
     """
-    owned, depths, has_many, n_owned = _owner_facts(_with_nested(owned, broadcast_rows))
-    p = F.col(path)
-    # explode_outer plus an explicit filter: a plain explode makes the optimizer infer a non-empty
-    # filter on the prefix array and push it, with the whole array computation, into the scan.
-    exploded = items.withColumn(
-        "_pre", F.filter(P.prefixes(p, include_self), lambda s: s["depth"].isin(depths))
-    ).select("*", F.explode_outer("_pre").alias("_p")).drop("_pre").filter(F.col("_p").isNotNull())
-    exploded = exploded.withColumn("_url", F.col("_p.prefix")).drop("_p")
-    side = owned.select("_url", "_owner", "_nested", "_many", "_depth")
-    j = join_small(exploded, side, ["_url"], max_rows=broadcast_rows, small_rows=n_owned)
-    deeper = F.exists("_nested", lambda d: _covers(d, p, include_self))
-    few = j.filter(~F.col("_many") & ~deeper)
-    if not has_many:
-        return few.drop("_nested", "_many", "_depth")
-    many = j.filter("_many")
-    matches = j.select(F.col(path).alias("_m_path"), F.col("_depth").alias("_m_depth"))
-    kept = many.join(matches, (many[path] == matches["_m_path"]) & (matches["_m_depth"] > many["_depth"]),
-                     "left_anti")
-    return few.unionByName(kept).drop("_nested", "_many", "_depth")
-
-
-def attach_deepest_left(items: DataFrame, key: str, path: str, owned: DataFrame, include_self: bool,
+    fields = list(dict.fromkeys(order + payload))
+    trimmed = owners.select(L.trim_one_slash(url).alias("_url"), F.struct(*fields).alias("_o"))
+    owned = materialize(trimmed.filter(F.col("_url").isNotNull()).groupBy("_url").agg(F.min("_o").alias("_owner")), "owners")
+    depths = _depths(owned, "_url")
+    if not depths:
+        return Owners(owned.select(F.col("_url").alias("_prefix"), F.struct("_url", "_owner").alias("_found")), [], 0)
+    steps = F.create_map(*[x for depth, above in _looked_up(depths).items() for x in (F.lit(depth), F.array(*map(F.lit, above)))])
+    cut = (owned.select("_url", F.explode(F.element_at(steps, P.segment_count("_url"))).alias("_depth"))
+           .select(_cut("_url", F.col("_depth")).alias("_prefix")).distinct())
+    above = cut.select("_prefix", F.inline(P.prefixes("_prefix", include_self=True))).withColumnRenamed("prefix", "_url")
+    covering = join_small(above.filter(F.col("depth").isin(depths)), owned, ["_url"], "left")
+    deepest = F.max_by(F.struct("_url", "_owner"), F.when(F.col("_owner").isNotNull(), F.col("depth")))
+    lookup = materialize(covering.groupBy("_prefix").agg(deepest.alias("_found")), "prefixes")
+    return Owners(lookup, depths, lookup.count())
+
+
+def _depths(df: DataFrame, url: str) -> list[int]:
+    """Distinct segment counts of urls: at most the deepest path depth, a few dozen."""
+    return sorted(r[0] for r in df.select(P.segment_count(url)).distinct().collect())
+
+
+def attach_deepest_left(items: DataFrame, path: str, owners: Owners, include_self: bool,
                         broadcast_rows: int | None = None) -> DataFrame:
-    """Left attribution: every item once, with ``_owner`` of its deepest covering owner or NULL.
+    """Every item once, with ``_url`` and ``_owner`` of the deepest location covering it, or nulls.
 
-    ``key`` must identify an item. Used where the uncovered items matter (requests, tables).
+    Without ``include_self`` a location does not cover a path equal to it.
     """
-    depths = _owner_depths(owned)
-    p = F.col(path)
-    exploded = items.withColumn(
-        "_p", F.explode_outer(F.filter(P.prefixes(p, include_self), lambda s: s["depth"].isin(depths))))
-    exploded = exploded.withColumn("_url", F.col("_p.prefix"))
-    j = join_small(exploded, owned.select("_url", "_owner"), ["_url"], "left", max_rows=broadcast_rows)
-    cols = [c for c in items.columns if c != key]
-    agg = [F.first(c, ignorenulls=False).alias(c) for c in cols]
-    agg.append(F.max_by(F.col("_owner"), F.when(F.col("_owner").isNotNull(), F.col("_p.depth")))
-               .alias("_owner"))
-    return j.groupBy(key).agg(*agg)
+    low, high = F.col("_low"), F.col("_high")
+    found = items.withColumns({
+        "_longest": P.segment_count(path) - F.lit(0 if include_self else 1), "_low": F.lit(0), "_high": F.lit(len(owners.depths)),
+        "_best": F.lit(None).cast(owners.lookup.schema["_found"].dataType)})
+    lookup = owners.lookup.withColumn("_hit", F.lit(True))
+    for _ in range(len(owners.depths).bit_length()):
+        middle = F.shiftright(low + high, 1)
+        depth = F.get(F.array(*map(F.lit, owners.depths)), middle)
+        probed = found.withColumn("_prefix", F.when((low < high) & (depth <= F.col("_longest")), _cut(path, depth)))
+        found = join_small(probed, lookup, ["_prefix"], "left", max_rows=broadcast_rows, small_rows=owners.n_prefixes).withColumns({
+            "_low": F.when(F.col("_hit"), middle + 1).otherwise(low), "_high": F.when(F.col("_hit"), high).otherwise(middle),
+            "_best": F.coalesce("_found", "_best")}).drop("_prefix", "_found", "_hit")
+    return found.select(*[F.col(f"`{c}`") for c in items.columns], "_best._url", "_best._owner")
+
+
+def attach_deepest(items: DataFrame, path: str, owners: Owners, include_self: bool,
+                   broadcast_rows: int | None = None) -> DataFrame:
+    """Like :func:`attach_deepest_left`, without the items that no location covers."""
+    return attach_deepest_left(items, path, owners, include_self, broadcast_rows).filter(F.col("_url").isNotNull())
 
 
 def is_data_file(path: Column, location: Column) -> Column:
@@ -134,7 +113,7 @@ def is_data_file(path: Column, location: Column) -> Column:
     return ~F.exists(F.split(rel, "/", -1), lambda s: s.startswith("_") | s.startswith("."))
 
 
-def table_owners(physical_tables: DataFrame, payload: list[str]) -> DataFrame:
+def table_owners(physical_tables: DataFrame, payload: list[str]) -> Owners:
     """Physical tables keyed by location; equal locations go to the smallest (database, tableName)."""
     return owners_by_url(physical_tables.filter(F.col("location").isNotNull()), F.col("location"),
                          payload, ["database", "tableName"])
@@ -146,8 +125,12 @@ def files_by_table(data_files: DataFrame, physical_tables: DataFrame,
 
     Files outside every table, and non-data files (logs, markers), are dropped.
     """
-    owned = table_owners(physical_tables, ["location"])
-    j = attach_deepest(data_files, "path", owned, include_self=False, broadcast_rows=broadcast_rows)
+    return files_by_owner(data_files, table_owners(physical_tables, ["location"]), broadcast_rows)
+
+
+def files_by_owner(data_files: DataFrame, owners: Owners, broadcast_rows: int | None = None) -> DataFrame:
+    """:func:`files_by_table` for tables prepared by :func:`table_owners`, for use with many listings."""
+    j = attach_deepest(data_files, "path", owners, include_self=False, broadcast_rows=broadcast_rows)
     j = j.select("path", "length", "modificationTime",
                  F.col("_owner.database").alias("database"),
                  F.col("_owner.tableName").alias("tableName"),
@@ -190,7 +173,7 @@ def file_class(path: Column) -> Column:
             .otherwise(F.lit("unknown")))
 
 
-def location_owners(ext_locations: DataFrame) -> DataFrame:
+def location_owners(ext_locations: DataFrame) -> Owners:
     """External locations keyed by trimmed url; equal urls go to the smallest name."""
     return owners_by_url(ext_locations, F.col("url"), ["name"], ["name"])
 
@@ -198,9 +181,7 @@ def location_owners(ext_locations: DataFrame) -> DataFrame:
 def location_coverage(physical_tables: DataFrame, ext_locations: DataFrame,
                       broadcast_rows: int | None = None) -> DataFrame:
     """Each physical table with the longest external location covering it (NULL when none)."""
-    t = physical_tables.select("database", "tableName", "location",
-                               F.struct("database", "tableName").alias("_k"))
-    j = attach_deepest_left(t, "_k", "location", location_owners(ext_locations), include_self=True,
+    j = attach_deepest_left(physical_tables, "location", location_owners(ext_locations), include_self=True,
                             broadcast_rows=broadcast_rows)
     return j.select("database", "tableName", "location", F.col("_owner.name").alias("location_name"),
                     F.col("_owner.name").isNotNull().alias("covered"))
@@ -209,14 +190,9 @@ def location_coverage(physical_tables: DataFrame, ext_locations: DataFrame,
 def orphan_files(data_files: DataFrame, physical_tables: DataFrame, ext_locations: DataFrame,
                  broadcast_rows: int | None = None) -> DataFrame:
     """Files under no table location (markers and logs included), with the location holding them."""
-    owned = table_owners(physical_tables, [])
-    depths = _owner_depths(owned)
-    pre = data_files.select("path", F.explode_outer(F.filter(P.prefixes(F.col("path"), True),
-                                                             lambda s: s["depth"].isin(depths))).alias("_p"))
-    pre = pre.filter(F.col("_p").isNotNull()).select("path", F.col("_p.prefix").alias("_url"))
-    covered = join_small(pre, owned.select("_url"), ["_url"], "left_semi", max_rows=broadcast_rows).select("path")
-    orphans = data_files.join(covered, "path", "left_anti")
-    j = attach_deepest_left(orphans, "path", "path", location_owners(ext_locations), include_self=True,
+    placed = attach_deepest_left(data_files, "path", table_owners(physical_tables, []), True, broadcast_rows)
+    orphans = placed.filter(F.col("_url").isNull()).select(data_files.columns)
+    j = attach_deepest_left(orphans, "path", location_owners(ext_locations), include_self=True,
                             broadcast_rows=broadcast_rows)
     return j.select("path", "length", "modificationTime", F.col("_owner.name").alias("location_name"))
 
@@ -225,17 +201,18 @@ def nested_pairs(owned_items: DataFrame, key_cols: list[str], url: str,
                  broadcast_rows: int | None = None) -> DataFrame:
     """Ordered pairs (a, b) of different items where b's url equals a's or lies inside it.
 
-    Expands each url into its prefixes (self included) and equi-joins them to the other items'
-    urls; the output is the set of containment pairs itself, never all pairs of a group.
+    Expands each url into its prefixes (self included) at depths where urls end, and equi-joins them to the
+    other items' urls; the output is the set of containment pairs itself, never all pairs of a group.
     """
     a = owned_items.select(*[F.col(c).alias("a_" + c) for c in key_cols], F.col(url).alias("a_url"))
     b = owned_items.select(*[F.col(c).alias("b_" + c) for c in key_cols], F.col(url).alias("b_url"),
                            F.inline(P.prefixes(F.col(url), include_self=True)))
-    j = b.join(a, b["prefix"] == a["a_url"])
+    b = b.filter(F.col("depth").isin(_depths(owned_items, url))).withColumnRenamed("prefix", "a_url")
+    j = join_small(b, a, ["a_url"], max_rows=broadcast_rows)
     same = F.col("a_url") == F.col("b_url")
     distinct_items = ~F.struct(*[F.col("a_" + c) for c in key_cols]).eqNullSafe(
         F.struct(*[F.col("b_" + c) for c in key_cols]))
-    return j.filter(distinct_items).withColumn("_same", same).drop("prefix", "depth")
+    return j.filter(distinct_items).withColumn("_same", same).drop("depth")
 
 
 def location_storage_summary(physical_tables: DataFrame, data_files: DataFrame, ext_locations: DataFrame,

@@ -61,6 +61,12 @@ def move_references(definition: str, database: str, catalog: str) -> str:
     return re.sub(_REFERENCE, moved, definition)
 
 
+def latest_definitions(view_definitions: DataFrame) -> DataFrame:
+    """The latest exported definition of each view: database, viewName and definition."""
+    dated = view_definitions.select("database", "viewName", "definition", F.col("exported_at").alias("listed_at"))
+    return inv.latest_per_table(dated, keys=("database", "viewName")).drop("listed_at")
+
+
 def view_plan(view_definitions: DataFrame, dest_listing: DataFrame) -> DataFrame:
     """The step in which each view can be created, and what keeps the others back.
 
@@ -70,9 +76,7 @@ def view_plan(view_definitions: DataFrame, dest_listing: DataFrame) -> DataFrame
     has no step. Returns database, viewName, step, action (CREATE or BLOCKED), missing (sorted names that are neither
     in the destination nor exported) and definition. The number of joins grows with the longest chain of views.
     """
-    latest = inv.latest_per_table(view_definitions.select("database", "viewName", "definition", "exported_at").withColumnRenamed("exported_at", "listed_at"),
-                                  keys=("database", "viewName")).drop("listed_at")
-    views = materialize(latest.withColumn("view", F.struct("database", F.col("viewName").alias("name"))).withColumn("reads", references("definition", "database")), "views")
+    views = materialize(latest_definitions(view_definitions).withColumn("view", F.struct("database", F.col("viewName").alias("name"))).withColumn("reads", references("definition", "database")), "views")
     there = dest_keys(dest_listing).select(F.struct("database", F.col("tableName").alias("name")).alias("need"))
     exported = views.select(F.col("view").alias("need"), F.lit(True).alias("exported"))
     needs = materialize(views.select("view", F.explode("reads").alias("need")).join(there, "need", "left_anti").join(exported, "need", "left"), "view-needs")

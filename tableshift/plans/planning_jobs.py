@@ -10,7 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tableshift.operators import groups
 from tableshift.operators import history as hist
 from tableshift.operators import inventory as inv
 from tableshift.operators import planning as plan
@@ -113,6 +115,20 @@ def plan_external_locations(spark: SparkSession, root: str, credential: str = DE
     return p
 
 
+def plan_missing_locations(spark: SparkSession, root: str, depth: int = 1, credential: str = DEFAULT_CREDENTIAL,
+                           dry_run: bool = True, report_path: str | None = None) -> DataFrame:
+    """External locations for the tables that no location reaches, since these cannot be registered in the destination."""
+    p = plan.plan_missing_locations(_tables(spark, root), read_table(spark, root, "ext_locations"), depth)
+    _run("create_locations", p.select(F.col("name").alias("database_name"), F.col("url").alias("database_location"),
+                                      F.lit(credential).alias("credential"), F.lit("CREATE").alias("action")), dry_run, report_path)
+    return p
+
+
+def move_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Tables and views in groups that no migration wave should tear apart."""
+    return groups.move_groups(_tables(spark, root), read_table(spark, root, "view_definitions"))
+
+
 def sync_tables_job(spark: SparkSession, root: str, dry_run: bool = True,
                     dest_catalog: str = "modern", report_path: str | None = None) -> DataFrame:
     """Per-table comparison of source and destination, with the sync action for each."""

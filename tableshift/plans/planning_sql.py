@@ -67,6 +67,24 @@ SELECT name AS database_name, locationUri AS database_location, 'migration-crede
 FROM schemas
 """
 
+PLAN_MISSING_LOCATIONS = storage_sql.LOCATION_COVERAGE.rsplit("SELECT", 1)[0] + r"""
+, folders AS (
+  SELECT b.database, regexp_extract(b.location, '^([^/:]+:)?(//[^/]*)?(/+[^/]+)?') AS folder
+  FROM best b JOIN phys p USING (database, tableName)
+  WHERE b.location_name IS NULL AND b.location <> '' AND NOT (p.type = 'MANAGED' AND starts_with(b.location, 'hdfs:/warehouse/'))
+), merged AS (
+  SELECT database, (SELECT o.folder FROM folders o WHERE f.folder = o.folder OR starts_with(f.folder, o.folder || '/')
+                    ORDER BY length(o.folder) LIMIT 1) AS url
+  FROM folders f
+), planned AS (
+  SELECT url, regexp_extract(url, '[^/]*$') AS segment, list_sort(list(DISTINCT database)) AS databases, count(*)::BIGINT AS n_tables
+  FROM merged GROUP BY url
+)
+SELECT url, CASE WHEN count(*) OVER (PARTITION BY lower(segment)) > 1 OR lower(segment) IN (SELECT lower(name) FROM ext_locations)
+                 THEN segment || '_' || md5(url) ELSE segment END AS name, databases, n_tables
+FROM planned
+"""
+
 SYNC = INVENTORY + r"""
 , d AS (
   SELECT database, tableName, arg_max(information, listed_at) AS information FROM dest_listing GROUP BY ALL

@@ -19,7 +19,6 @@ from tableshift.operators import inventory as inv
 from tableshift.operators import storage as st
 from tableshift.session import new_work_dir
 from tableshift.sources import read_table
-from tableshift.operators.joins import materialize
 from tableshift.streaming.io import (add_by_key, batch_folder_writer, read_batches, read_keyed, read_stream,
                                      run_to_end, upsert_by_key)
 
@@ -141,11 +140,12 @@ def file_listing_stream_detail(spark: SparkSession, root: str, work: str | None
     no file is counted twice.
     """
     w = _work(spark, work, "files-stream")
-    tables = materialize(inv.filter_physical(inv.current_tables(read_table(spark, root, "table_listing"))))
+    tables = inv.filter_physical(inv.current_tables(read_table(spark, root, "table_listing")))
+    owners = st.table_owners(tables, ["location"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
         s2 = batch.sparkSession
-        per = (st.files_by_table(batch, tables).groupBy("database", "tableName")
+        per = (st.files_by_owner(batch, owners).groupBy("database", "tableName")
                .agg(F.count(F.lit(1)).alias("num_files"), F.sum("length").alias("size_bytes"),
                     F.max("modificationTime").alias("last_modified")))
         add_by_key(s2, f"{w}/detail", per, ["database", "tableName"], batch_id, N_BUCKETS)

@@ -209,9 +209,8 @@ def test_file_access_by_longest_location(spark):
                    4: (None, "NO_LOCATION"), 5: ("db_1", "ALLOWED")}
 
 
-def test_owner_with_very_many_nested_owners(spark, monkeypatch):
-    """A table at a bucket root that holds more nested tables than are carried per row."""
-    monkeypatch.setattr(st, "NESTED_CAP", 2)
+def test_owner_with_nested_owners(spark):
+    """A table at a bucket root that holds other tables, one of them inside another."""
     rows = [("legacy", "d", "root", "parquet", "s3://b", "EXTERNAL")]
     rows += [("legacy", "d", f"t{i}", "parquet", f"s3://b/t{i}", "EXTERNAL") for i in range(5)]
     rows += [("legacy", "d", "deep", "parquet", "s3://b/t1/deep", "MANAGED")]

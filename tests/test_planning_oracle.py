@@ -15,6 +15,7 @@ CASES = [
     ("externalize_mounted_tables", J.externalize_mounted_tables, S.EXTERNALIZE_MOUNTED_TABLES),
     ("create_missing_schemas", J.create_missing_schemas, S.CREATE_MISSING_SCHEMAS),
     ("plan_external_locations", J.plan_external_locations, S.PLAN_EXTERNAL_LOCATIONS),
+    ("plan_missing_locations", J.plan_missing_locations, S.PLAN_MISSING_LOCATIONS),
     ("sync_tables_job", J.sync_tables_job, S.SYNC_TABLES_JOB),
     ("sync_schemas_job", J.sync_schemas_job, S.SYNC_SCHEMAS_JOB),
     ("drop_impact", J.drop_impact, S.DROP_IMPACT),
