@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.llm.words import distinct, mix, window_hashes, word_hashes
+from tableshift.operators.graphs import components
 from tableshift.operators.joins import materialize
 from tableshift.sources.tables import read_table
 
@@ -60,26 +61,6 @@ def parity(shingles: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of links (a, b): every id with the smallest id it is connected to.
-
-    Alternates joining larger and smaller neighbours to the smallest one until nothing changes.
-    """
-    edges, before = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct(), "links"), None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
-        small = small.select("a", F.col("m").alias("b")).unionByName(small.filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
-        edges = materialize(small.distinct(), "stars")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if now == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("group"))
-        before = now
-
-
 def _shared(sketches: DataFrame, side: str) -> DataFrame:
     """Places of the keys of one collection that at least two documents share."""
     keys = sketches.select("id", F.posexplode(side).alias("place", "key"))
@@ -199,8 +180,8 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         if turn == 0:  # at first only the centre that a document meets most often
             pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).groupBy("a").agg(F.max(F.struct("n", "b")).alias("m")).select("a", "m.b")
         found = materialize(alike(pairs.select("a", "b").distinct()), "alike")
-        links = found if links is None else links.unionByName(found)
-        merged = components(links)
+        merged = components(found if links is None else links.unionByName(found))
+        links = merged.select(F.col("id").alias("a"), F.col("group").alias("b"))
         group = materialize(one.select("id").join(merged, "id", "left").select("id", F.coalesce("group", "id").alias("group")), "groups")
     owner = one.select("digest", "id").join(group, "id").select("digest", "group")
     return told.join(owner, "digest", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
