@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tableshift.operators import joins
+from tableshift.plans import access_jobs
 
 
 def test_a_side_of_many_rows_is_neither_broadcast_nor_multiplied(spark):
@@ -12,3 +13,16 @@ def test_a_side_of_many_rows_is_neither_broadcast_nor_multiplied(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan and "Generate" not in plan
     assert found.count() == 90_000 and found.filter("known").count() == 80_000
+
+
+def test_few_readers_are_counted_exactly_however_coarse_the_sketch(spark, tmp_path):
+    requests = spark.range(5_000).selectExpr(
+        "id AS request_id", "timestamp_ntz'2024-01-01 00:00:00' AS ts", "concat('reader', id % 700) AS principal", "'SELECT' AS action",
+        "'sales.orders' AS name", "CAST(NULL AS string) AS current_catalog", "CAST(NULL AS string) AS current_schema", "CAST(NULL AS string) AS path")
+    requests.write.parquet(f"{tmp_path}/access_requests.parquet")
+    listing = ("database string, tableName string, isTemporary boolean, information string, listed_at timestamp_ntz")
+    spark.createDataFrame([], listing).write.parquet(f"{tmp_path}/dest_listing.parquet")
+    spark.sql("SELECT 'sales' AS database, 'orders' AS tableName, false AS isTemporary, 'Type: MANAGED' AS information, "
+              "timestamp_ntz'2024-01-01 00:00:00' AS listed_at").write.parquet(f"{tmp_path}/table_listing.parquet")
+    (row,) = access_jobs.approx_distinct_readers_per_table(spark, str(tmp_path), rsd=0.3).collect()
+    assert (row.approx_principals, row.n_requests) == (700, 5_000)
