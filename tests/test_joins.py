@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tableshift.operators import joins
+from tableshift.operators import access, joins
 from tableshift.plans import access_jobs
 
 
@@ -26,3 +26,18 @@ def test_few_readers_are_counted_exactly_however_coarse_the_sketch(spark, tmp_pa
               "timestamp_ntz'2024-01-01 00:00:00' AS listed_at").write.parquet(f"{tmp_path}/table_listing.parquet")
     (row,) = access_jobs.approx_distinct_readers_per_table(spark, str(tmp_path), rsd=0.3).collect()
     assert (row.approx_principals, row.n_requests) == (700, 5_000)
+
+
+def test_grants_are_compared_with_what_flows_down_from_schema_and_catalog(spark):
+    def grants(catalog, *rows):
+        kinds = ["CATALOG", "SCHEMA", "TABLE"]
+        return spark.createDataFrame([(who, kinds[name.count(".")], ".".join(filter(None, [catalog, name.strip(".")])), what)
+                                      for who, name, what in rows], "principal string, securable_type string, securable string, privilege string")
+
+    source = grants("legacy", ("ann", "", "SELECT"), ("bob", ".s", "SELECT"), ("cy", ".s.a", "SELECT"), ("dee", ".s", "MODIFY"), ("team", ".s.b", "MODIFY"))
+    dest = grants("modern", ("ann", ".s.a", "SELECT"), ("bob", "", "SELECT"), ("cy", ".s", "SELECT"), ("account users", ".s.b", "MODIFY"))
+    moved = spark.createDataFrame([("s", "a"), ("s", "b"), ("t", "c")], "database string, tableName string")
+    members = spark.createDataFrame([("eve", "team")], "member string, group_name string")
+    found = {tuple(r) for r in access.grant_parity(source, dest, moved, members).collect()}
+    assert found == {("s", "b", "ann", "SELECT", "LOST"), ("t", "c", "ann", "SELECT", "LOST"), ("t", "c", "bob", "SELECT", "GAINED"),
+                     ("s", "b", "cy", "SELECT", "GAINED"), ("s", "a", "dee", "MODIFY", "LOST"), ("s", "b", "account users", "MODIFY", "GAINED")}
