@@ -12,7 +12,7 @@ from tableshift.functions.names import qualified_name, quote_ident
 from tableshift.operators import access, attempts, storage
 from tableshift.operators import inventory as inv
 from tableshift.operators import planning as plan
-from tableshift.operators.joins import join_small, materialize
+from tableshift.operators.joins import join_large, join_small, materialize
 
 KEY = ["database", "tableName"]
 # Routes after which the destination has files of its own.
@@ -53,7 +53,7 @@ def last_uses(requests: DataFrame, tables: DataFrame, known_objects: DataFrame)
     by_name = requests.filter("name IS NOT NULL").groupBy("name", "current_catalog", "current_schema").agg(F.max("ts").alias("ts"))
     named = access.resolve_names(by_name, known_objects).filter("known AND catalog = 'legacy'").groupBy(
         F.col("database").alias("_db"), F.col("tableName").alias("_table")).agg(F.max("ts").alias("ts"))
-    by_name = tables.join(named, (F.lower("database") == F.col("_db")) & (F.lower("tableName") == F.col("_table")))
+    by_name = join_large(tables, named, (F.lower("database") == F.col("_db")) & (F.lower("tableName") == F.col("_table")))
     uses = by_name.select(*KEY, "ts").unionByName(_within(by_path, "path", _placed(tables)).select(*KEY, "ts"))
     return uses.groupBy(*KEY).agg(F.max("ts").alias("last_used"))
 
@@ -74,11 +74,13 @@ def source_drop_plan(tables: DataFrame, dest_listing: DataFrame, move_attempts:
     needed = _within(places, "url", managed).filter(
         "NOT (database <=> other_database AND tableName <=> other_tableName)").select(*KEY).distinct().withColumn("_needed", F.lit(True))
     done = attempts.real_attempts(move_attempts).filter("error = 'Complete'").select(*KEY).distinct()
-    moved = plan.dest_keys(dest_listing).join(done, KEY, "left_semi").withColumn("_moved", F.lit(True))
+    moved = join_large(plan.dest_keys(dest_listing), done, KEY, "left_semi").withColumn("_moved", F.lit(True))
     decision = (F.when(F.col("_moved").isNull(), F.lit("NOT_MOVED")).when(F.col("_needed"), F.lit("FILES_NEEDED"))
                 .when(F.col("last_used") >= unused_since, F.lit("STILL_USED")).otherwise(F.lit("DROP")))
-    return (physical.join(moved, KEY, "left").join(needed, KEY, "left").join(last_uses(requests, physical, known_objects), KEY, "left")
-            .select(*KEY, "type", decision.alias("decision"), "last_used"))
+    found = physical
+    for facts in (moved, needed, last_uses(requests, physical, known_objects)):
+        found = join_large(found, facts, KEY, "left")
+    return found.select(*KEY, "type", decision.alias("decision"), "last_used")
 
 
 def owner_transfers(ownership_log: DataFrame, dest_listing: DataFrame, dest_catalog: str = "modern") -> DataFrame:
@@ -131,7 +133,7 @@ def cutover_breakages(allowed: DataFrame, dest_grants: DataFrame, group_edges: D
 def schema_readiness(schemas: DataFrame, **obstacles: DataFrame) -> DataFrame:
     """Per schema (column database), how many rows of each obstacle name it, and whether there are none at all."""
     none = F.lit(None).cast("string")
-    found = schemas.select("database", none.alias("kind")).distinct()
+    found = schemas.select("database", none.alias("kind"), F.lit(0).cast("bigint").alias("n")).distinct()
     for kind, rows in obstacles.items():
         found = found.unionByName(rows.select("database", F.lit(kind).alias("kind")))
     counts = found.groupBy("database").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in obstacles], F.max(F.col("kind").isNull()).alias("_listed"))
