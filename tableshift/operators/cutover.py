@@ -108,11 +108,11 @@ def changed_copies(tables: DataFrame, data_files: DataFrame, move_attempts: Data
     copies = (attempts.real_attempts(move_attempts).filter("error = 'Complete'").groupBy(*KEY).agg(last.alias("_l"))
               .select(*KEY, "_l.*").filter(F.col("route").isin(*COPY_ROUTES)))
     physical = inv.filter_physical(tables)
-    copied = materialize(physical.select(*KEY).join(copies, KEY), "copied-tables")
+    copied = materialize(join_large(physical.select(*KEY), copies, KEY), "copied-tables")
     late = (join_small(storage.files_by_table(data_files, physical), copied.select(*KEY, "copied_at"), KEY)
             .filter("modificationTime >= copied_at").groupBy(*KEY).agg(F.count(F.lit(1)).alias("new_files"), F.sum("length").alias("new_bytes")))
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("new_files", "new_bytes")]
-    return copied.join(late, KEY, "left").select(
+    return join_large(copied, late, KEY, "left").select(
         *KEY, "route", "copied_at", *counts, F.when(F.col("new_files") > 0, F.lit("COPY_AGAIN")).otherwise(F.lit("UP_TO_DATE")).alias("action"))
 
 
@@ -131,10 +131,14 @@ def cutover_breakages(allowed: DataFrame, dest_grants: DataFrame, group_edges: D
 
 
 def schema_readiness(schemas: DataFrame, **obstacles: DataFrame) -> DataFrame:
-    """Per schema (column database), how many rows of each obstacle name it, and whether there are none at all."""
+    """Per schema (column database), how many rows of each obstacle name it, and whether there are none at all.
+
+    An obstacle with a column ``n_rows`` is counted already, and each of its rows stands for that many.
+    """
     none = F.lit(None).cast("string")
     found = schemas.select("database", none.alias("kind"), F.lit(0).cast("bigint").alias("n")).distinct()
     for kind, rows in obstacles.items():
-        found = found.unionByName(rows.select("database", F.lit(kind).alias("kind")))
-    counts = found.groupBy("database").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in obstacles], F.max(F.col("kind").isNull()).alias("_listed"))
+        n = F.col("n_rows") if "n_rows" in rows.columns else F.lit(1)
+        found = found.unionByName(rows.select("database", F.lit(kind).alias("kind"), n.cast("bigint").alias("n")))
+    counts = found.groupBy("database").agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k) for k in obstacles], F.max(F.col("kind").isNull()).alias("_listed"))
     return counts.filter("_listed").select("database", *obstacles, (F.greatest(*obstacles) == 0).alias("ready"))

@@ -1,8 +1,9 @@
 """Joins broadcast only what is small for Spark's driver, and shuffle the rest without copying it."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tableshift.operators import access, joins
+from tableshift.operators import access, cutover, joins
 from tableshift.plans import access_jobs
 
 
@@ -41,3 +42,57 @@ def test_grants_are_compared_with_what_flows_down_from_schema_and_catalog(spark)
     found = {tuple(r) for r in access.grant_parity(source, dest, moved, members).collect()}
     assert found == {("s", "b", "ann", "SELECT", "LOST"), ("t", "c", "ann", "SELECT", "LOST"), ("t", "c", "bob", "SELECT", "GAINED"),
                      ("s", "b", "cy", "SELECT", "GAINED"), ("s", "a", "dee", "MODIFY", "LOST"), ("s", "b", "account users", "MODIFY", "GAINED")}
+
+
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """Function that gives the broadcast joins of a frame and of all that was written for it."""
+    plans = []
+
+    def written(df, purpose="stage"):
+        plans.append(df)
+        return joins.materialize(df, purpose)
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    for module in (access, cutover):
+        monkeypatch.setattr(module, "materialize", written)
+    return lambda df: [line for plan in [*plans, df] for line in plan._jdf.queryExecution().executedPlan().toString().splitlines()
+                       if "BroadcastHashJoin" in line]
+
+
+def test_requests_are_decided_without_broadcasts_on_a_guess(spark, broadcasts):
+    asked = spark.sql("SELECT concat('u', id) AS principal, 'SELECT' AS action, 'legacy' AS catalog, 's' AS database, 't' AS tableName, true AS known FROM range(3)")
+    grants = spark.createDataFrame([("team", "legacy", "USE CATALOG"), ("team", "legacy.s", "USE SCHEMA"), ("team", "legacy.s.t", "SELECT")],
+                                   "principal string, securable string, privilege string")
+    decided = access.check_table_access(asked, grants, spark.createDataFrame([("u1", "team")], "member string, group_name string"))
+    assert not broadcasts(decided)
+    assert {(r.principal, r.decision) for r in decided.collect()} == {("u0", "NO_USE_CATALOG"), ("u1", "ALLOWED"), ("u2", "NO_USE_CATALOG")}
+
+
+def test_groups_are_closed_without_broadcasts_on_a_guess(spark, broadcasts):
+    chain = spark.createDataFrame([("u", "a"), ("a", "b"), ("b", "c")], "member string, group_name string")
+    closed = access.transitive_group_membership(chain)
+    assert not broadcasts(closed)
+    assert {tuple(r) for r in closed.collect()} == {("u", "a", 1), ("a", "b", 1), ("b", "c", 1), ("u", "b", 2), ("a", "c", 2), ("u", "c", 3)}
+
+
+def test_drops_are_planned_without_broadcasts_on_a_guess(spark, broadcasts):
+    tables = spark.createDataFrame([("s", "a", "MANAGED", "x:/s/a"), ("s", "b", "MANAGED", "x:/s/b")], "database string, tableName string, type string, location string")
+    dest = spark.sql("SELECT 's' AS database, 'a' AS tableName, false AS isTemporary, 'Location: y:/a' AS information, timestamp_ntz'2024-01-01 00:00:00' AS listed_at")
+    moves = spark.sql("SELECT 1L AS attempt_id, 's' AS database, 'a' AS tableName, false AS dry_run, 'Complete' AS error, timestamp_ntz'2024-01-01 00:00:00' AS started_at")
+    requests = spark.sql("SELECT timestamp_ntz'2024-01-01 00:00:00' AS ts, 's.a' AS name, 'legacy' AS current_catalog, 's' AS current_schema, CAST(NULL AS string) AS path")
+    plan = cutover.source_drop_plan(tables, dest, moves, requests, access.object_keys(tables, "legacy"), F.expr("timestamp_ntz'2024-12-01 00:00:00'"))
+    assert not broadcasts(plan)
+    assert {(r.tableName, r.decision, r.last_used is None) for r in plan.collect()} == {("a", "DROP", False), ("b", "NOT_MOVED", True)}
+
+
+def test_lost_privileges_are_counted_without_a_row_for_each(spark):
+    schema = "principal string, securable_type string, securable string, privilege string"
+    source = spark.createDataFrame([("ann", "CATALOG", "legacy", "SELECT"), ("bob", "CATALOG", "legacy", "SELECT"), ("cy", "SCHEMA", "legacy.s", "SELECT"),
+                                    ("team", "TABLE", "legacy.s.a", "MODIFY"), ("dee", "CATALOG", "legacy", "MODIFY")], schema)
+    dest = spark.createDataFrame([("ann", "TABLE", "modern.s.a", "SELECT"), ("bob", "SCHEMA", "modern.s", "SELECT"), ("cy", "TABLE", "modern.s.b", "SELECT"),
+                                  ("account users", "TABLE", "modern.t.c", "MODIFY")], schema)
+    moved = spark.createDataFrame([("s", "a"), ("s", "b"), ("t", "c"), ("t", "d")], "database string, tableName string")
+    both = source, dest, moved, spark.createDataFrame([("eve", "team")], "member string, group_name string")
+    rows = access.grant_parity(*both).filter("change = 'LOST'").groupBy("database").count().collect()
+    assert {tuple(r) for r in access.count_lost_privileges(*both).collect()} == {tuple(r) for r in rows} == {("s", 6), ("t", 5)}
