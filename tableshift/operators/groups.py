@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableshift.operators import inventory as inv
 from tableshift.operators import storage
 from tableshift.operators.graphs import components
-from tableshift.operators.joins import join_small, materialize
+from tableshift.operators.joins import join_large, join_small, materialize
 from tableshift.operators.views import latest_definitions, references
 
 KEY = ["database", "tableName"]
@@ -45,6 +45,6 @@ def move_groups(tables: DataFrame, view_definitions: DataFrame) -> DataFrame:
     """
     members = materialize(tables.select(*KEY, "type", "location"), "members")
     groups = components(_reads(members, view_definitions).unionByName(_shared_storage(members)))
-    placed = materialize(members.withColumn("id", F.struct(*KEY)).join(groups, "id", "left").select(*KEY, "type", F.coalesce("group", "id").alias("group")), "groups")
+    placed = materialize(join_large(members.withColumn("id", F.struct(*KEY)), groups, "id", "left").select(*KEY, "type", F.coalesce("group", "id").alias("group")), "groups")
     sizes = placed.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
     return join_small(placed, sizes, ["group"]).select(*KEY, "type", F.concat_ws(".", "group.database", "group.tableName").alias("group_name"), "group_size")

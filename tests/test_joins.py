@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tableshift.operators import access, cutover, joins
+from tableshift.operators import access, cutover, graphs, joins
 from tableshift.plans import access_jobs
 
 
@@ -54,7 +54,7 @@ def broadcasts(monkeypatch):
         return joins.materialize(df, purpose)
 
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    for module in (access, cutover):
+    for module in (access, cutover, graphs):
         monkeypatch.setattr(module, "materialize", written)
     return lambda df: [line for plan in [*plans, df] for line in plan._jdf.queryExecution().executedPlan().toString().splitlines()
                        if "BroadcastHashJoin" in line]
@@ -76,6 +76,12 @@ def test_groups_are_closed_without_broadcasts_on_a_guess(spark, broadcasts):
     assert {tuple(r) for r in closed.collect()} == {("u", "a", 1), ("a", "b", 1), ("b", "c", 1), ("u", "b", 2), ("a", "c", 2), ("u", "c", 3)}
 
 
+def test_components_are_found_without_broadcasts_on_a_guess(spark, broadcasts):
+    found = graphs.components(spark.createDataFrame([(1, 2), (2, 3), (3, 4), (8, 9)], "a int, b int"))
+    assert not broadcasts(found)
+    assert {tuple(r) for r in found.collect()} == {(2, 1), (3, 1), (4, 1), (9, 8)}
+
+
 def test_drops_are_planned_without_broadcasts_on_a_guess(spark, broadcasts):
     tables = spark.createDataFrame([("s", "a", "MANAGED", "x:/s/a"), ("s", "b", "MANAGED", "x:/s/b")], "database string, tableName string, type string, location string")
     dest = spark.sql("SELECT 's' AS database, 'a' AS tableName, false AS isTemporary, 'Location: y:/a' AS information, timestamp_ntz'2024-01-01 00:00:00' AS listed_at")
