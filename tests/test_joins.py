@@ -69,6 +69,26 @@ def test_requests_are_decided_without_broadcasts_on_a_guess(spark, broadcasts):
     assert {(r.principal, r.decision) for r in decided.collect()} == {("u0", "NO_USE_CATALOG"), ("u1", "ALLOWED"), ("u2", "NO_USE_CATALOG")}
 
 
+def test_requests_refused_above_are_not_looked_up_below(spark, monkeypatch):
+    looked_up = set()
+
+    def written(df, purpose="stage"):
+        found = joins.materialize(df, purpose)
+        if purpose == "held":
+            looked_up.update(tuple(r)[:2] for r in found.collect())
+        return found
+
+    monkeypatch.setattr(access, "materialize", written)
+    asked = spark.sql("SELECT concat('u', id) AS principal, 'SELECT' AS action, 'legacy' AS catalog, 's' AS database, 't' AS tableName, true AS known FROM range(5)")
+    grants = spark.createDataFrame(
+        [(f"u{n}", "legacy.s.t", "SELECT") for n in range(3)] + [(f"u{n}", "legacy", "USE CATALOG") for n in range(1, 5)]
+        + [(f"u{n}", "legacy.s", "USE SCHEMA") for n in range(2, 4)] + [("u4", "legacy", "USE SCHEMA"), ("u4", "legacy.s", "SELECT")], "principal string, securable string, privilege string")
+    decided = access.check_table_access(asked, grants, spark.createDataFrame([], "member string, group_name string"))
+    assert {(r.principal, r.decision) for r in decided.collect()} == {
+        ("u0", "NO_USE_CATALOG"), ("u1", "NO_USE_SCHEMA"), ("u2", "ALLOWED"), ("u3", "NO_PRIVILEGE"), ("u4", "ALLOWED")}
+    assert looked_up == {("u2", "legacy.s"), ("u3", "legacy.s"), ("u4", "legacy.s"), ("u2", "legacy.s.t")}
+
+
 def test_groups_are_closed_without_broadcasts_on_a_guess(spark, broadcasts):
     chain = spark.createDataFrame([("u", "a"), ("a", "b"), ("b", "c")], "member string, group_name string")
     closed = access.transitive_group_membership(chain)
