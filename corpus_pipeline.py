@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.llm import exact_dedup, mixing, near_dedup, packing, quality
-from tableshift.operators.joins import materialize
+from tableshift.operators.joins import join_large, materialize, sift
 from tableshift.session import free_shuffles, recorded_work_dirs, remove_work_dirs
 from tableshift.sources.tables import read_table
 
@@ -50,28 +50,35 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
 
 
-def _one_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents with a doc_id in ``kept`` (doc_id, rows), each once however often its row repeats."""
-    single = docs.join(kept.filter("rows = 1"), "doc_id", "left_semi")
-    return single.unionByName(docs.join(kept.filter("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+def _one_each(docs: DataFrame, found: DataFrame, kept: str) -> DataFrame:
+    """The documents with a row in ``found`` that is ``kept``, each once however often its row repeats.
+
+    ``found`` has one row for each of ``docs``. Most documents stay, and their texts stay where they are: only those that may
+    have to go or that repeat are shuffled.
+    """
+    rows = found.groupBy("doc_id").agg(F.count_if(F.expr(kept)).alias("rows"))
+    others = materialize(rows.filter("rows <> 1"), "others")
+    unsure, single = sift(docs.filter("doc_id IS NOT NULL"), others, "doc_id")
+    single = single.unionByName(join_large(unsure, others, "doc_id", "left_anti"))
+    repeated = others.filter("rows > 1")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(join_large(unsure, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 @_tidy
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
     index = exact_dedup.create_index(spark)
-    found = exact_dedup.add_batch(docs, index)
-    kept = materialize(found.filter("is_new AND doc_id = keep_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept")
+    kept = _one_each(docs, exact_dedup.add_batch(docs, index), "is_new AND doc_id = keep_id")
     spark.sql(f"DROP TABLE {index}")
-    return _one_each(docs, kept).select(docs.columns)
+    return kept.select(docs.columns)
 
 
 @_tidy
 def keep_one_of_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    found = near_dedup.near_duplicates(docs)
-    kept = materialize(found.filter("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept")
-    return _one_each(docs, kept).select(docs.columns)
+    return _one_each(docs, near_dedup.near_duplicates(docs), "doc_id = component_id").select(docs.columns)
 
 
 @_tidy

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tableshift.llm.words import distinct, mix, window_hashes, word_hashes
 from tableshift.operators.graphs import components
-from tableshift.operators.joins import materialize
+from tableshift.operators.joins import join_large, materialize, sift
 from tableshift.sources.tables import read_table
 
 # Keys in each small collection, and minhashes in a key. A pair at similarity 0.8 is missed by all
@@ -151,9 +151,11 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"id": batch["doc_id"], "shingles": [shingle_set(t, words).view(np.int64) for t in batch["text"]]})
 
-    needed = tables.select(F.col("id").alias("doc_id")).distinct()
-    full = materialize(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInPandas(sets, "id long, shingles array<long>")
-                       .dropDuplicates(["id"]), "shingle-sets")
+    # Few texts are compared with others, and only these are shuffled.
+    needed = materialize(tables.select(F.col("id").alias("doc_id")).distinct(), "compared")
+    texts, _ = sift(docs.select("doc_id", "text"), needed, "doc_id")
+    full = materialize(join_large(texts, needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                       .mapInPandas(sets, "id long, shingles array<long>"), "shingle-sets")
     odd_bits = one.select("id", "parity", "n_shingles")
 
     def alike(pairs: DataFrame) -> DataFrame:

@@ -48,3 +48,24 @@ def test_only_the_result_stays_on_disk(spark, folder):
     before = set(root.iterdir())
     packed = corpus_pipeline.run(spark, folder)
     assert packed.count() > 0 and len(set(root.iterdir()) - before) == 1
+
+
+def test_texts_that_stay_are_not_shuffled(spark, folder):
+    docs, key = spark.read.parquet(f"{folder}/documents.parquet"), "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(key, "-1")
+    try:
+        for stage in (corpus_pipeline.keep_distinct, corpus_pipeline.keep_one_of_near):
+            plan = stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+            first, *_ = plan.split("SortMergeJoin")
+            assert "FileScan parquet" in first and "hashpartitioning(doc_id" not in first
+    finally:
+        spark.conf.unset(key)
+
+
+def test_repeated_documents_stay_once(spark, tmp_path):
+    """Made-up rows: a document that comes twice, one without an id, and a text with two ids."""
+    rows = [(1, "one of a kind"), (2, "comes twice"), (2, "comes twice"), (3, "has two ids"), (4, "has two ids"), (None, "has no id")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_distinct(spark, docs, "").collect()) == [1, 2, 4]
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_of_near(spark, docs, "").collect()) == [1, 2, 3]

@@ -122,3 +122,11 @@ def test_lost_privileges_are_counted_without_a_row_for_each(spark):
     both = source, dest, moved, spark.createDataFrame([("eve", "team")], "member string, group_name string")
     rows = access.grant_parity(*both).filter("change = 'LOST'").groupBy("database").count().collect()
     assert {tuple(r) for r in access.count_lost_privileges(*both).collect()} == {tuple(r) for r in rows} == {("s", 6), ("t", 5)}
+
+
+def test_sift_sends_every_match_to_the_first_part(spark):
+    rows = spark.range(2000).withColumnRenamed("id", "k").unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS k"))
+    keys = spark.range(0, 2000, 40).withColumnRenamed("id", "k")
+    maybe, surely_not = (sorted(r["k"] for r in part.filter("k IS NOT NULL").collect()) for part in joins.sift(rows, keys, "k"))
+    assert set(range(0, 2000, 40)) <= set(maybe) and len(maybe) < 60
+    assert sorted(maybe + surely_not) == list(range(2000))
